@@ -63,7 +63,8 @@ def tree_expression(nodes: Mapping[int, Mapping], features: Sequence[Column], no
 
     ``nodes`` maps node id to a dict with ``feature``, ``threshold``,
     ``left_id``, ``right_id`` (inner nodes) or ``leaf_value`` (leaves).
-    Inner nodes go left when ``features[feature] <= threshold``.
+    Inner nodes go left when ``features[feature] <= threshold``.  Node ids
+    follow heap numbering (root 1, children 2n and 2n + 1).
     """
     if depth > 64:
         raise ValueError("tree deeper than 64 levels or cyclic")
@@ -73,6 +74,10 @@ def tree_expression(nodes: Mapping[int, Mapping], features: Sequence[Column], no
     if node.get("feature") is None:
         return F.lit(float(node["leaf_value"]))
     x = features[int(node["feature"])]
-    left = tree_expression(nodes, features, int(node["left_id"]), depth + 1)
-    right = tree_expression(nodes, features, int(node["right_id"]), depth + 1)
+    # Children are numbered 2n and 2n + 1; a missing child id falls back to that numbering.
+    left_id = node.get("left_id")
+    right_id = node.get("right_id")
+    left = tree_expression(nodes, features, int(left_id if left_id is not None else 2 * node_id), depth + 1)
+    right = tree_expression(nodes, features, int(right_id if right_id is not None else 2 * node_id + 1),
+                            depth + 1)
     return F.when(x <= F.lit(float(node["threshold"])), left).otherwise(right)
