@@ -10,8 +10,8 @@ against, which differ from the ``pyspark.ml`` defaults:
 
 - logistic regression: no penalty, no intercept (option), prediction 1
   when the probability is strictly above 0.5;
-- linear SVM: hinge loss plus 0.01 * |w|^2 / 2, no intercept, no feature
-  standardisation (it would change the penalty);
+- linear SVM: hinge loss plus 0.01 * |w|^2 / 2, no intercept, solved by
+  ``fraudlens.operators.linear_svm`` and saved as a SQL scoring stage;
 - random forest: 3 Gini trees, depth 4, 32 bins, sqrt(d) features per
   node, bootstrap samples, **majority vote** of the trees (Spark ML
   averages class probabilities instead);
@@ -28,7 +28,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     GBTClassifier,
-    LinearSVC,
     LogisticRegression,
     RandomForestClassificationModel,
     RandomForestClassifier,
@@ -40,10 +39,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.layouts import fixed_divisors, layout_columns
+from fraudlens.operators.linear_svm import fit_linear_svm
 from fraudlens.functions.vectors import nearest_centre
 
 FEATURES = "features"
 LABEL = "label"
+SVM_MARGIN = "svm_margin"
+SVM_REG = 0.01
 KINDS = ("logistic", "svm", "forest", "gbt")
 
 
@@ -68,9 +70,6 @@ def make_estimator(kind: str, seed: int = 42, fit_intercept: bool = False):
         return LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, fitIntercept=fit_intercept,
                                   regParam=0.0, elasticNetParam=0.0, maxIter=500, tol=1e-10,
                                   threshold=0.5)
-    if kind == "svm":
-        return LinearSVC(featuresCol=FEATURES, labelCol=LABEL, fitIntercept=fit_intercept,
-                         regParam=0.01, standardization=False, maxIter=500, tol=1e-9)
     if kind == "forest":
         return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=3, maxDepth=4,
                                       maxBins=32, impurity="gini", featureSubsetStrategy="auto",
@@ -87,6 +86,7 @@ class FraudClassifier:
 
     model: PipelineModel
     kind: str
+    coefficients: Sequence[float] | None = None
 
     @property
     def final(self):
@@ -107,6 +107,8 @@ class FraudClassifier:
         feats = self.features(df)
         if self.kind == "forest":
             out = _majority_vote(self.final, feats)
+        elif self.kind == "svm":
+            out = self.final.transform(feats).withColumn("score", F.col(SVM_MARGIN))
         else:
             out = self.final.transform(feats)
             if self.kind == "logistic":
@@ -126,8 +128,10 @@ class FraudClassifier:
 
 
 def kind_of(stage) -> str:
+    if isinstance(stage, SQLTransformer) and SVM_MARGIN in stage.getStatement():
+        return "svm"
     name = type(stage).__name__
-    return {"LogisticRegressionModel": "logistic", "LinearSVCModel": "svm",
+    return {"LogisticRegressionModel": "logistic",
             "RandomForestClassificationModel": "forest", "GBTClassificationModel": "gbt"}[name]
 
 
@@ -153,17 +157,36 @@ def fit_classifier(train: DataFrame, kind: str, layout: str = "p3",
     """Fit a scaling-plus-model pipeline on raw training rows."""
     names = layout_columns(layout)
     divs = divisors if divisors is not None else fixed_divisors(layout)
+    labelled = train.withColumn(LABEL, F.col(label).cast("double"))
+    if kind == "svm":
+        if fit_intercept:
+            raise ValueError("the linear SVM is fitted through the origin")
+        sql = scaling_stages(names, divs)[0]
+        cols = [f"f{i}" for i in range(len(names))]
+        w = fit_linear_svm(sql.transform(labelled), cols, LABEL, reg=SVM_REG)
+        return FraudClassifier(PipelineModel(stages=[sql, svm_scoring_stage(w)]), "svm", list(map(float, w)))
     stages = scaling_stages(names, divs) + [make_estimator(kind, seed, fit_intercept)]
-    model = Pipeline(stages=stages).fit(train.withColumn(LABEL, F.col(label).cast("double")))
-    return FraudClassifier(model, kind)
+    model = Pipeline(stages=stages).fit(labelled)
+    coefficients = None
+    if kind == "logistic":
+        coefficients = list(map(float, model.stages[-1].coefficients.toArray()))
+    return FraudClassifier(model, kind, coefficients)
+
+
+def svm_scoring_stage(weights: Sequence[float]) -> SQLTransformer:
+    """The fitted SVM as a saved SQL stage: margin ``w.f`` and prediction ``margin > 0``."""
+    margin = " + ".join(f"{_fmt(w)} * f{i}" for i, w in enumerate(weights)) or "0.0"
+    return SQLTransformer(statement=(
+        f"SELECT *, CASE WHEN {SVM_MARGIN} > 0.0 THEN 1.0 ELSE 0.0 END AS prediction "
+        f"FROM (SELECT *, CAST({margin} AS DOUBLE) AS {SVM_MARGIN} FROM __THIS__)"))
 
 
 def coefficient_rows(clf: FraudClassifier, names: Sequence[str], with_intercept: bool = False):
     """``(feature_index, feature, coefficient)`` tuples of a linear model."""
-    final = clf.final
-    rows = [(i, n, float(w)) for i, (n, w) in enumerate(zip(names, final.coefficients.toArray()))]
+    weights = clf.coefficients if clf.coefficients is not None else clf.final.coefficients.toArray()
+    rows = [(i, n, float(w)) for i, (n, w) in enumerate(zip(names, weights))]
     if with_intercept:
-        rows.insert(0, (-1, "intercept", float(final.intercept)))
+        rows.insert(0, (-1, "intercept", float(clf.final.intercept)))
     return rows
 
 

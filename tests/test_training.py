@@ -43,7 +43,7 @@ def test_logistic_reaches_minimum_log_loss(spark, sf001):
         .where(F.col("part") == "train")
     clf = fit_classifier(train, "logistic", "p4")
     x, y = _matrix(train, "p4")
-    w_spark = clf.final.coefficients.toArray()
+    w_spark = np.array(clf.coefficients)
     best = _log_loss(_newton(x, y), x, y)
     assert _log_loss(w_spark, x, y) <= best * (1 + 1e-6) + 1e-12
 
@@ -76,16 +76,17 @@ def test_svm_golden_points(spark):
     pts = [((1, 2), 1.0), ((2, 1), 1.0), ((3, -0.5), 1.0), ((-1, -1.5), 0.0), ((-2, 0.5), 0.0), ((0.5, -1), 0.0)]
     df = spark.createDataFrame([(float(a), float(b) * 25691.16, y) for (a, b), y in pts],
                                "Time double, Amount double, Class double")
-    w = fit_classifier(df, "svm", "p3").final.coefficients.toArray()
+    w = list(fit_classifier(df, "svm", "p3").coefficients)
     assert w == pytest.approx([0.8571, 1.4286], abs=2e-3)
 
 
-def test_svm_objective_near_minimum(spark, sf001):
-    train = MT.split_rows(spark.read.parquet(os.path.join(sf001, "card_txn.parquet")), "p3") \
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_svm_objective_near_minimum(spark, data_root, folder):
+    train = MT.split_rows(spark.read.parquet(os.path.join(data_root, folder, "card_txn.parquet")), "p3") \
         .where(F.col("part") == "train")
     clf = fit_classifier(train, "svm", "p3")
     x, y = _matrix(train, "p3")
-    got = _hinge_objective(clf.final.coefficients.toArray(), x, y)
+    got = _hinge_objective(np.array(clf.coefficients), x, y)
     best = _min_2d(lambda w: _hinge_objective(w, x, y), (-1e-3, 1e-3), (-5e4, 5e4))
     assert got <= best * 1.01 + 1e-12
 
@@ -125,7 +126,7 @@ def test_forest_majority_vote_differs_from_average_only_by_rule(spark, sf001):
         assert r["score"] in (0.0, 1 / 3, 2 / 3, 1.0)
 
 
-@pytest.mark.parametrize("kind,layout", [("logistic", "p4"), ("svm", "p3"), ("gbt", "p3")])
+@pytest.mark.parametrize("kind,layout", [("logistic", "p4"), ("svm", "p3"), ("gbt", "p3"), ("forest", "p3")])
 def test_saved_model_predicts_the_same(spark, sf001, scratch, kind, layout):
     txns = spark.read.parquet(os.path.join(sf001, "card_txn.parquet"))
     split = MT.split_rows(txns, layout)
