@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.layouts import (
     CLUSTER_COLUMNS,
-    fixed_divisors,
     layout_columns,
     layout_features,
     no_nulls,
@@ -253,7 +252,7 @@ def cluster_scatter_sample(txns: DataFrame, models: DataFrame, fraction: float =
 
 __all__ = [
     "assign_clusters", "boosted_margin", "centroid_distance", "cluster_cost", "cluster_profile",
-    "cluster_scatter_data", "cluster_scatter_sample", "fixed_divisors", "forest_predict",
+    "cluster_scatter_data", "cluster_scatter_sample", "forest_predict",
     "forest_votes", "gbt_predict", "kmeans_assign", "kmeans_specs", "linear_model_specs",
     "logreg_predict", "score_all_models", "score_linear", "svm_predict", "tree_ensemble_specs",
 ]

@@ -20,7 +20,6 @@ scored with the model as it stands after all earlier training batches.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F

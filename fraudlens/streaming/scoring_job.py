@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators.training import FraudClassifier, fit_classifier
 from fraudlens.plans.holdout import data_rows, load_exports
 from fraudlens.sources.csv_export import split_by_line_text
-from fraudlens.streaming.jobs import ERROR_SCHEMA, run_folders
+from fraudlens.streaming.jobs import ERROR_SCHEMA, per_file_errors, run_deliveries
 from fraudlens.streaming.layouts import parse_x0_label_x1
 
 
@@ -28,15 +28,10 @@ def train_then_score_stream(spark: SparkSession, export_root: str, landing_root:
     fit_classifier(train, "logistic", "p3").save(f"{out_root}/model")
     frozen = FraudClassifier.load(f"{out_root}/model")
 
-    def t(df: DataFrame, bid: int) -> DataFrame:
+    def t(df: DataFrame) -> DataFrame:
         valid, label, features = parse_x0_label_x1(F.col("line"))
-        rows = df.where(valid).select("file_name", label.alias("label"),
+        rows = df.where(valid).select("batch_no", "file_name", label.alias("label"),
                                       F.get(features, 0).alias("Time"), F.get(features, 1).alias("Amount"))
-        scored = frozen.predict(rows)
-        return (scored.groupBy("file_name")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.count_if(F.col("prediction") != F.col("label")).alias("errors"))
-                .select(F.lit(int(bid) + 1).cast("int").alias("batch_no"), "file_name", "n", "errors",
-                        (F.col("errors") / F.col("n")).alias("error_rate")))
-
-    return run_folders(spark, landing_root, f"{out_root}/stream", [f"{feed}/{dir_}"], t, ERROR_SCHEMA)
+        return per_file_errors(frozen.predict(rows), keep_empty=False)
+
+    return run_deliveries(spark, landing_root, f"{out_root}/stream", [f"{feed}/{dir_}"], t, ERROR_SCHEMA)
