@@ -57,6 +57,22 @@ def nearest_centre(point: Sequence[Column], centres: Sequence[Sequence[float]],
     return best_id.cast("int"), best_d
 
 
+def nearest_centre_columns(point: Sequence[Column], centres: Sequence[Sequence[Column]]) -> Column:
+    """0-based index of the nearest of centres given as columns; ties to the lower index."""
+    def d2(c: Sequence[Column]) -> Column:
+        expr = F.lit(0.0)
+        for x, y in zip(point, c):
+            expr = expr + (x - y) * (x - y)
+        return expr
+    best_d, best_id = d2(centres[0]), F.lit(0)
+    for i, c in enumerate(centres[1:], start=1):
+        d = d2(c)
+        closer = d < best_d
+        best_id = F.when(closer, F.lit(i)).otherwise(best_id)
+        best_d = F.when(closer, d).otherwise(best_d)
+    return best_id.cast("int")
+
+
 def tree_expression(nodes: Mapping[int, Mapping], features: Sequence[Column], node_id: int = 1,
                     depth: int = 0) -> Column:
     """A decision tree as nested ``CASE`` expressions.

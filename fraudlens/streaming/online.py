@@ -1,11 +1,11 @@
 """Online models updated once per delivered file: k-means and least squares.
 
 The model is global, so keyed streaming state would send every row to one
-task.  Instead each micro-batch (one delivered file) is reduced on the
-executors to a few sums (per-cluster counts and coordinate sums, or
-``n, sum x^2, sum x*y, sum y^2``); only those reach the driver, which
-applies the update rule to the tiny model and writes it as a new state
-version named by the batch id.
+task.  Instead each delivered file is reduced on the executors to a few
+sums (per-cluster counts and coordinate sums, or ``n, sum x^2, sum x*y,
+sum y^2``); only those reach the driver, which applies the update rule to
+the tiny model, file by file in arrival order, and writes the model as a
+new state version named by the micro-batch id.
 
 Recovery: batch ``b`` always starts from the latest state version below
 ``b`` and overwrites version ``b`` and its output folder, so a retried or
@@ -24,7 +24,7 @@ import math
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.functions.vectors import nearest_centre
+from fraudlens.functions.vectors import nearest_centre, nearest_centre_columns
 from fraudlens.streaming.layouts import parse_vec2, parse_x0_label_x1, parse_x_label
 from fraudlens.streaming.source import delivery_stream, read_batches, run_available_now, write_batch
 
@@ -135,47 +135,91 @@ def _kmeans_state(state: VersionedState, batch_id: int):
 
 PREDICT_SCHEMA = "line_id bigint, label double, cluster int, trained_batches int"
 TRAIN_SCHEMA = "batch_no int, cluster_id int, file_name string, centre array<double>, weight double"
+FILES_PER_BATCH = 64
+
+
+def ordered_files(batch: DataFrame, train_folder: str) -> list[tuple[str, bool]]:
+    """This micro-batch's files as ``(file_name, is_training)``, in sequence order.
+
+    The order is arrival time, then training before test, then file name.
+    One row per file reaches the driver (bounded by the files per batch).
+    """
+    files = batch.groupBy("file_name", "arrived_at").agg(F.count(F.lit(1)).alias("n")).collect()
+    out = [(r["file_name"], r["file_name"].startswith(train_folder + "/"), r["arrived_at"]) for r in files]
+    out.sort(key=lambda f: (f[2], not f[1], f[0]))
+    return [(name, is_train) for name, is_train, _ in out]
+
+
+def _centre_table(spark: SparkSession, snapshots: dict[str, tuple[list[list[float]], int]]) -> DataFrame:
+    rows = [(name, [float(x) for c in centres for x in c], int(trained))
+            for name, (centres, trained) in snapshots.items()]
+    return spark.createDataFrame(rows, "file_name string, flat array<double>, trained_batches int")
 
 
 def streaming_kmeans(spark: SparkSession, landing_root: str, out_root: str,
                      train_folder: str = "vec2/train", test_folder: str | None = "vec2_keyed/test",
-                     decay: float = 1.0) -> tuple[DataFrame, DataFrame]:
+                     decay: float = 1.0, files_per_batch: int = FILES_PER_BATCH) -> tuple[DataFrame, DataFrame]:
     """Train on one folder, label another, in one arrival-ordered stream.
 
-    Returns ``(centres per training batch, test-line assignments)``.
+    A micro-batch may hold many files.  Training files are applied in
+    order, one aggregation each (a file's assignments depend on the centres
+    left by the previous file); all test files of the micro-batch are then
+    labelled in one pass, each with the centres current at its arrival,
+    through a broadcast table of one row per test file.
+
+    Returns ``(centres per training file, test-line assignments)``.
     """
     out_root = out_root.rstrip("/")
     state = VersionedState(spark, f"{out_root}/state")
     preds_dir = f"{out_root}/predictions"
     train_dir = f"{out_root}/training"
-    train_dir_name = train_folder.split("/", 1)[1]
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         centres, weights, trained = _kmeans_state(state, batch_id)
-        meta = batch.select("dir", "file_name").limit(1).collect()
-        if not meta:
+        files = ordered_files(batch, train_folder)
+        if not files:
             return
-        is_train = (meta[0]["dir"] == train_dir_name and meta[0]["file_name"].startswith(train_folder + "/"))
-        if is_train:
-            valid, features = parse_vec2(F.col("line"))
-            sums = _cluster_sums(batch.where(valid).select(features.alias("features")), centres)
-            centres, weights = kmeans_update(centres, weights, sums, decay)
-            trained += 1
-            rows = [(trained, i, meta[0]["file_name"], centres[i], weights[i]) for i in range(len(centres))]
-            write_batch(spark.createDataFrame(rows, TRAIN_SCHEMA), train_dir, batch_id)
-        else:
-            valid, label, features = parse_x0_label_x1(F.col("line"))
-            coords = [F.get(F.col("features"), 0), F.get(F.col("features"), 1)]
-            cluster, _ = nearest_centre(coords, centres)
-            scored = (batch.where(valid).select("line_id", label.alias("label"), features.alias("features"))
-                      .select("line_id", "label", cluster.alias("cluster"),
-                              F.lit(trained).cast("int").alias("trained_batches")))
+        valid, features = parse_vec2(F.col("line"))
+        train_points = (batch.where(valid & F.col("file_name").startswith(train_folder + "/"))
+                        .select("file_name", features.alias("features")))
+        n_train = sum(1 for _, is_train in files if is_train)
+        if n_train > 1:
+            train_points = train_points.persist()
+        train_rows, snapshots = [], {}
+        try:
+            for name, is_train in files:
+                if is_train:
+                    sums = _cluster_sums(train_points.where(F.col("file_name") == name), centres)
+                    centres, weights = kmeans_update(centres, weights, sums, decay)
+                    trained += 1
+                    train_rows += [(trained, i, name, centres[i], weights[i]) for i in range(len(centres))]
+                else:
+                    snapshots[name] = ([list(c) for c in centres], trained)
+        finally:
+            if n_train > 1:
+                train_points.unpersist()
+        if train_rows:
+            write_batch(spark.createDataFrame(train_rows, TRAIN_SCHEMA), train_dir, batch_id)
+        if snapshots:
+            t_valid, label, t_features = parse_x0_label_x1(F.col("line"))
+            dim, k = len(centres[0]), len(centres)
+            flat = F.col("flat")
+            centre_cols = [[F.get(flat, i * dim + j) for j in range(dim)] for i in range(k)]
+            point = [F.get(F.col("features"), 0), F.get(F.col("features"), 1)]
+            cluster = nearest_centre_columns(point, centre_cols)
+            # One row per test file of this micro-batch: bounded by the files per batch.
+            table = F.broadcast(_centre_table(spark, snapshots))
+            scored = (batch.where(t_valid).select("line_id", "file_name", label.alias("label"),
+                                                  t_features.alias("features"))
+                      .join(table, "file_name")
+                      .select("line_id", "label", cluster.alias("cluster"), "trained_batches"))
             write_batch(scored, preds_dir, batch_id)
-        state.write(batch_id, [(i, centres[i], weights[i], trained, meta[0]["file_name"])
-                               for i in range(len(centres))], KMEANS_STATE_SCHEMA)
+        state.write(batch_id, [(i, centres[i], weights[i], trained, files[-1][0]) for i in range(len(centres))],
+                    KMEANS_STATE_SCHEMA)
 
     folders = [train_folder] + ([test_folder] if test_folder else [])
-    run_available_now(delivery_stream(spark, landing_root, folders), handler, f"{out_root}/checkpoint")
+    run_available_now(delivery_stream(spark, landing_root, folders, files_per_batch), handler,
+                      f"{out_root}/checkpoint")
     return read_batches(spark, train_dir, TRAIN_SCHEMA), read_batches(spark, preds_dir, PREDICT_SCHEMA)
 
 
@@ -230,10 +274,16 @@ def _linreg_state(state: VersionedState, batch_id: int, initial: float) -> tuple
 
 def streaming_least_squares(spark: SparkSession, landing_root: str, out_root: str,
                             train_folder: str = "x_label/train", test_folder: str | None = "x_label/test",
-                            initial_weight: float = 1.0) -> tuple[DataFrame, DataFrame]:
+                            initial_weight: float = 1.0,
+                            files_per_batch: int = FILES_PER_BATCH) -> tuple[DataFrame, DataFrame]:
     """Refine a one-feature weight per training file; predict test lines in arrival order.
 
-    Returns ``(one row per training batch, test-line predictions)``.
+    A micro-batch may hold many files: one aggregation gives the sums of
+    every training file, the driver applies the updates in sequence order,
+    and one pass scores every test file with the weight current at its
+    arrival (a broadcast table of one row per test file).
+
+    Returns ``(one row per training file, test-line predictions)``.
     """
     out_root = out_root.rstrip("/")
     state = VersionedState(spark, f"{out_root}/state")
@@ -242,31 +292,44 @@ def streaming_least_squares(spark: SparkSession, landing_root: str, out_root: st
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         w, trained = _linreg_state(state, batch_id, initial_weight)
-        meta = batch.select("file_name").limit(1).collect()
-        if not meta:
+        files = ordered_files(batch, train_folder)
+        if not files:
             return
-        fname = meta[0]["file_name"]
         valid, label, features = parse_x_label(F.col("line"))
-        pts = batch.where(valid).select(F.get(features, 0).alias("x"), label.alias("y"))
-        if fname.startswith(train_folder + "/"):
-            s = pts.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-                        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-                        F.sum(F.col("y") * F.col("y")).alias("syy")).first()
-            new_w, steps, rejected = least_squares_update(w, s["n"], s["sxx"] or 0.0, s["sxy"] or 0.0,
-                                                          s["syy"] or 0.0)
-            trained += 1
-            row = [(trained, fname, int(s["n"]), int(steps), float(new_w), bool(rejected))]
-            write_batch(spark.createDataFrame(row, LINREG_TRAIN_SCHEMA), train_dir, batch_id)
-            w = new_w
-        else:
-            scored = (batch.where(valid)
-                      .select("line_id", label.alias("label"),
-                              (F.lit(float(w)) * F.get(features, 0)).alias("prediction")))
+        pts = batch.where(valid).select("line_id", "file_name", F.get(features, 0).alias("x"), label.alias("y"))
+        sums = {}
+        if any(is_train for _, is_train in files):
+            x, y = F.col("x"), F.col("y")
+            sums = {r["file_name"]: r for r in
+                    pts.where(F.col("file_name").startswith(train_folder + "/")).groupBy("file_name")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
+                         F.sum(y * y).alias("syy")).collect()}
+        train_rows, test_weights = [], {}
+        for name, is_train in files:
+            if is_train:
+                s = sums.get(name)
+                n = int(s["n"]) if s else 0
+                new_w, steps, rejected = least_squares_update(
+                    w, n, float(s["sxx"]) if s else 0.0, float(s["sxy"]) if s else 0.0,
+                    float(s["syy"]) if s else 0.0)
+                trained += 1
+                train_rows.append((trained, name, n, int(steps), float(new_w), bool(rejected)))
+                w = new_w
+            else:
+                test_weights[name] = float(w)
+        if train_rows:
+            write_batch(spark.createDataFrame(train_rows, LINREG_TRAIN_SCHEMA), train_dir, batch_id)
+        if test_weights:
+            # One row per test file of this micro-batch: bounded by the files per batch.
+            table = F.broadcast(spark.createDataFrame(list(test_weights.items()), "file_name string, w double"))
+            scored = (pts.join(table, "file_name")
+                      .select("line_id", F.col("y").alias("label"), (F.col("w") * F.col("x")).alias("prediction")))
             write_batch(scored, preds_dir, batch_id)
-        state.write(batch_id, [(float(w), trained, fname)], LINREG_STATE_SCHEMA)
+        state.write(batch_id, [(float(w), trained, files[-1][0])], LINREG_STATE_SCHEMA)
 
     folders = [train_folder] + ([test_folder] if test_folder else [])
-    run_available_now(delivery_stream(spark, landing_root, folders), handler, f"{out_root}/checkpoint")
+    run_available_now(delivery_stream(spark, landing_root, folders, files_per_batch), handler,
+                      f"{out_root}/checkpoint")
     return (read_batches(spark, train_dir, LINREG_TRAIN_SCHEMA),
             read_batches(spark, preds_dir, LINREG_PREDICT_SCHEMA))
 

@@ -170,3 +170,23 @@ def test_versioned_state_reads_latest_before(spark, scratch):
     assert state.latest_before(3)[0]["weight"] == 1.0
     assert state.latest_before(4)[0]["weight"] == 3.0
     assert state.latest_before(0) is None
+
+
+@pytest.mark.parametrize("job", ["kmeans", "least_squares"])
+def test_online_jobs_same_for_any_files_per_batch(spark, scratch, job):
+    """Many deliveries per micro-batch give exactly the per-file sequential result."""
+    landing = f"{scratch}/landing"
+    if job == "kmeans":
+        for i in range(4):
+            deliver(landing, "vec2", "train", f"t{i}.txt", [f"{i} {i + 1}", f"{-i} 0.5", "bad", f"{i * 3} -1"], 2 * i)
+            deliver(landing, "vec2_keyed", "test", f"s{i}.txt", [f"{i} 1 {i}", f"{-i} 0 2", "x 1 2"], 2 * i + 1)
+        run = online.streaming_kmeans
+    else:
+        for i in range(4):
+            deliver(landing, "x_label", "train", f"t{i}.txt", [f"{i + 1} {2 * i + 2}", f"0.5 {i}", "1"], 2 * i)
+            deliver(landing, "x_label", "test", f"s{i}.txt", [f"{i} 0", "2 1"], 2 * i + 1)
+        run = online.streaming_least_squares
+    one = run(spark, landing, f"{scratch}/one", files_per_batch=1)
+    many = run(spark, landing, f"{scratch}/many", files_per_batch=5)
+    for a, b in zip(one, many):
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
