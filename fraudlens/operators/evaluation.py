@@ -121,8 +121,8 @@ def _cumulative_before(counts: DataFrame, descending: bool, partitions: int | No
         "model_id", "chunk", "score", "n_pos", "n_neg",
         F.coalesce(F.sum("n_pos").over(within), F.lit(0)).alias("pos_local"),
         F.coalesce(F.sum("n_neg").over(within), F.lit(0)).alias("neg_local"))
-    # One offsets row per (model, range chunk): bounded by the partition count.
-    return (local.join(F.broadcast(offsets), ["model_id", "chunk"])
+    # One offsets row per (model, range chunk); adaptive execution broadcasts it when small.
+    return (local.join(offsets, ["model_id", "chunk"])
             .select("model_id", "score", "n_pos", "n_neg",
                     (F.col("pos_offset") + F.col("pos_local")).alias("pos_before"),
                     (F.col("neg_offset") + F.col("neg_local")).alias("neg_before")))
@@ -155,9 +155,9 @@ def area_under_pr_scores(pairs: DataFrame, partitions: int | None = None) -> Dat
     prev_precision = F.when(prev_flagged > 0, F.col("pos_before") / prev_flagged).otherwise(precision)
     total_pos = F.col("total_pos")
     step = (F.col("n_pos") / total_pos) * (precision + prev_precision) / F.lit(2.0)
-    # The per-model total is a one-row-per-model aggregate joined back (bounded by model count).
+    # One row per model, joined back; adaptive execution broadcasts it when small.
     model_pos = cum.groupBy("model_id").agg(F.sum("n_pos").alias("total_pos"))
-    area = (cum.join(F.broadcast(model_pos), "model_id")
+    area = (cum.join(model_pos, "model_id")
             .groupBy("model_id", "total_pos")
             .agg(F.sum(F.when(total_pos > 0, step)).alias("area")))
     return area.select("model_id", F.when(F.col("total_pos") > 0, F.col("area")).alias("pr_area"))
@@ -187,8 +187,8 @@ def roc_area_binned(pairs: DataFrame, max_thresholds: int = 1000, accuracy: int
         "     named_struct('lo', CAST((acc.lo + acc.hi) DIV 2 + 1 AS INT), 'hi', acc.hi), "
         "     named_struct('lo', acc.lo, 'hi', CAST((acc.lo + acc.hi) DIV 2 AS INT))), acc), "
         "acc -> acc.lo)")
-    # One threshold array per model: bounded by max_thresholds x model count.
-    binned = (scored.join(F.broadcast(quantiles), "model_id")
+    # One threshold array per model; adaptive execution broadcasts it when small.
+    binned = (scored.join(quantiles, "model_id")
               .withColumn("bin", search)
               .groupBy("model_id", "bin")
               .agg(F.count_if(F.col("label") == 1.0).alias("n_pos"),
