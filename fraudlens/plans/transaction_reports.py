@@ -8,6 +8,7 @@ The SQL constants state the same results for DuckDB over the same tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.functions.layouts import AMOUNT_DIVISOR, TXN_COLUMNS, V_COLUMNS, V_DIVISORS
 from fraudlens.operators import features as FE
@@ -126,3 +127,41 @@ SELECT txn_id, [Amount, Time, Time] AS point, Class AS label FROM card_txn
 WHERE Amount IS NOT NULL AND Time IS NOT NULL
 """
 
+
+
+def row_count(spark: SparkSession, root: str) -> DataFrame:
+    """All transactions, labelled ones and fraud ones, counted in one pass."""
+    return transactions(spark, root).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("Class").alias("n_labelled"),
+        F.count_if(F.col("Class") == 1.0).alias("n_fraud"))
+
+
+ROW_COUNT_SQL = """
+SELECT count(*) AS n_rows, count(Class) AS n_labelled, count(*) FILTER (WHERE Class = 1.0) AS n_fraud
+FROM card_txn
+"""
+
+
+def scale_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature column divided by its fixed divisor (no centring or clipping), nulls kept."""
+    divisors = {"Amount": AMOUNT_DIVISOR, **dict(zip(V_COLUMNS, V_DIVISORS))}
+    txns = transactions(spark, root)
+    return txns.select("txn_id", "Time", *[(F.col(c) / F.lit(d)).alias(c) for c, d in divisors.items()])
+
+
+SCALE_COLUMNS_SQL = "SELECT txn_id, Time, " + ", ".join(
+    [f"Amount / {AMOUNT_DIVISOR} AS Amount"] + [f"{c} / {d!r} AS {c}" for c, d in zip(V_COLUMNS, V_DIVISORS)]
+) + " FROM card_txn"
+
+
+def select_components(spark: SparkSession, root: str) -> DataFrame:
+    """Label and single coordinates of the two-feature examples, as plain columns."""
+    ex = FE.labeled_features_2(transactions(spark, root))
+    return ex.select("txn_id", "label", F.get(F.col("features"), 0).alias("time"),
+                     F.get(F.col("features"), 1).alias("scaled_amount"))
+
+
+SELECT_COMPONENTS_SQL = f"""
+SELECT txn_id, Class AS label, Time AS time, Amount / {AMOUNT_DIVISOR} AS scaled_amount FROM card_txn
+WHERE Time IS NOT NULL AND Amount IS NOT NULL AND Class IS NOT NULL
+"""

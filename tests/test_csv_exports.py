@@ -107,3 +107,13 @@ def test_scan_matches_source_lines(spark, sf001, tmp_path_factory, scratch):
     got = {(r["file_name"], r["line_no"]): r["line"] for r in C.read_export_lines(spark, scratch).collect()}
     want = {(name, no): line for name, rows in by_file.items() for no, line in rows}
     assert got == want
+
+
+def test_header_drop_and_typed_projection(spark, scratch):
+    _write(scratch, "exports/a.csv", LINES)
+    kept = sorted(r["line_no"] for r in csv_reports.drop_header_rows(spark, scratch).collect())
+    assert kept == [n for n in range(1, 14) if n not in (1, 7)]
+    typed = {r["line_no"]: (r["Time"], r["Amount"], r["Class"])
+             for r in csv_reports.typed_projection(spark, scratch).collect()}
+    assert typed[3] == (100000.0, 2.5, 0.0) and typed[6] == (472.0, 1.0, 1.0)
+    assert sorted(typed) == [2, 3, 6, 11, 12]
