@@ -9,11 +9,12 @@ quarantined bad lines and the list of loaded files.
 
 ``merge_latest_predictions``: an upsert of stored-prediction increments
 into a keyed table holding the latest row per (txn_id, model_id).  The
-table is bucketed by a hash of the key; a merge rewrites only the buckets
-an increment touches, as a new version folder.  Readers take, per bucket,
-the newest committed version.  Merging is a ``max`` of an ordered struct,
-so re-merging an increment, or merging increments in another order,
-leaves the same table.
+table is bucketed by ranges of transaction ids (ids rise in arrival
+order, so fresh scores land in the newest buckets); a merge rewrites only
+the buckets an increment touches, as a new version folder.  Readers take,
+per bucket, the newest committed version.  Merging is a ``max`` of an
+ordered struct, so re-merging an increment, or merging increments in
+another order, leaves the same table.
 """
 
 from __future__ import annotations
@@ -101,10 +102,15 @@ def read_latest_predictions(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def merge_latest_predictions(spark: SparkSession, table_root: str, increment: DataFrame,
-                             buckets: int = 64) -> DataFrame:
-    """Upsert an increment of stored predictions; returns the current table."""
+                             bucket_width: int = 1 << 20) -> DataFrame:
+    """Upsert an increment of stored predictions; returns the current table.
+
+    Buckets are ranges of ``bucket_width`` transaction ids.  Ids rise in
+    arrival order, so an increment of new scores touches the few newest
+    buckets, and only those are rewritten.
+    """
     table_root = table_root.rstrip("/")
-    bucket = F.pmod(F.xxhash64("txn_id", "model_id"), F.lit(int(buckets))).cast("int")
+    bucket = F.floor(F.col("txn_id") / F.lit(int(bucket_width))).cast("bigint")
     inc = increment.select(*LATEST_COLUMNS).withColumn("bucket", bucket)
     touched = sorted(r["bucket"] for r in inc.select("bucket").distinct().collect())
     current, top = _current_buckets(spark, table_root)
@@ -115,6 +121,6 @@ def merge_latest_predictions(spark: SparkSession, table_root: str, increment: Da
         parts.append(old)
     merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = latest_predictions(merged).withColumn("bucket", bucket)
-    (latest.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-     .parquet(f"{table_root}/v={top + 1}"))
+    # The aggregate is spread by key, so a hot bucket is written by many tasks, not one.
+    latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_root}/v={top + 1}")
     return read_latest_predictions(spark, table_root)
