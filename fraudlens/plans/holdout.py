@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +45,20 @@ def data_rows(classified: DataFrame) -> DataFrame:
     return typed_rows(classified, keep=(*ROW_KEY, "line"))
 
 
+def write_split(data: DataFrame, out_root: str, weights: Sequence[float] = (0.7, 0.3)) -> DataFrame:
+    """Split typed data lines by their text and write them once as a Parquet table.
+
+    Training, scoring and counting then read the written table (only the
+    columns they use) instead of re-parsing the exports or caching parsed
+    rows in executor memory; the table also cuts the lineage, so a lost
+    executor costs a re-read, not a re-parse.
+    """
+    path = f"{out_root}/split_rows"
+    (split_by_line_text(data, weights).drop("line")
+     .write.mode("overwrite").partitionBy("part").parquet(path))
+    return data.sparkSession.read.parquet(path)
+
+
 def score_and_verify(clf: FraudClassifier, test: DataFrame, model_dir: str) -> DataFrame:
     """Save, reload, and score the test rows with both models in one pass.
 
@@ -98,18 +111,15 @@ def run_holdout(spark: SparkSession, data: DataFrame, kind: str, layout: str, ou
                 weights: Sequence[float] = (0.7, 0.3), caps: Sequence[int] | None = None,
                 seed: int = 42) -> DataFrame:
     """Split typed data lines, fit, score, save, reload, verify and summarise."""
-    split = split_by_line_text(data, weights).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = split.where(F.col("part") == "train")
-        test = split.where(F.col("part") == "test")
-        if caps is not None:
-            train = first_lines(train.withColumn("kind", F.lit("data")), caps[0], "data").drop("kind")
-            test = first_lines(test.withColumn("kind", F.lit("data")), caps[1], "data").drop("kind")
-        clf = fit_classifier(train, kind, layout, seed=seed)
-        scored = score_and_verify(clf, test, f"{out_root}/model")
-        return _finish(spark, holdout_summary(train, scored), out_root)
-    finally:
-        split.unpersist()
+    split = write_split(data, out_root, weights)
+    train = split.where(F.col("part") == "train")
+    test = split.where(F.col("part") == "test")
+    if caps is not None:
+        train = first_lines(train.withColumn("kind", F.lit("data")), caps[0], "data").drop("kind")
+        test = first_lines(test.withColumn("kind", F.lit("data")), caps[1], "data").drop("kind")
+    clf = fit_classifier(train, kind, layout, seed=seed)
+    scored = score_and_verify(clf, test, f"{out_root}/model")
+    return _finish(spark, holdout_summary(train, scored), out_root)
 
 
 def logreg_holdout(spark: SparkSession, export_root: str, out_root: str) -> DataFrame:
@@ -169,20 +179,17 @@ def logreg_curve_areas(spark: SparkSession, export_root: str, out_root: str,
                        weights: Sequence[float] = (0.8, 0.1)) -> DataFrame:
     """Logistic regression on an 8:1 split; ROC and PR areas of the 0/1 test predictions."""
     data = data_rows(load_exports(spark, export_root, out_root))
-    split = split_by_line_text(data, weights).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = split.where(F.col("part") == "train")
-        test = split.where(F.col("part") == "test")
-        clf = fit_classifier(train, "logistic", "p4")
-        scored = score_and_verify(clf, test, f"{out_root}/model")
-        s = holdout_summary(train, scored)
-        tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
-        result = s.select("n_train", "n_test", roc_area_from_counts(tp, fp, fn, tn).alias("roc_area"),
-                          pr_area_from_counts(tp, fp, fn, tn).alias("pr_area"))
-        result.write.mode("overwrite").parquet(f"{out_root}/metrics")
-        return spark.read.parquet(f"{out_root}/metrics")
-    finally:
-        split.unpersist()
+    split = write_split(data, out_root, weights)
+    train = split.where(F.col("part") == "train")
+    test = split.where(F.col("part") == "test")
+    clf = fit_classifier(train, "logistic", "p4")
+    scored = score_and_verify(clf, test, f"{out_root}/model")
+    s = holdout_summary(train, scored)
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    result = s.select("n_train", "n_test", roc_area_from_counts(tp, fp, fn, tn).alias("roc_area"),
+                      pr_area_from_counts(tp, fp, fn, tn).alias("pr_area"))
+    result.write.mode("overwrite").parquet(f"{out_root}/metrics")
+    return spark.read.parquet(f"{out_root}/metrics")
 
 
 COMPARISON_LAYOUTS = {"logistic": "p4", "svm": "p3", "forest": "p3", "gbt": "p3"}
@@ -192,27 +199,24 @@ COMPARISON_METRICS = ["n_test", "test_error", "tp", "fp", "fn", "tn", "roc_area"
 def classifier_comparison(spark: SparkSession, export_root: str, out_root: str, seed: int = 42) -> DataFrame:
     """All four classifiers on one shared split; long (model, metric, value) table."""
     data = data_rows(load_exports(spark, export_root, out_root))
-    split = split_by_line_text(data).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = split.where(F.col("part") == "train")
-        test = split.where(F.col("part") == "test")
-        parts = []
-        for kind, layout in COMPARISON_LAYOUTS.items():
-            clf = fit_classifier(train, kind, layout, seed=seed)
-            scored = score_and_verify(clf, test, f"{out_root}/models/{kind}")
-            s = holdout_summary(train, scored)
-            tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
-            s = (s.withColumn("roc_area", roc_area_from_counts(tp, fp, fn, tn))
-                 .withColumn("pr_area", pr_area_from_counts(tp, fp, fn, tn)))
-            metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                                for m in COMPARISON_METRICS])
-            row = s.select(F.lit(kind).alias("model"), F.explode(metrics).alias("m"), "n_mismatch")
-            rows = row.collect()
-            if any(r["n_mismatch"] for r in rows):
-                raise AssertionError(f"reloaded {kind} model disagrees with the fitted one")
-            parts += [(kind, r["m"]["metric"], r["m"]["value"]) for r in rows]
-        result = spark.createDataFrame(parts, "model string, metric string, value double")
-        result.write.mode("overwrite").parquet(f"{out_root}/metrics")
-        return spark.read.parquet(f"{out_root}/metrics")
-    finally:
-        split.unpersist()
+    split = write_split(data, out_root)
+    train = split.where(F.col("part") == "train")
+    test = split.where(F.col("part") == "test")
+    parts = []
+    for kind, layout in COMPARISON_LAYOUTS.items():
+        clf = fit_classifier(train, kind, layout, seed=seed)
+        scored = score_and_verify(clf, test, f"{out_root}/models/{kind}")
+        s = holdout_summary(train, scored)
+        tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+        s = (s.withColumn("roc_area", roc_area_from_counts(tp, fp, fn, tn))
+             .withColumn("pr_area", pr_area_from_counts(tp, fp, fn, tn)))
+        metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                            for m in COMPARISON_METRICS])
+        row = s.select(F.lit(kind).alias("model"), F.explode(metrics).alias("m"), "n_mismatch")
+        rows = row.collect()
+        if any(r["n_mismatch"] for r in rows):
+            raise AssertionError(f"reloaded {kind} model disagrees with the fitted one")
+        parts += [(kind, r["m"]["metric"], r["m"]["value"]) for r in rows]
+    result = spark.createDataFrame(parts, "model string, metric string, value double")
+    result.write.mode("overwrite").parquet(f"{out_root}/metrics")
+    return spark.read.parquet(f"{out_root}/metrics")
