@@ -137,3 +137,30 @@ def test_saved_model_predicts_the_same(spark, sf001, scratch, kind, layout):
     a = {r["txn_id"]: (r["prediction"], r["score"]) for r in clf.predict(split).select("txn_id", "prediction", "score").collect()}
     b = {r["txn_id"]: (r["prediction"], r["score"]) for r in again.predict(split).select("txn_id", "prediction", "score").collect()}
     assert a == b
+
+
+def test_logistic_with_intercept_reaches_minimum_log_loss(spark, sf001):
+    train = MT.split_rows(spark.read.parquet(os.path.join(sf001, "card_txn.parquet")), "p4") \
+        .where(F.col("part") == "train")
+    clf = fit_classifier(train, "logistic", "p4", fit_intercept=True)
+    x, y = _matrix(train, "p4")
+    x1 = np.hstack([np.ones((len(y), 1)), x])
+    w = np.concatenate([[clf.final.intercept], np.array(clf.coefficients)])
+    best = _log_loss(_newton(x1, y), x1, y)
+    # With an intercept these training rows are separable: the loss has
+    # infimum 0, so both fits are judged against an absolute floor too.
+    assert _log_loss(w, x1, y) <= best * (1 + 1e-6) + 1e-8
+
+
+@pytest.mark.parametrize("k", [2, 3, 5])
+def test_kmeans_cost_near_best_of_five_seeds(spark, sf001, k):
+    from pyspark.ml.clustering import KMeans
+    cols = ["Amount", "Time", "Time"]
+    txns = spark.read.parquet(os.path.join(sf001, "card_txn.parquet")).where("Amount IS NOT NULL")
+    points = cluster_points(txns, cols).cache()
+    centres = fit_kmeans(points, k=k, seed=42)
+    ours = cluster_costs(points, cols, centres).agg(F.sum("wssse")).first()[0]
+    best = min(KMeans(k=k, maxIter=10, initMode="random", seed=s).fit(points).summary.trainingCost
+               for s in range(1, 6))
+    points.unpersist()
+    assert ours <= best * 1.10
