@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.layouts import CLUSTER_COLUMNS
 from fraudlens.functions.vectors import nearest_centre
 from fraudlens.operators.training import cluster_costs, cluster_points, fit_kmeans
-from fraudlens.plans.holdout import data_rows, load_exports
+from fraudlens.plans.holdout import data_rows, parse_exports
 
 CLUSTER_SCHEMA = "cluster_id int, centre array<double>, n_points bigint, sum_distance double, wssse double"
 
@@ -26,7 +26,7 @@ CLUSTER_SCHEMA = "cluster_id int, centre array<double>, n_points bigint, sum_dis
 def kmeans_cluster_exports(spark: SparkSession, export_root: str, out_root: str, k: int = 2, seed: int = 42,
                            restarts: int = 3, amount_width: float = 100.0, time_height: float = 3600.0,
                            columns: Sequence[str] = CLUSTER_COLUMNS) -> DataFrame:
-    data = data_rows(load_exports(spark, export_root, out_root))
+    data = data_rows(parse_exports(spark, export_root, out_root))
     points = cluster_points(data.select("Amount", "Time"), columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres = fit_kmeans(points, k, seed, restarts=restarts)

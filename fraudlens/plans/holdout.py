@@ -1,7 +1,8 @@
 """Train-and-hold-out experiments on raw CSV exports.
 
-Each job reads the export files, quarantines bad lines (with file and line
-number), splits data lines by a hash of their text, fits a classifier,
+Each job parses the export files once into a table of classified lines
+(bad lines, with file and line number, form its quarantine partition),
+splits data lines by a hash of their text, fits a classifier,
 scores the held-out lines, saves the model with its feature scaling,
 reloads it and checks that the reloaded model predicts exactly the same,
 and writes a one-row metrics table.  The capped variants reproduce the
@@ -17,15 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.curves import pr_area_from_counts, roc_area_from_counts
+from fraudlens.functions.hashing import split_part, unit_hash
+from fraudlens.functions.layouts import TXN_COLUMNS
 from fraudlens.operators.training import FraudClassifier, fit_classifier
-from fraudlens.sources.csv_export import (
-    bad_lines,
-    classify_lines,
-    first_lines,
-    read_export_lines,
-    split_by_line_text,
-    typed_rows,
-)
+from fraudlens.sources.csv_export import classify_lines, first_lines, read_export_lines
 
 METRICS_SCHEMA = ("n_train bigint, n_test bigint, test_error double, "
                   "tp bigint, fp bigint, fn bigint, tn bigint")
@@ -33,30 +29,36 @@ METRICS_SCHEMA = ("n_train bigint, n_test bigint, test_error double, "
 ROW_KEY = ["file_name", "line_no"]
 
 
-def load_exports(spark: SparkSession, export_root: str, out_root: str) -> DataFrame:
-    """Classified export lines; bad lines are written to ``<out>/quarantine``."""
-    classified = classify_lines(read_export_lines(spark, export_root))
-    bad_lines(classified).write.mode("overwrite").parquet(f"{out_root}/quarantine")
-    return classified
+def parse_exports(spark: SparkSession, export_root: str, out_root: str,
+                  weights: Sequence[float] = (0.7, 0.3)) -> DataFrame:
+    """Parse the exports once and write every classified line to ``<out>/lines``.
 
+    The table is partitioned by kind: ``kind=bad`` is the quarantine (file,
+    line number, reason, first offending field, raw text) and ``kind=data``
+    holds the typed fields and the line's split part (a hash of its text).
+    Later steps read this table, never the exports, so the regular-expression
+    parse runs once, and a lost executor costs a re-read, not a re-parse.
+    """
+    path = f"{out_root}/lines"
+    classified = classify_lines(read_export_lines(spark, export_root))
+    is_data = F.col("kind") == "data"
+    values = [F.when(is_data, F.get(F.col("fields"), i).cast("double")).alias(c)
+              for i, c in enumerate(TXN_COLUMNS)]
+    part = F.when(is_data, split_part(unit_hash(F.col("line"), "split"), weights)).alias("part")
+    (classified.select(*ROW_KEY, "kind", "reason", F.col("field").cast("int").alias("field"),
+                       F.when(F.col("kind") == "bad", F.col("line")).alias("line"), *values, part)
+     .write.mode("overwrite").partitionBy("kind").parquet(path))
+    return spark.read.parquet(path)
 
-def data_rows(classified: DataFrame) -> DataFrame:
-    """Typed data lines keeping their key and raw text."""
-    return typed_rows(classified, keep=(*ROW_KEY, "line"))
 
+def quarantine(parsed: DataFrame) -> DataFrame:
+    """The bad lines of a parsed export table."""
+    return parsed.where(F.col("kind") == "bad").select(*ROW_KEY, "reason", "field", "line")
 
-def write_split(data: DataFrame, out_root: str, weights: Sequence[float] = (0.7, 0.3)) -> DataFrame:
-    """Split typed data lines by their text and write them once as a Parquet table.
 
-    Training, scoring and counting then read the written table (only the
-    columns they use) instead of re-parsing the exports or caching parsed
-    rows in executor memory; the table also cuts the lineage, so a lost
-    executor costs a re-read, not a re-parse.
-    """
-    path = f"{out_root}/split_rows"
-    (split_by_line_text(data, weights).drop("line")
-     .write.mode("overwrite").partitionBy("part").parquet(path))
-    return data.sparkSession.read.parquet(path)
+def data_rows(parsed: DataFrame) -> DataFrame:
+    """Typed data lines with their key and split part."""
+    return parsed.where(F.col("kind") == "data").select(*ROW_KEY, *TXN_COLUMNS, "part")
 
 
 def score_and_verify(clf: FraudClassifier, test: DataFrame, model_dir: str) -> DataFrame:
@@ -108,12 +110,10 @@ def _finish(spark: SparkSession, summary: DataFrame, out_root: str) -> DataFrame
 
 
 def run_holdout(spark: SparkSession, data: DataFrame, kind: str, layout: str, out_root: str,
-                weights: Sequence[float] = (0.7, 0.3), caps: Sequence[int] | None = None,
-                seed: int = 42) -> DataFrame:
-    """Split typed data lines, fit, score, save, reload, verify and summarise."""
-    split = write_split(data, out_root, weights)
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
+                caps: Sequence[int] | None = None, seed: int = 42) -> DataFrame:
+    """Fit on the training part, score, save, reload, verify and summarise."""
+    train = data.where(F.col("part") == "train")
+    test = data.where(F.col("part") == "test")
     if caps is not None:
         train = first_lines(train.withColumn("kind", F.lit("data")), caps[0], "data").drop("kind")
         test = first_lines(test.withColumn("kind", F.lit("data")), caps[1], "data").drop("kind")
@@ -124,64 +124,63 @@ def run_holdout(spark: SparkSession, data: DataFrame, kind: str, layout: str, ou
 
 def logreg_holdout(spark: SparkSession, export_root: str, out_root: str) -> DataFrame:
     """30-feature logistic regression through the origin, 70/30 split."""
-    data = data_rows(load_exports(spark, export_root, out_root))
+    data = data_rows(parse_exports(spark, export_root, out_root))
     return run_holdout(spark, data, "logistic", "p4", out_root)
 
 
 def logreg_holdout_capped(spark: SparkSession, export_root: str, out_root: str,
                           caps: Sequence[int] = (180_000, 78_000)) -> DataFrame:
     """As ``logreg_holdout``, keeping the first training and test lines in file order."""
-    data = data_rows(load_exports(spark, export_root, out_root))
+    data = data_rows(parse_exports(spark, export_root, out_root))
     return run_holdout(spark, data, "logistic", "p4", out_root, caps=caps)
 
 
 def svm_holdout(spark: SparkSession, export_root: str, out_root: str) -> DataFrame:
     """Two-feature linear SVM through the origin, 70/30 split."""
-    data = data_rows(load_exports(spark, export_root, out_root))
+    data = data_rows(parse_exports(spark, export_root, out_root))
     return run_holdout(spark, data, "svm", "p3", out_root)
 
 
 def svm_holdout_first_data_lines(spark: SparkSession, export_root: str, out_root: str,
                                  n: int = 1000) -> DataFrame:
     """The SVM experiment on the first ``n`` data lines in file order."""
-    classified = load_exports(spark, export_root, out_root)
-    head = first_lines(classified, n, only_kind="data")
+    parsed = parse_exports(spark, export_root, out_root)
+    head = first_lines(parsed, n, only_kind="data")
     return run_holdout(spark, data_rows(head), "svm", "p3", out_root)
 
 
 def forest_holdout(spark: SparkSession, export_root: str, out_root: str, seed: int = 42) -> DataFrame:
     """Three-tree random forest with a majority vote, two features, 70/30 split."""
-    data = data_rows(load_exports(spark, export_root, out_root))
+    data = data_rows(parse_exports(spark, export_root, out_root))
     return run_holdout(spark, data, "forest", "p3", out_root, seed=seed)
 
 
 def forest_holdout_first_lines(spark: SparkSession, export_root: str, out_root: str,
                                n: int = 100_000, seed: int = 42) -> DataFrame:
     """The forest experiment on the first ``n`` lines (headers included) in file order."""
-    classified = load_exports(spark, export_root, out_root)
-    return run_holdout(spark, data_rows(first_lines(classified, n)), "forest", "p3", out_root, seed=seed)
+    parsed = parse_exports(spark, export_root, out_root)
+    return run_holdout(spark, data_rows(first_lines(parsed, n)), "forest", "p3", out_root, seed=seed)
 
 
 def gbt_holdout(spark: SparkSession, export_root: str, out_root: str, seed: int = 42) -> DataFrame:
     """Three rounds of boosted trees on two features, 70/30 split."""
-    data = data_rows(load_exports(spark, export_root, out_root))
+    data = data_rows(parse_exports(spark, export_root, out_root))
     return run_holdout(spark, data, "gbt", "p3", out_root, seed=seed)
 
 
 def gbt_holdout_first_lines(spark: SparkSession, export_root: str, out_root: str,
                             n: int = 1000, seed: int = 42) -> DataFrame:
     """The boosted-tree experiment on the first ``n`` lines (headers included)."""
-    classified = load_exports(spark, export_root, out_root)
-    return run_holdout(spark, data_rows(first_lines(classified, n)), "gbt", "p3", out_root, seed=seed)
+    parsed = parse_exports(spark, export_root, out_root)
+    return run_holdout(spark, data_rows(first_lines(parsed, n)), "gbt", "p3", out_root, seed=seed)
 
 
 def logreg_curve_areas(spark: SparkSession, export_root: str, out_root: str,
                        weights: Sequence[float] = (0.8, 0.1)) -> DataFrame:
     """Logistic regression on an 8:1 split; ROC and PR areas of the 0/1 test predictions."""
-    data = data_rows(load_exports(spark, export_root, out_root))
-    split = write_split(data, out_root, weights)
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
+    data = data_rows(parse_exports(spark, export_root, out_root, weights))
+    train = data.where(F.col("part") == "train")
+    test = data.where(F.col("part") == "test")
     clf = fit_classifier(train, "logistic", "p4")
     scored = score_and_verify(clf, test, f"{out_root}/model")
     s = holdout_summary(train, scored)
@@ -198,10 +197,9 @@ COMPARISON_METRICS = ["n_test", "test_error", "tp", "fp", "fn", "tn", "roc_area"
 
 def classifier_comparison(spark: SparkSession, export_root: str, out_root: str, seed: int = 42) -> DataFrame:
     """All four classifiers on one shared split; long (model, metric, value) table."""
-    data = data_rows(load_exports(spark, export_root, out_root))
-    split = write_split(data, out_root)
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
+    data = data_rows(parse_exports(spark, export_root, out_root))
+    train = data.where(F.col("part") == "train")
+    test = data.where(F.col("part") == "test")
     parts = []
     for kind, layout in COMPARISON_LAYOUTS.items():
         clf = fit_classifier(train, kind, layout, seed=seed)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.training import FraudClassifier, fit_classifier
-from fraudlens.plans.holdout import data_rows, load_exports
-from fraudlens.sources.csv_export import split_by_line_text
+from fraudlens.plans.holdout import data_rows, parse_exports
 from fraudlens.streaming.jobs import ERROR_SCHEMA, per_file_errors, run_deliveries
 from fraudlens.streaming.layouts import parse_x0_label_x1
 
@@ -23,8 +22,8 @@ def train_then_score_stream(spark: SparkSession, export_root: str, landing_root:
                             feed: str = "x0_label_x1", dir_: str = "test") -> DataFrame:
     """One row per delivered test file with valid lines: batch, file, n, errors, error rate."""
     out_root = out_root.rstrip("/")
-    data = data_rows(load_exports(spark, export_root, out_root))
-    train = split_by_line_text(data).where(F.col("part") == "train")
+    data = data_rows(parse_exports(spark, export_root, out_root))
+    train = data.where(F.col("part") == "train")
     fit_classifier(train, "logistic", "p3").save(f"{out_root}/model")
     frozen = FraudClassifier.load(f"{out_root}/model")
 
