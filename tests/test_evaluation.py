@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlens.operators import evaluation as EV
 
@@ -95,3 +96,17 @@ def test_confusion_ignores_null_and_other_values(spark):
     assert (c["tp"], c["fp"], c["fn"], c["tn"]) == (1, 1, 0, 1)
     e = EV.error_rate(df).first()
     assert (e["n"], e["errors"]) == (4, 2)
+
+
+def test_scatter_sample_is_repeatable_and_within_bound(spark, sf001):
+    import math
+    from fraudlens.plans import saved_model_scoring as SMS
+    a = SMS.cluster_scatter_sample(spark, sf001, fraction=0.1, seed=3)
+    b = SMS.cluster_scatter_sample(spark, sf001, fraction=0.1, seed=3)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    sizes = {(r["model_id"], r["cluster"]): r["n"] for r in SMS.kmeans_assign(spark, sf001)
+             .groupBy("model_id", "cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    kept = {(r["model_id"], r["cluster"]): r["count"] for r in a.groupBy("model_id", "cluster").count().collect()}
+    for key, n in sizes.items():
+        expected = 0.1 * n
+        assert abs(kept.get(key, 0) - expected) <= 4 * math.sqrt(expected) + 1
