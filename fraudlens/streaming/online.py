@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.vectors import nearest_centre, nearest_centre_columns
-from fraudlens.streaming.layouts import parse_vec2, parse_x0_label_x1, parse_x_label
+from fraudlens.streaming.layouts import parse_vec2, parse_x0_label_x1, parse_x_label, with_validity
 from fraudlens.streaming.source import delivery_stream, read_batches, run_available_now, write_batch
 
 # Starting centres of the two-cluster online model: the first draws of a
@@ -150,6 +150,12 @@ def ordered_files(batch: DataFrame, train_folder: str) -> list[tuple[str, bool]]
     return [(name, is_train) for name, is_train, _ in out]
 
 
+def quarantine_lines(batch: DataFrame) -> DataFrame:
+    """Lines of a micro-batch that fail their feed's layout, kept with file and line number."""
+    return (with_validity(batch).where(~F.col("valid"))
+            .select("line_id", "feed", "dir", "file_name", "line_no", "line"))
+
+
 def _centre_table(spark: SparkSession, snapshots: dict[str, tuple[list[list[float]], int]]) -> DataFrame:
     rows = [(name, [float(x) for c in centres for x in c], int(trained))
             for name, (centres, trained) in snapshots.items()]
@@ -179,6 +185,7 @@ def streaming_kmeans(spark: SparkSession, landing_root: str, out_root: str,
         files = ordered_files(batch, train_folder)
         if not files:
             return
+        write_batch(quarantine_lines(batch), f"{out_root}/quarantine", batch_id)
         valid, features = parse_vec2(F.col("line"))
         train_points = (batch.where(valid & F.col("file_name").startswith(train_folder + "/"))
                         .select("file_name", features.alias("features")))
@@ -295,6 +302,7 @@ def streaming_least_squares(spark: SparkSession, landing_root: str, out_root: st
         files = ordered_files(batch, train_folder)
         if not files:
             return
+        write_batch(quarantine_lines(batch), f"{out_root}/quarantine", batch_id)
         valid, label, features = parse_x_label(F.col("line"))
         pts = batch.where(valid).select("line_id", "file_name", F.get(features, 0).alias("x"), label.alias("y"))
         sums = {}

@@ -159,6 +159,8 @@ def test_online_jobs_resume_with_identical_state(spark, scratch):
     assert sorted(map(tuple, tr_a.collect())) == sorted(map(tuple, tr_b.collect()))
     preds = sorted((r["label"], r["prediction"]) for r in pr_b.collect())
     assert preds == sorted((r["label"], r["prediction"]) for r in pr_a.collect())
+    quarantined = spark.read.parquet(f"{scratch}/out-b/quarantine").count()
+    assert quarantined == 0
     weights = [r["weight"] for r in tr_b.orderBy("batch_no").collect()]
     assert weights == pytest.approx([1.9841618368563412, 2.935536891775701], rel=1e-12)
 
@@ -188,5 +190,8 @@ def test_online_jobs_same_for_any_files_per_batch(spark, scratch, job):
         run = online.streaming_least_squares
     one = run(spark, landing, f"{scratch}/one", files_per_batch=1)
     many = run(spark, landing, f"{scratch}/many", files_per_batch=5)
+    bad = spark.read.parquet(f"{scratch}/many/quarantine").select("line").collect()
+    # k-means: one bad training and one bad test line per pair of files; least squares: one bad training line.
+    assert len(bad) == (8 if job == "kmeans" else 4)
     for a, b in zip(one, many):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
