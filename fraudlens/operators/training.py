@@ -5,8 +5,8 @@ feature scaling (a SQL projection dividing raw columns by their divisors,
 then a vector assembler), so a saved model scores raw transactions and a
 reloaded one predicts exactly as the fitted one did.
 
-Settings follow the legacy MLlib calls the experiments were written
-against, which differ from the ``pyspark.ml`` defaults:
+Settings are fixed per model kind and differ from the ``pyspark.ml``
+defaults:
 
 - logistic regression: no penalty, no intercept (option), prediction 1
   when the probability is strictly above 0.5;

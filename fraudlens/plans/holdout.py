@@ -5,9 +5,9 @@ Each job parses the export files once into a table of classified lines
 splits data lines by a hash of their text, fits a classifier,
 scores the held-out lines, saves the model with its feature scaling,
 reloads it and checks that the reloaded model predicts exactly the same,
-and writes a one-row metrics table.  The capped variants reproduce the
-row limits of the original experiments through distributed cuts in file
-order.
+and writes a one-row metrics table.  The capped variants keep only the
+first lines in file order (of the exports, of the data lines, or of each
+split part) through distributed cuts.
 """
 
 from __future__ import annotations
