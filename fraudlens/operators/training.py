@@ -12,7 +12,7 @@ defaults:
   when the probability is strictly above 0.5;
 - linear SVM: hinge loss plus 0.01 * |w|^2 / 2, no intercept, solved by
   ``fraudlens.operators.linear_svm`` and saved as a SQL scoring stage;
-- random forest: 3 Gini trees, depth 4, 32 bins, sqrt(d) features per
+- random forest: 3 Gini trees, depth 4, 32 bins, one random feature per
   node, bootstrap samples, **majority vote** of the trees (Spark ML
   averages class probabilities instead);
 - boosted trees: 3 rounds of log-loss boosting, depth 3, rate 0.1;
@@ -71,8 +71,9 @@ def make_estimator(kind: str, seed: int = 42, fit_intercept: bool = False):
                                   regParam=0.0, elasticNetParam=0.0, maxIter=500, tol=1e-10,
                                   threshold=0.5)
     if kind == "forest":
+        # One randomly chosen feature per node ("sqrt" would round sqrt(2) up to both features).
         return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=3, maxDepth=4,
-                                      maxBins=32, impurity="gini", featureSubsetStrategy="auto",
+                                      maxBins=32, impurity="gini", featureSubsetStrategy="1",
                                       bootstrap=True, seed=seed)
     if kind == "gbt":
         return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=3, maxDepth=3, stepSize=0.1,
