@@ -65,15 +65,16 @@ def scaling_stages(names: Sequence[str], divisors: Mapping[str, float]) -> list:
     return [sql, assembler]
 
 
-def make_estimator(kind: str, seed: int = 42, fit_intercept: bool = False):
+def make_estimator(kind: str, seed: int = 42, fit_intercept: bool = False, forest_features: str = "1"):
     if kind == "logistic":
         return LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, fitIntercept=fit_intercept,
                                   regParam=0.0, elasticNetParam=0.0, maxIter=500, tol=1e-10,
                                   threshold=0.5)
     if kind == "forest":
-        # One randomly chosen feature per node ("sqrt" would round sqrt(2) up to both features).
+        # By default one randomly chosen feature per node ("sqrt" would round
+        # sqrt(2) up to both features).
         return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=3, maxDepth=4,
-                                      maxBins=32, impurity="gini", featureSubsetStrategy="1",
+                                      maxBins=32, impurity="gini", featureSubsetStrategy=forest_features,
                                       bootstrap=True, seed=seed)
     if kind == "gbt":
         return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=3, maxDepth=3, stepSize=0.1,
@@ -154,7 +155,8 @@ def _majority_vote(forest: RandomForestClassificationModel, feats: DataFrame) ->
 
 def fit_classifier(train: DataFrame, kind: str, layout: str = "p3",
                    divisors: Mapping[str, float] | None = None, seed: int = 42,
-                   fit_intercept: bool = False, label: str = "Class") -> FraudClassifier:
+                   fit_intercept: bool = False, label: str = "Class",
+                   forest_features: str = "1") -> FraudClassifier:
     """Fit a scaling-plus-model pipeline on raw training rows."""
     names = layout_columns(layout)
     divs = divisors if divisors is not None else fixed_divisors(layout)
@@ -166,7 +168,7 @@ def fit_classifier(train: DataFrame, kind: str, layout: str = "p3",
         cols = [f"f{i}" for i in range(len(names))]
         w = fit_linear_svm(sql.transform(labelled), cols, LABEL, reg=SVM_REG)
         return FraudClassifier(PipelineModel(stages=[sql, svm_scoring_stage(w)]), "svm", list(map(float, w)))
-    stages = scaling_stages(names, divs) + [make_estimator(kind, seed, fit_intercept)]
+    stages = scaling_stages(names, divs) + [make_estimator(kind, seed, fit_intercept, forest_features)]
     model = Pipeline(stages=stages).fit(labelled)
     coefficients = None
     if kind == "logistic":

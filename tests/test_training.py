@@ -107,8 +107,10 @@ def test_exported_trees_score_like_the_fitted_model(spark, sf001, scratch, kind)
     """The node-table export compiled to expressions predicts what Spark ML predicts."""
     txns = spark.read.parquet(os.path.join(sf001, "card_txn.parquet"))
     split = MT.split_rows(txns, "p3")
-    clf = fit_classifier(split.where(F.col("part") == "train"), kind, "p3", seed=3)
+    # Both features per node, so the trees have real splits to export.
+    clf = fit_classifier(split.where(F.col("part") == "train"), kind, "p3", seed=3, forest_features="all")
     nodes = MT.tree_table(spark, clf, scratch).withColumn("model_id", F.lit(9).cast("bigint"))
+    assert nodes.count() > 3
     test = split.where(F.col("part") == "test")
     spark_pred = {r["txn_id"]: r["prediction"] for r in clf.predict(test).select("txn_id", "prediction").collect()}
     mine = SC.forest_predict(test, nodes, 9) if kind == "forest" else SC.gbt_predict(test, nodes, 9)
@@ -119,8 +121,9 @@ def test_exported_trees_score_like_the_fitted_model(spark, sf001, scratch, kind)
 def test_forest_majority_vote_differs_from_average_only_by_rule(spark, sf001):
     txns = spark.read.parquet(os.path.join(sf001, "card_txn.parquet"))
     split = MT.split_rows(txns, "p3")
-    clf = fit_classifier(split.where(F.col("part") == "train"), "forest", "p3", seed=5)
+    clf = fit_classifier(split.where(F.col("part") == "train"), "forest", "p3", seed=5, forest_features="all")
     scored = clf.predict(split).select("score", "prediction").collect()
+    assert any(r["score"] > 0 for r in scored)
     for r in scored:
         assert r["prediction"] == (1.0 if r["score"] > 0.5 else 0.0)
         assert r["score"] in (0.0, 1 / 3, 2 / 3, 1.0)
