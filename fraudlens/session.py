@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "fraudlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     Adaptive execution stays on so that small shuffles coalesce and skewed
@@ -28,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "fraudlens",
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
