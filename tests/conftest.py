@@ -16,7 +16,8 @@ TABLES = ["card_txn", "card_csv_lines", "stream_lines", "txn_predictions", "line
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="fraudlens-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="fraudlens-tests", shuffle_partitions=8,
+                            extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="fraudlens-tests-")
