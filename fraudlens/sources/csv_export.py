@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from fraudlens.functions.hashing import split_part, unit_hash
 from fraudlens.functions.layouts import TXN_COLUMNS
-from fraudlens.functions.parsing import csv_fields, first_failing_position, is_decimal
+from fraudlens.functions.parsing import csv_fields, is_decimal
 
 N_FIELDS = len(TXN_COLUMNS)
 
@@ -81,27 +81,41 @@ def read_export_lines(spark: SparkSession, root: str, pattern: str = "*.csv") ->
     return number_lines(with_read_position(scan), root)
 
 
+def _line_verdict(line: Column) -> Column:
+    """``struct(kind, reason, field, fields)`` for one line, splitting it only once.
+
+    The split is wrapped in a one-element array and examined inside a
+    lambda, so every rule reads the same split value.  A filter on the kind
+    is pushed below the projection by the optimizer; with this shape the
+    pushed-down condition still splits each line once instead of once per
+    field it looks at.
+    """
+    blank = line.rlike(r"^ *$")
+
+    def decide(fs: Column) -> Column:
+        bad_flags = F.transform(F.slice(fs, 1, N_FIELDS), lambda x: ~is_decimal(x))
+
+        def with_first_bad(first_bad: Column) -> Column:
+            n = F.size(fs)
+            header = F.coalesce(F.get(fs, 29) == F.lit("Amount"), F.lit(False))
+            data = (n >= N_FIELDS) & (first_bad == 0)
+            kind = (F.when(blank, F.lit("blank")).when(header, F.lit("header"))
+                    .when(data, F.lit("data")).otherwise(F.lit("bad")))
+            is_bad = ~blank & ~header & ~data
+            reason = F.when(is_bad & (n < N_FIELDS), F.lit("short")).when(is_bad, F.lit("not_numeric"))
+            field = F.when(is_bad & (n >= N_FIELDS), first_bad)
+            return F.struct(kind.alias("kind"), reason.alias("reason"), field.alias("field"),
+                            fs.alias("fields"))
+
+        return F.get(F.transform(F.array(F.array_position(bad_flags, True).cast("int")), with_first_bad), 0)
+
+    return F.get(F.transform(F.array(csv_fields(line)), decide), 0)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (blank, header, data, bad), ``reason``, ``field`` and the raw fields."""
-    fields = csv_fields(F.col("line"))
-    n = F.size(F.col("fields"))
-    first31 = [F.get(F.col("fields"), i) for i in range(N_FIELDS)]
-    numeric = [is_decimal(f) for f in first31]
-    bad_field = first_failing_position(numeric)
-    blank = F.col("line").rlike(r"^ *$")
-    header = F.coalesce(F.get(F.col("fields"), 29) == F.lit("Amount"), F.lit(False))
-    kind = (F.when(blank, F.lit("blank"))
-            .when(header, F.lit("header"))
-            .when((n >= N_FIELDS) & bad_field.isNull(), F.lit("data"))
-            .otherwise(F.lit("bad")))
-    reason = (F.when(F.col("kind") != "bad", F.lit(None).cast("string"))
-              .when(n < N_FIELDS, F.lit("short"))
-              .otherwise(F.lit("not_numeric")))
-    field = F.when(F.col("reason") == "not_numeric", bad_field)
-    return (lines.withColumn("fields", fields)
-            .withColumn("kind", kind)
-            .withColumn("reason", reason)
-            .withColumn("field", field))
+    return (lines.withColumn("verdict", _line_verdict(F.col("line")))
+            .select(*lines.columns, "verdict.kind", "verdict.reason", "verdict.field", "verdict.fields"))
 
 
 def typed_rows(classified: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
