@@ -167,3 +167,12 @@ def test_kmeans_cost_near_best_of_five_seeds(spark, sf001, k):
                for s in range(1, 6))
     points.unpersist()
     assert ours <= best * 1.10
+
+
+def test_fitted_scaling_holdout_counts(spark, sf001):
+    row = MT.logreg_fitted_scaling_holdout(spark, sf001).first()
+    split = MT.split_rows(spark.read.parquet(os.path.join(sf001, "card_txn.parquet")), "p4")
+    parts = {r["part"]: r["count"] for r in split.groupBy("part").count().collect()}
+    assert (row["n_train"], row["n_test"]) == (parts["train"], parts["test"])
+    assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["n_test"]
+    assert row["test_error"] == pytest.approx((row["fp"] + row["fn"]) / row["n_test"])
