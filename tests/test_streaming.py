@@ -99,6 +99,10 @@ def test_file_source_reads_each_file_once_across_restarts(spark, scratch):
     assert len(again) == 6 and len({r["line_id"] for r in again}) == 6
     batches = {r["file_name"].split("/")[-1]: r["batch_no"] for r in again}
     assert batches == {"b-1.txt": 1, "b-2.txt": 2, "b-0-late.txt": 3}
+    deliver(landing, "x_label", "test", "c-1.txt", ["1 2"], 4)
+    every = jobs.stream_file_source(spark, landing, f"{scratch}/all").collect()
+    numbers = {r["file_name"]: r["batch_no"] for r in every}
+    assert len(every) == 7 and numbers["x_label/test/c-1.txt"] == 1
 
 
 def test_stream_layouts_and_quarantine(spark, scratch):
