@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # One CSV field at a time, matched against the line with a comma put in
-# front: a separating comma, then a quoted run (commas inside stay in the
-# field) or everything up to the next comma.  Every match consumes its
-# comma, so empty fields, leading ones included, are never skipped.
-CSV_FIELD_PATTERN = r',( *"[^"]*" *|[^,]*)'
+# front: a separating comma, then plain and quoted runs (commas inside quotes
+# stay in the field) up to the next comma.  Every match consumes its comma, so empty fields, leading ones included, are never skipped.
+CSV_FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|")*+)'
 
 
 def is_decimal(token: Column) -> Column:
@@ -21,18 +20,13 @@ def is_decimal(token: Column) -> Column:
     return F.coalesce(token.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def to_double(token: Column) -> Column:
-    """The token as a double when it is a decimal number, else null."""
-    return F.when(is_decimal(token), token.cast("double"))
-
-
 def csv_fields(line: Column) -> Column:
     """Split a CSV line at commas outside double quotes.
 
-    Each field loses its outer spaces and one pair of surrounding quotes.
+    Each field loses its quotes and its outer spaces.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.trim(F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1")))
+    return F.transform(raw, lambda f: F.trim(F.translate(f, '"', "")))
 
 
 def space_tokens(line: Column, strip: bool = False) -> Column:
@@ -48,11 +42,3 @@ def space_tokens(line: Column, strip: bool = False) -> Column:
 def token(tokens: Column, index: int) -> Column:
     """The 0-based token, or null when the line is too short."""
     return F.get(tokens, index)
-
-
-def first_failing_position(values: list[Column]) -> Column:
-    """1-based position of the first false flag, or null when all are true."""
-    expr = F.lit(None).cast("int")
-    for pos in range(len(values), 0, -1):
-        expr = F.when(~values[pos - 1], F.lit(pos)).otherwise(expr)
-    return expr

@@ -43,18 +43,15 @@ def nearest_centre(point: Sequence[Column], centres: Sequence[Sequence[float]],
     """``(cluster id, squared distance)`` of the nearest centre.
 
     Ties go to the centre listed first (the lowest id when ``centres`` is in
-    id order): a later centre wins only when strictly closer.
+    id order): the least pair of distance and place wins.
     """
     if not centres:
         raise ValueError("at least one centre is needed")
     ids = list(range(len(centres))) if ids is None else list(ids)
-    d2 = [squared_distance(point, c) for c in centres]
-    best_d, best_id = d2[0], F.lit(int(ids[0]))
-    for d, cid in zip(d2[1:], ids[1:]):
-        closer = d < best_d
-        best_id = F.when(closer, F.lit(int(cid))).otherwise(best_id)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_id.cast("int"), best_d
+    best = F.array_min(F.array(*[F.struct(squared_distance(point, c).alias("d2"), F.lit(place).alias("place"),
+                                          F.lit(int(i)).alias("id"))
+                                 for place, (c, i) in enumerate(zip(centres, ids))]))
+    return best["id"].cast("int"), best["d2"]
 
 
 def nearest_centre_columns(point: Sequence[Column], centres: Sequence[Sequence[Column]]) -> Column:
@@ -64,13 +61,8 @@ def nearest_centre_columns(point: Sequence[Column], centres: Sequence[Sequence[C
         for x, y in zip(point, c):
             expr = expr + (x - y) * (x - y)
         return expr
-    best_d, best_id = d2(centres[0]), F.lit(0)
-    for i, c in enumerate(centres[1:], start=1):
-        d = d2(c)
-        closer = d < best_d
-        best_id = F.when(closer, F.lit(i)).otherwise(best_id)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_id.cast("int")
+    best = F.array_min(F.array(*[F.struct(d2(c).alias("d2"), F.lit(i).alias("id")) for i, c in enumerate(centres)]))
+    return best["id"].cast("int")
 
 
 def tree_expression(nodes: Mapping[int, Mapping], features: Sequence[Column], node_id: int = 1,

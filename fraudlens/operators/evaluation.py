@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.curves import confusion_aggregates, pr_area_from_counts, roc_area_from_counts
+from fraudlens.session import new_work_dir
 
 PAIR_KEY = ["txn_id", "model_id"]
 
@@ -97,16 +98,24 @@ def _score_counts(pairs: DataFrame) -> DataFrame:
                  F.count_if(F.col("label") == 0.0).alias("n_neg")))
 
 
-def _cumulative_before(counts: DataFrame, descending: bool, partitions: int | None) -> DataFrame:
+def _cumulative_before(counts: DataFrame, descending: bool, chunks: int | None) -> DataFrame:
     """Add ``pos_before`` / ``neg_before``: counts at scores strictly before each score.
 
-    "Before" means lower scores when ascending, higher when descending.
+    "Before" means lower scores when ascending, higher when descending.  The
+    counts are written out once, and a score's chunk depends only on the
+    score and on boundaries computed once, so every use agrees on it.
     """
     spark = counts.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_work_dir(spark, "score-counts")
+    counts.write.parquet(path)
+    counts = spark.read.schema(counts.schema).parquet(path)
+    chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / chunks for i in range(1, chunks)] or [0.5]
+    bounds = counts.agg(F.percentile_approx("score", shares)).first()[0] or []
+    limits = F.array(*[F.lit(float(b)) for b in sorted(set(bounds))]).cast("array<double>")
+    chunk = F.size(F.filter(limits, lambda b: b <= F.col("score")))
+    ranged = counts.withColumn("chunk", -chunk if descending else chunk)
     order = F.col("score").desc() if descending else F.col("score").asc()
-    ranged = (counts.repartitionByRange(n_parts, F.col("model_id"), order)
-              .withColumn("chunk", F.spark_partition_id()))
     chunk_totals = (ranged.groupBy("model_id", "chunk")
                     .agg(F.sum("n_pos").alias("c_pos"), F.sum("n_neg").alias("c_neg")))
     by_chunk = Window.partitionBy("model_id").orderBy("chunk").rowsBetween(
@@ -121,16 +130,16 @@ def _cumulative_before(counts: DataFrame, descending: bool, partitions: int | No
         "model_id", "chunk", "score", "n_pos", "n_neg",
         F.coalesce(F.sum("n_pos").over(within), F.lit(0)).alias("pos_local"),
         F.coalesce(F.sum("n_neg").over(within), F.lit(0)).alias("neg_local"))
-    # One offsets row per (model, range chunk); adaptive execution broadcasts it when small.
+    # One offsets row per (model, chunk); adaptive execution broadcasts it when small.
     return (local.join(offsets, ["model_id", "chunk"])
             .select("model_id", "score", "n_pos", "n_neg",
                     (F.col("pos_offset") + F.col("pos_local")).alias("pos_before"),
                     (F.col("neg_offset") + F.col("neg_local")).alias("neg_before")))
 
 
-def area_under_roc_scores(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
+def area_under_roc_scores(pairs: DataFrame, chunks: int | None = None) -> DataFrame:
     """Exact ROC area from continuous scores (Mann-Whitney form, ties count one half)."""
-    cum = _cumulative_before(_score_counts(pairs), descending=False, partitions=partitions)
+    cum = _cumulative_before(_score_counts(pairs), descending=False, chunks=chunks)
     per_model = cum.groupBy("model_id").agg(
         F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"),
         F.sum(F.col("n_pos").cast("double")
@@ -141,13 +150,13 @@ def area_under_roc_scores(pairs: DataFrame, partitions: int | None = None) -> Da
                             F.col("n_neg").cast("bigint").alias("n_neg"), area.alias("roc_area"))
 
 
-def area_under_pr_scores(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
+def area_under_pr_scores(pairs: DataFrame, chunks: int | None = None) -> DataFrame:
     """Precision-recall area from continuous scores by the trapezoid rule over recall.
 
     Thresholds are the distinct scores in descending order; the curve starts
     at recall 0 with the precision of the highest score.
     """
-    cum = _cumulative_before(_score_counts(pairs), descending=True, partitions=partitions)
+    cum = _cumulative_before(_score_counts(pairs), descending=True, chunks=chunks)
     tp = F.col("pos_before") + F.col("n_pos")
     flagged = tp + F.col("neg_before") + F.col("n_neg")
     prev_flagged = F.col("pos_before") + F.col("neg_before")

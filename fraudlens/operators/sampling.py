@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.hashing import split_part, unit_hash
 
-# Caps up to this size use a plain top-k (each partition keeps at most
-# this many rows before a single merge task).
-DIRECT_TOP_K_LIMIT = 20_000
-
 
 def train_test_split(df: DataFrame, key: str = "txn_id", weights: Sequence[float] = (0.7, 0.3),
                      salt: str = "split") -> DataFrame:
@@ -31,15 +27,12 @@ def train_test_split(df: DataFrame, key: str = "txn_id", weights: Sequence[float
 def smallest_n(df: DataFrame, n: int, key: str) -> DataFrame:
     """The ``n`` rows with the smallest value of a unique, non-null key.
 
-    For small ``n`` this is a top-k.  For large ``n`` an approximate
-    quantile of the key gives a threshold that keeps slightly more than
+    An approximate quantile of the key gives a threshold that keeps slightly more than
     ``n`` rows; only those rows reach the final top-k, so no task ever
     holds more than about ``n`` rows however large the table is.
     """
     if n <= 0:
         return df.limit(0)
-    if n <= DIRECT_TOP_K_LIMIT:
-        return df.orderBy(F.col(key)).limit(n)
     total = df.count()
     if total <= n:
         return df

@@ -23,16 +23,6 @@ from fraudlens.functions.layouts import (
 )
 from fraudlens.functions.vectors import dot, nearest_centre, sigmoid, tree_expression
 
-# Saved-model tables larger than this are not compiled into expressions.
-MAX_MODEL_ROWS = 10_000
-
-
-def _collect_small(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"{what} has more than {MAX_MODEL_ROWS} rows; too large to compile")
-    return rows
-
 
 def _explode_models(txns: DataFrame, key: str, per_model: list[Column], fields: Sequence[str]) -> DataFrame:
     """One output row per (transaction, model) with a non-null first field."""
@@ -45,8 +35,8 @@ def _explode_models(txns: DataFrame, key: str, per_model: list[Column], fields:
 def linear_model_specs(models: DataFrame, kind: str | None = None) -> list[dict]:
     if kind is not None:
         models = models.where(F.col("kind") == kind)
-    rows = _collect_small(models.select("model_id", "kind", "layout", "intercept", "weights",
-                                        "threshold"), "linear_models")
+    rows = models.select("model_id", "kind", "layout", "intercept", "weights",
+                         "threshold").collect()
     specs = []
     for r in sorted(rows, key=lambda r: r["model_id"]):
         names = layout_columns(r["layout"])
@@ -94,7 +84,7 @@ def svm_predict(txns: DataFrame, models: DataFrame) -> DataFrame:
 
 def tree_ensemble_specs(nodes: DataFrame, model_id: int) -> list[dict]:
     """``[{tree_id, tree_weight, nodes: {node_id: row}}]`` for one model."""
-    rows = _collect_small(nodes.where(F.col("model_id") == model_id), "tree_nodes")
+    rows = nodes.where(F.col("model_id") == model_id).collect()
     trees: dict[int, dict] = defaultdict(lambda: {"nodes": {}})
     for r in rows:
         t = trees[r["tree_id"]]
@@ -162,7 +152,7 @@ def score_all_models(txns: DataFrame, linear: DataFrame, nodes: DataFrame,
 
 def kmeans_specs(models: DataFrame) -> dict[int, tuple[list[int], list[list[float]]]]:
     """``model_id -> (cluster ids ascending, centres)``; repeated rows are copies."""
-    rows = _collect_small(models.select("model_id", "cluster_id", "centre"), "kmeans_models")
+    rows = models.select("model_id", "cluster_id", "centre").collect()
     by_model: dict[int, dict[int, list[float]]] = defaultdict(dict)
     for r in rows:
         by_model[r["model_id"]][r["cluster_id"]] = list(r["centre"])

@@ -11,9 +11,16 @@ from fraudlens.functions.layouts import TXN_COLUMNS
 from fraudlens.sources.csv_export import bad_lines, classify_lines, file_audit, read_export_lines, typed_rows
 
 
-def scan_exports(spark: SparkSession, export_root: str) -> DataFrame:
-    """Data lines of every export file as typed 31-field rows with file name and line number."""
-    return typed_rows(classify_lines(read_export_lines(spark, export_root)))
+def scan_exports(spark: SparkSession, export_root: str, quarantine_root: str | None = None) -> DataFrame:
+    """Data lines of every export file as typed 31-field rows with file name and line number.
+
+    With ``quarantine_root``, the lines that cannot become a transaction are
+    written there, each with its reason.
+    """
+    classified = classify_lines(read_export_lines(spark, export_root))
+    if quarantine_root:
+        bad_lines(classified).write.mode("overwrite").parquet(quarantine_root)
+    return typed_rows(classified)
 
 
 def audit_exports(spark: SparkSession, export_root: str) -> DataFrame:

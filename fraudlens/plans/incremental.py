@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.evaluation import latest_predictions
 from fraudlens.sources.csv_export import bad_lines, classify_lines, number_lines, typed_rows
-from fraudlens.streaming.source import read_batches, run_available_now, write_batch
+from fraudlens.streaming.source import MAX_FILE_AGE, read_batches, run_available_now, write_batch
 
 TYPED_SCHEMA = ("file_name string, line_no int, " +
                 ", ".join(f"{c} double" for c in
@@ -36,6 +36,7 @@ def load_new_exports(spark: SparkSession, export_root: str, target_root: str, fi
     """Load CSV export files not loaded before; returns the whole target table."""
     target_root = target_root.rstrip("/")
     stream = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", int(files_per_batch))
+              .option("maxFileAge", MAX_FILE_AGE)
               .option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
               .text(export_root)
               .select("value", F.col("_metadata.file_path").alias("path"),

@@ -98,7 +98,7 @@ def tree_table(spark: SparkSession, clf: FraudClassifier, work_dir: str) -> Data
 
 def forest_nodes(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Three-tree Gini forest (depth 4, 32 bins) as a node table; leaves are class votes."""
-    clf = fit_classifier(_train_part(spark, root, "p3"), "forest", "p3", seed=seed)
+    clf = fit_classifier(_train_part(spark, root, "p3"), "forest", "p3", seed=seed, forest_features="auto")
     return tree_table(spark, clf, new_work_dir(spark, "forest"))
 
 
@@ -153,7 +153,7 @@ def model_save_load(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
     rows = []
     for kind, layout in SAVE_LOAD_MODELS.items():
         split = split_rows(txns, layout)
-        clf = fit_classifier(split.where(F.col("part") == "train"), kind, layout, seed=seed)
+        clf = fit_classifier(split.where(F.col("part") == "train"), kind, layout, seed=seed, forest_features="auto")
         path = f"{work}/{kind}"
         clf.save(path)
         reloaded = FraudClassifier.load(path)

@@ -30,25 +30,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fraudlens.functions.hashing import split_part, unit_hash
 from fraudlens.functions.layouts import TXN_COLUMNS
 from fraudlens.functions.parsing import csv_fields, is_decimal
+from fraudlens.session import new_work_dir
 
 N_FIELDS = len(TXN_COLUMNS)
 
-# The 31-field record, read as text first so that bad fields can be reported.
-RAW_RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in TXN_COLUMNS])
-TYPED_RECORD_SCHEMA = T.StructType([T.StructField(c, T.DoubleType(), True) for c in TXN_COLUMNS])
-
-LINE_SCHEMA = "file_name string, line_no int, line string"
-
 
 def _relative_name(path: Column, root: str) -> Column:
     """The file path relative to the export root, whatever URI form it arrives in."""
     stem = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/"))
-    return F.regexp_replace(path, rf"^(file:)?/*{stem}/", "")
+    return F.regexp_replace(path, rf"^([A-Za-z][A-Za-z0-9+.-]*:)?/*((?<=//)[^/]*/)?{stem}/", "")
 
 
 def with_read_position(df: DataFrame) -> DataFrame:
@@ -68,6 +62,11 @@ def number_lines(positioned: DataFrame, root: str) -> DataFrame:
         Window.unboundedPreceding, -1)
     offsets = splits.select("path", "split_start", "first_rid",
                             F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("offset"))
+    # Written first, so that its size is known and the lines themselves need no shuffle.
+    spark = positioned.sparkSession
+    stored = new_work_dir(spark, "line-offsets")
+    offsets.write.parquet(stored)
+    offsets = spark.read.schema(offsets.schema).parquet(stored)
     return (positioned.join(offsets, ["path", "split_start"])
             .select(_relative_name(F.col("path"), root).alias("file_name"),
                     (F.col("offset") + (F.col("rid") - F.col("first_rid")) + 1).cast("int").alias("line_no"),

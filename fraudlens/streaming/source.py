@@ -32,6 +32,9 @@ DELIVERY_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
+#: Spark skips files older than this against the newest one seen; deliveries may carry any date.
+MAX_FILE_AGE = "36500d"
+
 FEEDS = ("vec2", "vec2_keyed", "x_label", "x0_label_x1")
 DIRS = ("train", "test")
 
@@ -58,6 +61,7 @@ def delivery_stream(spark: SparkSession, landing_root: str, folders: Sequence[st
     pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
     return (spark.readStream.schema(DELIVERY_SCHEMA)
             .option("maxFilesPerTrigger", int(files_per_batch))
+            .option("maxFileAge", MAX_FILE_AGE)
             .option("pathGlobFilter", "*.parquet")
             .parquet(f"{root}/{pattern}"))
 
@@ -88,20 +92,3 @@ def read_batches(spark: SparkSession, out_root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return spark.read.parquet(out_root).select(*cols)
-
-
-def list_folders(spark: SparkSession, landing_root: str) -> list[str]:
-    """``feed/dir`` folders present under the landing root (two levels)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(landing_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for feed in fs.listStatus(root):
-        if not feed.isDirectory():
-            continue
-        for d in fs.listStatus(feed.getPath()):
-            if d.isDirectory():
-                out.append(f"{feed.getPath().getName()}/{d.getPath().getName()}")
-    return sorted(out)

@@ -10,6 +10,10 @@ import pytest
 
 from fraudlens.session import build_session
 
+# Python workers import the library from here, whatever the working folder.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    filter(None, [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")]))
+
 TABLES = ["card_txn", "card_csv_lines", "stream_lines", "txn_predictions", "linear_models",
           "kmeans_models", "tree_nodes"]
 

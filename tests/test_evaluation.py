@@ -58,8 +58,8 @@ def _random_rows(seed, n, n_scores):
 def test_roc_and_pr_from_scores_match_brute_force(spark, seed, n_scores):
     rows = _random_rows(seed, 400, n_scores)
     df = _pairs(spark, rows)
-    roc = EV.area_under_roc_scores(df, partitions=7).first()
-    pr = EV.area_under_pr_scores(df, partitions=5).first()
+    roc = EV.area_under_roc_scores(df, chunks=7).first()
+    pr = EV.area_under_pr_scores(df, chunks=5).first()
     assert roc["roc_area"] == pytest.approx(brute_roc(rows), abs=1e-12)
     assert pr["pr_area"] == pytest.approx(brute_pr(rows), abs=1e-12)
     binned = EV.roc_area_binned(df, 1000).first()

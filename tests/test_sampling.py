@@ -23,8 +23,7 @@ def test_weights_are_normalised(spark):
     assert abs(share["train"] / 4000 - 8 / 9) < 0.03
 
 
-def test_smallest_n_large_path_is_exact(spark, monkeypatch):
-    monkeypatch.setattr(SA, "DIRECT_TOP_K_LIMIT", 10)
+def test_smallest_n_is_exact(spark):
     df = spark.range(0, 20000).select((F.col("id") * 7919 % 20011).alias("txn_id")).repartition(9)
     got = sorted(r["txn_id"] for r in SA.smallest_n(df, 1234, "txn_id").collect())
     want = sorted(r["txn_id"] for r in df.collect())[:1234]
