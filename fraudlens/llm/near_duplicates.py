@@ -28,7 +28,7 @@ BANDS, BAND_PLACES = 20, 4
 #: Documents of one bucket that each document is compared with, beside the bucket's first.
 NEIGHBOURS = 8
 _CHUNK = 1_000
-_BATCH_WORDS = 400_000
+_BATCH_WORDS = 100_000
 
 
 def weighted_shingles(text: str | None, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:

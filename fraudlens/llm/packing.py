@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ CAPACITY = 4_096
 END_ID = 2
 #: Pieces packed together; the last sequences of a group are the only ones with noticeable padding.
 GROUP_PIECES = 10_000
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 400_000
 #: Separators that Python counts as white space and tokenizers do not.
 _CONTROLS = "\x1c\x1d\x1e\x1f"
 
@@ -64,18 +65,6 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker and tokenizer, kept between tasks."""
-    key = zlib.crc32(definition.encode())
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(definition)
-    return _encoders[key]
-
-
 def token_pieces(text: Column, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
     """A text's token ids and ``end_id``, cut into pieces of at most ``capacity``.
 
@@ -85,14 +74,16 @@ def token_pieces(text: Column, tokenizer_json: str, capacity: int = CAPACITY, en
     """
     step, end = 4 * capacity, np.array([end_id], dtype="<u4").tobytes()
 
-    def cut(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(tokenizer_json)
-        out = []
-        for text in texts:
-            ids = encoder.encode(text or "") + end
-            out.append([{"start": a // 4, "length": len(ids[a:a + step]) // 4, "ids_crc32": zlib.crc32(ids[a:a + step])}
-                        for a in range(0, len(ids), step)])
-        return pd.Series(out, dtype=object)
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # The known words are let go with the task, so idle workers hold no memory.
+        encoder = WordEncoder(tokenizer_json)
+        for texts in batches:
+            out = []
+            for text in texts:
+                ids = encoder.encode(text or "") + end
+                out.append([{"start": a // 4, "length": len(ids[a:a + step]) // 4,
+                             "ids_crc32": zlib.crc32(ids[a:a + step])} for a in range(0, len(ids), step)])
+            yield pd.Series(out, dtype=object)
 
     return F.pandas_udf(cut, "array<struct<start:bigint,length:bigint,ids_crc32:bigint>>")(text)
 
