@@ -176,9 +176,9 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     chunk = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("size") / _CHUNK))
     order = Window.partitionBy("bucket", chunk).orderBy(F.xxhash64("node"), "node")
     near = F.collect_list(F.struct("node", "component")).over(order.rowsBetween(-NEIGHBOURS, -1))
+    strangers = F.filter("near", lambda other: other["component"] != F.col("component"))
     pairs = (labelled.where("size > 2").join(mixed, "bucket").withColumn("near", near)
-             .select("node", "component", F.explode("near").alias("other"))
-             .where("component <> other.component")
+             .select("node", F.explode(strangers).alias("other"))
              .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
     more = _verified(pairs.join(stars, ["a", "b"], "left_anti"), texts, threshold)
     label = stored(components(links.unionAll(more)), "near-labels")
