@@ -10,6 +10,7 @@ band of places are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -125,13 +126,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-            keep = []
+            keep, held = [], 0
             for a, b, one, two in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"]):
                 for node, text in ((a, one), (b, two)):
                     if node not in known:
-                        if len(known) > 500:
+                        if held > _BATCH_WORDS:
                             known.clear()
+                            held = 0
                         known[node] = weighted_shingles(text)
+                        held += len(known[node][0])
                 first = known.get(a) or weighted_shingles(one)
                 keep.append(alike(first, known[b], threshold))
             yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
@@ -141,6 +144,20 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return stored(pairs.join(one, "a").join(two, "b").mapInPandas(similar, "a long, b long"), "near-links")
 
 
+def _strangers_nearby(shared: DataFrame, label: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``(a, b)`` of texts that share a bucket, lie near each other in this turn's order and are not linked yet."""
+    labelled = shared.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("bucket"))
+    chunk = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.ceil(F.col("size") / _CHUNK))
+    order = Window.partitionBy("bucket", chunk).orderBy(F.xxhash64("node", F.lit(turn)), "node")
+    near = F.collect_list(F.struct("node", "component")).over(order.rowsBetween(-NEIGHBOURS, -1))
+    strangers = F.filter("near", lambda other: other["component"] != F.col("component"))
+    return (labelled.join(mixed, "bucket").withColumn("near", near)
+            .select("node", F.explode(strangers).alias("other"))
+            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILARITY) -> DataFrame:
     """``(text_key, class_text, class_id)`` for every distinct text; ``text_key`` is ``text_digest``.
 
@@ -151,8 +168,9 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
 
     Equal texts are merged first.  In each bucket every text is compared with
     the bucket's first; then, where a bucket still holds several classes, with
-    its neighbours in a random order.  So small buckets are compared in full,
-    and the work on a large one grows with its size, not with its square.
+    its neighbours in a random order.  So small buckets are compared in full.
+    Large ones are shuffled and compared again until a turn links nothing new;
+    the work of a turn grows with their size, not with its square.
     """
     sketched = documents.select(text_digest(F.col("text")).alias("text_key"), "doc_id",
                                 band_keys(F.col("text")).alias("bands"))
@@ -170,18 +188,13 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     stars = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = _verified(stars, texts, threshold)
     label = stored(components(links), "near-labels")
-    labelled = shared.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("bucket"))
-    chunk = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("size") / _CHUNK))
-    order = Window.partitionBy("bucket", chunk).orderBy(F.xxhash64("node"), "node")
-    near = F.collect_list(F.struct("node", "component")).over(order.rowsBetween(-NEIGHBOURS, -1))
-    strangers = F.filter("near", lambda other: other["component"] != F.col("component"))
-    pairs = (labelled.where("size > 2").join(mixed, "bucket").withColumn("near", near)
-             .select("node", F.explode(strangers).alias("other"))
-             .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
-    more = _verified(pairs.join(stars, ["a", "b"], "left_anti"), texts, threshold)
-    label = stored(components(links.unionAll(more)), "near-labels")
+    for turn in count():
+        pairs = _strangers_nearby(shared.where(F.col("size") > (NEIGHBOURS + 1 if turn else 2)), label, turn)
+        more = _verified(pairs.join(stars, ["a", "b"], "left_anti"), texts, threshold)
+        if more.isEmpty():
+            break
+        links = links.unionAll(more)
+        label = stored(components(links), "near-labels")
 
     member = (nodes.select("node", "text_key", "least_id").join(label, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
