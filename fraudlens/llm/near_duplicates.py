@@ -28,6 +28,8 @@ LEAST_SIMILARITY = 0.8
 BANDS, BAND_PLACES = 20, 4
 #: Documents of one bucket that each document is compared with, beside the bucket's first.
 NEIGHBOURS = 8
+#: Texts that differ at more of the 80 places are not compared in full; at similarity 0.8 that rules out 1 pair in 100,000.
+MOST_DIFFERENT = 32
 _CHUNK = 1_000
 _BATCH_WORDS = 100_000
 
@@ -89,8 +91,11 @@ def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], th
     return common >= threshold * together or probability_jaccard(a, b) >= threshold
 
 
-def band_keys(text: Column) -> Column:
-    """One key per band, equal for texts whose signatures agree on the band; empty for texts without words."""
+def sketch_keys(text: Column) -> Column:
+    """One key per band, equal for texts whose signatures agree on the band, then the marks of all places.
+
+    The marks hold four bits a place, sixteen places a number.  Texts without words have an empty array.
+    """
 
     def sketch(texts: pd.Series) -> pd.Series:
         out: list[np.ndarray] = []
@@ -104,6 +109,8 @@ def band_keys(text: Column) -> Column:
             keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(held), 1))
             for k in range(BAND_PLACES):
                 keys = mix(keys + found[:, :, k])
+            marks = (found.reshape(len(held), -1, 16) & np.uint64(15)) << np.arange(0, 64, 4, dtype=np.uint64)
+            keys = np.hstack([keys, np.bitwise_or.reduce(marks, axis=2)])
             out.extend(row.astype(np.int64) if len(h[0]) else row[:0].astype(np.int64) for row, h in zip(keys, held))
             held.clear()
 
@@ -144,18 +151,34 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return stored(pairs.join(one, "a").join(two, "b").mapInPandas(similar, "a long, b long"), "near-links")
 
 
-def _strangers_nearby(shared: DataFrame, label: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``(a, b)`` of texts that share a bucket, lie near each other in this turn's order and are not linked yet."""
+def differing_places(one: Column, two: Column) -> Column:
+    """At how many places the marks of two signatures differ."""
+
+    def differ(a: Column, b: Column) -> Column:
+        bits = a.bitwiseXOR(b)
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return F.aggregate(F.zip_with(one, two, differ), F.lit(0), lambda total, n: total + n)
+
+
+def _strangers_nearby(shared: DataFrame, marks: DataFrame, label: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``(a, b)`` of texts that share a bucket, lie near each other in this turn's order and are not linked yet.
+
+    Pairs whose signatures differ too much for the least similarity are left out.
+    """
     labelled = shared.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("bucket"))
     chunk = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.ceil(F.col("size") / _CHUNK))
     order = Window.partitionBy("bucket", chunk).orderBy(F.xxhash64("node", F.lit(turn)), "node")
-    near = F.collect_list(F.struct("node", "component")).over(order.rowsBetween(-NEIGHBOURS, -1))
-    strangers = F.filter("near", lambda other: other["component"] != F.col("component"))
-    return (labelled.join(mixed, "bucket").withColumn("near", near)
-            .select("node", F.explode(strangers).alias("other"))
-            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
+    near = F.collect_list(F.struct("node", "component", "marks")).over(order.rowsBetween(-NEIGHBOURS, -1))
+    strangers = F.filter("near", lambda other: (other["component"] != F.col("component"))
+                         & (differing_places(other["marks"], F.col("marks")) <= MOST_DIFFERENT))
+    return (labelled.join(mixed, "bucket").join(marks, "node").withColumn("near", near)
+            .select("node", F.explode(F.transform(strangers, lambda other: other["node"])).alias("other"))
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILARITY) -> DataFrame:
@@ -173,10 +196,11 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     the work of a turn grows with their size, not with its square.
     """
     sketched = documents.select(text_digest(F.col("text")).alias("text_key"), "doc_id",
-                                band_keys(F.col("text")).alias("bands"))
-    nodes = stored(sketched.groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"))
+                                sketch_keys(F.col("text")).alias("sketch"))
+    nodes = stored(sketched.groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.first("sketch").alias("sketch"))
                    .withColumn("node", F.monotonically_increasing_id()), "near-texts")
-    placed = nodes.select("node", F.explode("bands").alias("bucket"))
+    placed = nodes.select("node", F.explode(F.slice("sketch", 1, BANDS)).alias("bucket"))
+    marks = nodes.select("node", F.slice("sketch", BANDS + 1, BANDS * BAND_PLACES // 16).alias("marks"))
     buckets = stored(placed.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
                      .where("size > 1"), "near-buckets")
     shared = stored(placed.join(buckets, "bucket"), "near-shared")
@@ -189,7 +213,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     links = _verified(stars, texts, threshold)
     label = stored(components(links), "near-labels")
     for turn in count():
-        pairs = _strangers_nearby(shared.where(F.col("size") > (NEIGHBOURS + 1 if turn else 2)), label, turn)
+        pairs = _strangers_nearby(shared.where(F.col("size") > (NEIGHBOURS + 1 if turn else 2)), marks, label, turn)
         more = _verified(pairs.join(stars, ["a", "b"], "left_anti"), texts, threshold)
         if more.isEmpty():
             break
