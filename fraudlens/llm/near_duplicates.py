@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares none of 20 bands of 4 places in 3 of 100,000 cases.
 BANDS, BAND_PLACES = 20, 4
-#: Documents of one bucket that each document is compared with, beside the bucket's first.
+#: The closest texts, by signature, that a text is compared with in one part of a bucket and one turn.
 NEIGHBOURS = 8
 #: Texts that differ at more of the 80 places are not compared in full; at similarity 0.8 that rules out 1 pair in 100,000.
 MOST_DIFFERENT = 32
@@ -151,34 +151,51 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return stored(pairs.join(one, "a").join(two, "b").mapInPandas(similar, "a long, b long"), "near-links")
 
 
-def differing_places(one: Column, two: Column) -> Column:
-    """At how many places the marks of two signatures differ."""
+def differing_places(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """At how many places the marks of two signatures differ; the last axis holds a signature's numbers."""
+    total = np.zeros(np.broadcast_shapes(one.shape, two.shape)[:-1], dtype=np.uint8)
+    for k in range(one.shape[-1]):
+        bits = one[..., k] ^ two[..., k]
+        bits |= bits >> np.uint64(1)
+        bits |= bits >> np.uint64(2)
+        total += np.bitwise_count(bits & np.uint64(0x1111111111111111))
+    return total
 
-    def differ(a: Column, b: Column) -> Column:
-        bits = a.bitwiseXOR(b)
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
 
-    return F.aggregate(F.zip_with(one, two, differ), F.lit(0), lambda total, n: total + n)
+def closest_strangers(node: np.ndarray, component: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Rows ``(a, b)``: each text with the closest few of other components, by their signatures.
+
+    Texts whose signatures differ too much for the least similarity are left out.
+    """
+    apart = differing_places(marks[:, None], marks[None])
+    apart[component[:, None] == component[None]] = 255
+    near = np.argsort(apart, axis=1, kind="stable")[:, :NEIGHBOURS]
+    row, place = np.nonzero(np.take_along_axis(apart, near, axis=1) <= MOST_DIFFERENT)
+    pairs = np.stack([node[row], node[near[row, place]]], axis=1)
+    return np.unique(np.sort(pairs, axis=1), axis=0)
 
 
-def _strangers_nearby(shared: DataFrame, marks: DataFrame, label: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``(a, b)`` of texts that share a bucket, lie near each other in this turn's order and are not linked yet.
+def _stranger_pairs(shared: DataFrame, marks: DataFrame, label: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``(a, b)`` of texts that share a bucket, have close signatures and are not linked yet.
 
-    Pairs whose signatures differ too much for the least similarity are left out.
+    A bucket is dealt at random into parts of about a thousand texts; within a
+    part all signatures are compared.
     """
+
+    def strangers(nodes: pd.Series, components: pd.Series, signatures: pd.Series) -> pd.Series:
+        return pd.Series([closest_strangers(n, c, m.astype(np.uint64).reshape(len(n), -1)).ravel()
+                          for n, c, m in zip(nodes, components, signatures)], dtype=object)
+
     labelled = shared.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("bucket"))
-    chunk = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.ceil(F.col("size") / _CHUNK))
-    order = Window.partitionBy("bucket", chunk).orderBy(F.xxhash64("node", F.lit(turn)), "node")
-    near = F.collect_list(F.struct("node", "component", "marks")).over(order.rowsBetween(-NEIGHBOURS, -1))
-    strangers = F.filter("near", lambda other: (other["component"] != F.col("component"))
-                         & (differing_places(other["marks"], F.col("marks")) <= MOST_DIFFERENT))
-    return (labelled.join(mixed, "bucket").join(marks, "node").withColumn("near", near)
-            .select("node", F.explode(F.transform(strangers, lambda other: other["node"])).alias("other"))
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    part = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.ceil(F.col("size") / _CHUNK))
+    found = (labelled.join(mixed, "bucket").join(marks, "node").groupBy("bucket", part.alias("part"))
+             .agg(F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"),
+                  F.flatten(F.collect_list("marks")).alias("signatures"))
+             .select(F.pandas_udf(strangers, "array<long>")("nodes", "components", "signatures").alias("pairs")))
+    return (found.select("pairs", F.explode(F.expr("sequence(1, size(pairs), 2)")).alias("at")).where("size(pairs) > 0")
+            .select(F.expr("pairs[at - 1]").alias("a"), F.expr("pairs[at]").alias("b")).distinct())
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILARITY) -> DataFrame:
@@ -190,10 +207,12 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     null ones included, are always of one class.
 
     Equal texts are merged first.  In each bucket every text is compared with
-    the bucket's first; then, where a bucket still holds several classes, with
-    its neighbours in a random order.  So small buckets are compared in full.
-    Large ones are shuffled and compared again until a turn links nothing new;
-    the work of a turn grows with their size, not with its square.
+    the bucket's hub: the text that meets most others in all its buckets, so
+    the one nearest to the middle of a group.  Where a bucket still holds
+    several classes, texts of different ones are compared, those with the
+    closest signatures first.  Small buckets are thus compared in full.  Large
+    ones are dealt out and compared again until a turn links nothing new; the
+    work of a turn grows with their size, not with its square.
     """
     sketched = documents.select(text_digest(F.col("text")).alias("text_key"), "doc_id",
                                 sketch_keys(F.col("text")).alias("sketch"))
@@ -201,23 +220,26 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
                    .withColumn("node", F.monotonically_increasing_id()), "near-texts")
     placed = nodes.select("node", F.explode(F.slice("sketch", 1, BANDS)).alias("bucket"))
     marks = nodes.select("node", F.slice("sketch", BANDS + 1, BANDS * BAND_PLACES // 16).alias("marks"))
-    buckets = stored(placed.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-                     .where("size > 1"), "near-buckets")
-    shared = stored(placed.join(buckets, "bucket"), "near-shared")
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(placed.join(sizes, "bucket"), "near-shared")
+    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    hubs = shared.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
     wanted = shared.select("node").distinct().join(nodes.select("node", "text_key", "least_id"), "node")
     texts = stored(documents.select("doc_id", "text").withColumn("text_key", text_digest(F.col("text")))
                    .join(wanted.withColumnRenamed("least_id", "doc_id"), ["doc_id", "text_key"])
                    .select("node", "text").dropDuplicates(["node"]), "near-candidates")
 
-    stars = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(stars, texts, threshold)
+    tried = stored(shared.join(hubs, "bucket").where("node <> hub")
+                   .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "near-pairs")
+    links = _verified(tried, texts, threshold)
     label = stored(components(links), "near-labels")
     for turn in count():
-        pairs = _strangers_nearby(shared.where(F.col("size") > (NEIGHBOURS + 1 if turn else 2)), marks, label, turn)
-        more = _verified(pairs.join(stars, ["a", "b"], "left_anti"), texts, threshold)
+        pairs = _stranger_pairs(shared.where(F.col("size") > (NEIGHBOURS + 1 if turn else 2)), marks, label, turn)
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+        more = _verified(pairs, texts, threshold)
         if more.isEmpty():
             break
-        links = links.unionAll(more)
+        tried, links = tried.unionAll(pairs), links.unionAll(more)
         label = stored(components(links), "near-labels")
 
     member = (nodes.select("node", "text_key", "least_id").join(label, "node", "left")
