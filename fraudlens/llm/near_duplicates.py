@@ -26,11 +26,12 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: At similarity 0.8 a pair shares none of 20 bands of 4 places in 3 of 100,000 cases.
 BANDS, BAND_PLACES = 20, 4
-#: The closest texts, by signature, that a text is compared with in one part of a bucket and one turn.
+#: The closest texts, by signature, that a text is compared with in a part of its group; each turn adds as many.
 NEIGHBOURS = 8
-#: Texts that differ at more of the 80 places are not compared in full; at similarity 0.8 that rules out 1 pair in 100,000.
+#: Texts that differ at more of the 80 places are not compared in full: under 1 pair in 100,000 at similarity 0.8.
 MOST_DIFFERENT = 32
-_CHUNK = 1_000
+#: Texts in one part of a group, and how many of them are held against the part at once.
+_PART, _ROWS = 5_000, 200
 _BATCH_WORDS = 100_000
 
 
@@ -162,35 +163,45 @@ def differing_places(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return total
 
 
-def closest_strangers(node: np.ndarray, component: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Rows ``(a, b)``: each text with the closest few of other components, by their signatures.
+def closest_strangers(node: np.ndarray, component: np.ndarray, marks: np.ndarray, most: int) -> np.ndarray:
+    """Rows ``(a, b)``: texts with the ``most`` closest of other components, by their signatures.
 
-    Texts whose signatures differ too much for the least similarity are left out.
+    Texts of the largest component only answer, as every pair of two
+    components has an end outside it.  Texts whose signatures differ too much
+    for the least similarity are left out.
     """
-    apart = differing_places(marks[:, None], marks[None])
-    apart[component[:, None] == component[None]] = 255
-    near = np.argsort(apart, axis=1, kind="stable")[:, :NEIGHBOURS]
-    row, place = np.nonzero(np.take_along_axis(apart, near, axis=1) <= MOST_DIFFERENT)
-    pairs = np.stack([node[row], node[near[row, place]]], axis=1)
-    return np.unique(np.sort(pairs, axis=1), axis=0)
-
-
-def _stranger_pairs(shared: DataFrame, marks: DataFrame, label: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``(a, b)`` of texts that share a bucket, have close signatures and are not linked yet.
-
-    A bucket is dealt at random into parts of about a thousand texts; within a
-    part all signatures are compared.
+    known, size = np.unique(component, return_counts=True)
+    outside = np.flatnonzero(component != known[size.argmax()])
+    pairs = [np.empty((0, 2), dtype=node.dtype)]
+    for rows in np.split(outside, range(_ROWS, len(outside), _ROWS)):
+        apart = differing_places(marks[rows, None], marks[None])
+        apart[component[rows, None] == component[None]] = 255
+        near = np.argsort(apart, axis=1, kind="stable")[:, :most]
+        row, place = np.nonzero(np.take_along_axis(apart, near, axis=1) <= MOST_DIFFERENT)
+        pairs.append(np.stack([node[rows[row]], node[near[row, place]]], axis=1))
+    return np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+
+
+def _stranger_pairs(groups: DataFrame, marks: DataFrame, label: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``(a, b)`` of texts that share a hub, have close signatures and are not linked yet.
+
+    A group is dealt at random into parts of about five thousand texts; within a
+    part all signatures are compared.  Later turns look further and leave out
+    groups small enough to have been compared in full.
     """
 
+    most = NEIGHBOURS * (turn + 1)
+
     def strangers(nodes: pd.Series, components: pd.Series, signatures: pd.Series) -> pd.Series:
-        return pd.Series([closest_strangers(n, c, m.astype(np.uint64).reshape(len(n), -1)).ravel()
+        return pd.Series([closest_strangers(n, c, m.astype(np.uint64).reshape(len(n), -1), most).ravel()
                           for n, c, m in zip(nodes, components, signatures)], dtype=object)
 
-    labelled = shared.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("bucket"))
-    part = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.ceil(F.col("size") / _CHUNK))
-    found = (labelled.join(mixed, "bucket").join(marks, "node").groupBy("bucket", part.alias("part"))
+    labelled = groups.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (labelled.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("size"))
+             .where("low <> high").where(F.col("size") > max(2, NEIGHBOURS * turn + 1)).select("hub", "size"))
+    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("size") / _PART))
+    found = (labelled.join(mixed, "hub").join(marks, "node").groupBy("hub", part.alias("part"))
              .agg(F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"),
                   F.flatten(F.collect_list("marks")).alias("signatures"))
              .select(F.pandas_udf(strangers, "array<long>")("nodes", "components", "signatures").alias("pairs")))
@@ -206,13 +217,14 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     ``class_text`` the digest of that document's text.  Equal texts, empty and
     null ones included, are always of one class.
 
-    Equal texts are merged first.  In each bucket every text is compared with
-    the bucket's hub: the text that meets most others in all its buckets, so
-    the one nearest to the middle of a group.  Where a bucket still holds
-    several classes, texts of different ones are compared, those with the
-    closest signatures first.  Small buckets are thus compared in full.  Large
-    ones are dealt out and compared again until a turn links nothing new; the
-    work of a turn grows with their size, not with its square.
+    Equal texts are merged first.  Each bucket has a hub: the text that meets
+    most others in all its buckets, so the one nearest to the middle of a
+    group of copies.  Every text is compared with the hubs of its buckets.
+    Where the texts of one hub still are of several classes, those of
+    different classes are compared, closest signatures first.  Small groups
+    are thus compared in full.  Large ones are dealt out and compared again
+    until a turn links nothing new; the work of a turn grows with their size,
+    not with its square.
     """
     sketched = documents.select(text_digest(F.col("text")).alias("text_key"), "doc_id",
                                 sketch_keys(F.col("text")).alias("sketch"))
@@ -224,18 +236,19 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     shared = stored(placed.join(sizes, "bucket"), "near-shared")
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
     hubs = shared.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
-    wanted = shared.select("node").distinct().join(nodes.select("node", "text_key", "least_id"), "node")
+    groups = stored(shared.join(hubs, "bucket").select("hub", "node").distinct(), "near-groups")
+    wanted = groups.select("node").distinct().join(nodes.select("node", "text_key", "least_id"), "node")
     texts = stored(documents.select("doc_id", "text").withColumn("text_key", text_digest(F.col("text")))
                    .join(wanted.withColumnRenamed("least_id", "doc_id"), ["doc_id", "text_key"])
                    .select("node", "text").dropDuplicates(["node"]), "near-candidates")
 
-    tried = stored(shared.join(hubs, "bucket").where("node <> hub")
-                   .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "near-pairs")
+    tried = (groups.where("node <> hub")
+             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
     links = _verified(tried, texts, threshold)
     label = stored(components(links), "near-labels")
     for turn in count():
-        pairs = _stranger_pairs(shared.where(F.col("size") > (NEIGHBOURS + 1 if turn else 2)), marks, label, turn)
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+        pairs = _stranger_pairs(groups, marks, label, turn).join(tried, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "near-pairs")
         more = _verified(pairs, texts, threshold)
         if more.isEmpty():
             break
