@@ -32,6 +32,8 @@ NEIGHBOURS = 8
 MOST_DIFFERENT = 32
 #: Texts in one part of a group, and how many of them are held against the part at once.
 _PART, _ROWS = 5_000, 200
+#: Texts, and their characters, in one block of the full comparison.
+_BLOCK, _BLOCK_CHARS = 500, 8_000_000
 _BATCH_WORDS = 100_000
 
 
@@ -185,9 +187,9 @@ def closest_strangers(node: np.ndarray, component: np.ndarray, marks: np.ndarray
 def _stranger_pairs(groups: DataFrame, marks: DataFrame, label: DataFrame, turn: int) -> DataFrame:
     """Pairs ``(a, b)`` of texts that share a hub, have close signatures and are not linked yet.
 
-    A group is dealt at random into parts of about five thousand texts; within a
-    part all signatures are compared.  Later turns look further and leave out
-    groups small enough to have been compared in full.
+    A group of more than five thousand texts is dealt at random into parts of
+    about that size; within a part all signatures are compared.  Later turns
+    look further.  Smaller groups are left to the full comparison.
     """
 
     most = NEIGHBOURS * (turn + 1)
@@ -199,7 +201,7 @@ def _stranger_pairs(groups: DataFrame, marks: DataFrame, label: DataFrame, turn:
     labelled = groups.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (labelled.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.count("*").alias("size"))
-             .where("low <> high").where(F.col("size") > max(2, NEIGHBOURS * turn + 1)).select("hub", "size"))
+             .where("low <> high").where(F.col("size") > _PART).select("hub", "size"))
     part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("size") / _PART))
     found = (labelled.join(mixed, "hub").join(marks, "node").groupBy("hub", part.alias("part"))
              .agg(F.collect_list("node").alias("nodes"), F.collect_list("component").alias("components"),
@@ -209,6 +211,78 @@ def _stranger_pairs(groups: DataFrame, marks: DataFrame, label: DataFrame, turn:
             .select(F.expr("pairs[at - 1]").alias("a"), F.expr("pairs[at]").alias("b")).distinct())
 
 
+def links_between_classes(outside: pd.DataFrame, block: pd.DataFrame, threshold: float) -> list[tuple[int, int]]:
+    """Links ``(a, b)`` that join every two classes with a similar pair between the texts outside and the block.
+
+    Both tables hold ``node, component, marks, text``.  All pairs of different
+    classes whose signatures are close enough are compared, closest first;
+    only classes that a link found here has joined are not compared again.
+    """
+    joined: dict[int, int] = {}
+
+    def class_of(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+
+    known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def shingles_of(side: pd.DataFrame, row: int) -> tuple[np.ndarray, np.ndarray]:
+        node = side["node"].iat[row]
+        if node not in known:
+            known[node] = weighted_shingles(side["text"].iat[row])
+        return known[node]
+
+    links = []
+    component = block["component"].to_numpy()
+    marks = np.stack(block["marks"].to_list()).astype(np.uint64)
+    for row, (node, own, mark) in enumerate(zip(outside["node"], outside["component"], outside["marks"])):
+        apart = differing_places(np.asarray(mark).astype(np.uint64), marks)
+        near = np.flatnonzero((apart <= MOST_DIFFERENT) & (component != own))
+        for other in near[np.argsort(apart[near], kind="stable")]:
+            one, two = class_of(own), class_of(component[other])
+            if one != two and alike(shingles_of(outside, row), shingles_of(block, other), threshold):
+                joined[one] = two
+                links.append((node, block["node"].iat[other]))
+    return links
+
+
+def _remaining_links(groups: DataFrame, marks: DataFrame, texts: DataFrame, label: DataFrame,
+                     threshold: float) -> DataFrame:
+    """Links ``(a, b)`` that join all classes still apart although a pair of their texts in one group is similar.
+
+    Every text outside its group's largest class is held against the whole
+    group.  Both sides are dealt into blocks, and each two blocks meet in a
+    task of their own.
+    """
+    labelled = (groups.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                .join(texts.select("node", F.length("text").alias("chars")), "node"))
+    classes = labelled.groupBy("hub", "component").agg(F.count("*").alias("size"), F.sum("chars").alias("chars"))
+    blocks = lambda size, chars: F.ceil(F.greatest(size / _BLOCK, chars / _BLOCK_CHARS, F.lit(1))).cast("int")
+    largest = F.max(F.struct("size", "component", "chars"))
+    mixed = (classes.groupBy("hub").agg(F.count("*").alias("classes"), F.sum("size").alias("size"),
+                                        F.sum("chars").alias("chars"), largest.alias("largest"))
+             .where("classes > 1")
+             .select("hub", F.col("largest.component").alias("main"), blocks(F.col("size"), F.col("chars")).alias("blocks"),
+                     blocks(F.col("size") - F.col("largest.size"), F.col("chars") - F.col("largest.chars"))
+                     .alias("outside_blocks")))
+    member = labelled.drop("chars").join(mixed, "hub")
+    dealt = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    held = member.where("component <> main").select("hub", "node", "component", F.lit(True).alias("outside"),
+                                                    dealt("outside_blocks").alias("row"), every("blocks").alias("column"))
+    against = member.select("hub", "node", "component", F.lit(False).alias("outside"),
+                            every("outside_blocks").alias("row"), dealt("blocks").alias("column"))
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        outside, block = cell[cell["outside"]], cell[~cell["outside"]]
+        links = links_between_classes(outside, block, threshold) if len(outside) and len(block) else []
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return stored(held.unionAll(against).join(marks, "node").join(texts.select("node", "text"), "node")
+                  .groupBy("hub", "row", "column").applyInPandas(compare, "a long, b long"), "near-last-links")
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILARITY) -> DataFrame:
     """``(text_key, class_text, class_id)`` for every distinct text; ``text_key`` is ``text_digest``.
 
@@ -221,10 +295,11 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     most others in all its buckets, so the one nearest to the middle of a
     group of copies.  Every text is compared with the hubs of its buckets.
     Where the texts of one hub still are of several classes, those of
-    different classes are compared, closest signatures first.  Small groups
-    are thus compared in full.  Large ones are dealt out and compared again
-    until a turn links nothing new; the work of a turn grows with their size,
-    not with its square.
+    different classes are compared.  Large groups are first dealt out and only
+    the closest signatures compared, again until a turn links nothing new; the
+    work of a turn grows with their size, not with its square.  In the end the
+    texts still outside their group's largest class are held against the whole
+    group, so that no link is left out.
     """
     sketched = documents.select(text_digest(F.col("text")).alias("text_key"), "doc_id",
                                 sketch_keys(F.col("text")).alias("sketch"))
@@ -249,11 +324,16 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     for turn in count():
         pairs = _stranger_pairs(groups, marks, label, turn).join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "near-pairs")
+        if pairs.isEmpty():
+            break
         more = _verified(pairs, texts, threshold)
         if more.isEmpty():
             break
         tried, links = tried.unionAll(pairs), links.unionAll(more)
         label = stored(components(links), "near-labels")
+    last = _remaining_links(groups, marks, texts, label, threshold)
+    if not last.isEmpty():
+        label = stored(components(links.unionAll(last)), "near-labels")
 
     member = (nodes.select("node", "text_key", "least_id").join(label, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
