@@ -1,16 +1,18 @@
-"""Licence notices in documents, found paragraph by paragraph.
+"""Licence notices in documents, on one line or wrapped over several.
 
-A multinomial logistic regression over hashed word n-grams names a licence
-family or calls a paragraph unknown.  A prediction counts only above a level
-that unlicensed paragraphs rarely reach, and only if the paragraph holds most
-words of one of the family's notices.
+Lines, and runs of neighbouring lines, that hold most words of a notice are
+passages that may be one.  A multinomial logistic regression over hashed word
+n-grams names a passage's licence family or calls it unknown.  A prediction
+counts only above a level that unlicensed lines rarely reach.
 """
 
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
@@ -21,16 +23,26 @@ from pyspark.sql import functions as F
 from fraudlens.llm.storage import stored
 from fraudlens.sources.tables import read_table
 
-#: Licence families with the wording of their usual notices.
+#: Licence families with the wording of their usual notices; one whose words include another's stands before it.
 NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": ("Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",),
-    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3",),
+    "AGPL-3.0": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version",),
+    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3",
+                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version"),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation, either version 3 of the "
+                "License, or (at your option) any later version"),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Released under the BSD License"),
-    "MPL-2.0": ("This file is subject to the terms of the Mozilla Public License, version 2.0",),
+    "MPL-2.0": ("This file is subject to the terms of the Mozilla Public License, version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",
                      "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",
@@ -77,16 +89,88 @@ def notice_words(notice: str) -> list[str]:
     return [w for w in "".join(c if c.isalnum() else " " for c in notice.lower()).split()]
 
 
+_WORD = re.compile("[a-z0-9]+")
+_FIELDS = ("paragraph", "lines", "family", "coverage", "text")
+#: Of every notice: its family's place, its length in words, its distinct words and the numbers among them.
+_NOTICE_WORDS = [(place, len(own), frozenset(own), frozenset(w for w in own if w.isdigit()))
+                 for place, notices in enumerate(NOTICES.values()) for own in map(notice_words, notices)]
+_VOCABULARY = frozenset().union(*[own for _, _, own, _ in _NOTICE_WORDS])
+
+
+def notice_passages(text: str | None) -> list[tuple[int, int, int, float, str]]:
+    """``(first line, number of lines, family, coverage, passage)`` wherever a text holds most words of a notice.
+
+    A passage must hold the notice's numbers, so that other versions of a
+    licence are not taken for it.  A line that suffices stands alone.  Else
+    neighbouring lines count together, if those between the first and the last
+    are no longer than the notice; of overlapping runs the one with most of
+    the notice's words is taken.
+    """
+    lines = (text or "").split("\n")
+    words = [_WORD.findall(line.lower()) for line in lines]
+    held = [_VOCABULARY.intersection(w) for w in words]
+    found: dict[int, list[tuple[bool, float, int, int, str]]] = {}
+    start = 0
+    while start < len(lines):
+        end = start
+        while end < len(lines) and words[end]:
+            end += 1
+        within = frozenset().union(*held[start:end])
+        for family, length, own, numbers in _NOTICE_WORDS:
+            least = LEAST_COVERAGE * len(own)
+            if len(own & within) < least or not numbers <= within:
+                continue
+            for first in range(start, end):
+                if not own & held[first]:
+                    continue
+                if len(own & held[first]) >= least and numbers <= held[first]:
+                    found.setdefault(family, []).append((False, -len(own & held[first]) / len(own), 1, first, lines[first]))
+                    continue
+                seen, between = own.intersection(words[first][-length:]), 0
+                for last in range(first + 1, end):
+                    both = seen.union(own.intersection(words[last][:length]))
+                    if len(both) >= least and numbers <= both:
+                        passage = [" ".join(lines[first].split()[-length:]), *lines[first + 1:last],
+                                   " ".join(lines[last].split()[:length])]
+                        found.setdefault(family, []).append((True, -len(both) / len(own), last - first + 1, first,
+                                                             "\n".join(passage)))
+                    between += len(words[last])
+                    if between > length:
+                        break
+                    seen = seen | (own & held[last])
+        start = end + 1
+    out = []
+    for family, passages in found.items():
+        taken: set[int] = set()
+        for _, coverage, size, first, passage in sorted(passages):
+            if taken.isdisjoint(range(first, first + size)):
+                taken.update(range(first, first + size))
+                out.append((first, size, family, -coverage, passage))
+    return sorted(out)
+
+
+def _passages(documents: DataFrame) -> DataFrame:
+    """``(doc_id, paragraph, lines, family, coverage, text)`` for every passage that may be a notice."""
+    kind = "array<struct<paragraph:long,lines:int,family:int,coverage:double,text:string>>"
+    find = F.pandas_udf(lambda texts: pd.Series([[dict(zip(_FIELDS, p)) for p in notice_passages(t)] for t in texts],
+                                                dtype=object), kind)
+    return documents.select("doc_id", F.explode(find("text")).alias("found")).select("doc_id", "found.*")
+
+
 def license_samples(documents: DataFrame, n_documents: int = SAMPLE_DOCUMENTS, seed: int = 5) -> DataFrame:
     """Labelled paragraphs: notices among other words with some of their own lost, and paragraphs of documents.
 
     The documents are those whose ids have the lowest hashes.  Their
-    paragraphs are unknown unless they hold all words of a notice.
+    paragraphs are unknown unless they hold all words of a notice; lines of a
+    wrapped notice are left out.
     """
     rng = random.Random(seed)
     chosen = (documents.select("doc_id").where("doc_id is not null").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_documents))
-    lines = paragraphs(documents.join(F.broadcast(chosen), "doc_id")).select("text")
+    chosen_documents = documents.join(F.broadcast(chosen), "doc_id")
+    wrapped = (_passages(chosen_documents).where("lines > 1")
+               .select("doc_id", F.explode(F.expr("sequence(paragraph, paragraph + lines - 1)")).alias("paragraph")))
+    lines = paragraphs(chosen_documents).join(wrapped, ["doc_id", "paragraph"], "left_anti").select("text")
     filler = [r["w"] for r in lines.select(F.explode(F.split("text", r"\s+")).alias("w")).limit(2_000).collect()]
     made = []
     for label, notices in enumerate(NOTICES.values()):
@@ -121,18 +205,17 @@ def train_license_model(samples: DataFrame) -> LicenseModel:
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """One row per licence notice: ``doc_id, paragraph, family, probability, coverage, text``.
 
-    Paragraphs are counted from 0.  Documents without a notice, null and empty
-    texts among them, have no row.
+    ``paragraph`` is the notice's first line, counted from 0, and ``text`` its
+    line or lines.  Documents without a notice, null and empty texts among
+    them, have no row.
     """
-    scored = (model.pipeline.transform(paragraphs(documents))
+    scored = (model.pipeline.transform(_passages(documents))
               .withColumn("chance", F.slice(vector_to_array("probability"), 1, UNKNOWN))
               .withColumn("best", F.array_max("chance")).where(F.col("best") >= model.least_probability))
-    place = F.array_position("chance", F.col("best")).cast("int")
     names = F.array(*[F.lit(f) for f in FAMILIES])
-    return (scored.withColumn("coverage", F.element_at(_coverage(F.col("text")), place))
-            .where(F.col("coverage") >= LEAST_COVERAGE)
-            .select("doc_id", F.col("paragraph").cast("long").alias("paragraph"),
-                    F.element_at(names, place).alias("family"), F.col("best").alias("probability"), "coverage", "text"))
+    return (scored.where(F.array_position("chance", F.col("best")) == F.col("family") + 1)
+            .select("doc_id", "paragraph", F.element_at(names, F.col("family") + 1).alias("family"),
+                    F.col("best").alias("probability"), "coverage", "text"))
 
 
 def scan_documents(spark: SparkSession, root: str) -> DataFrame:
