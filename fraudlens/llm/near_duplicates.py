@@ -288,8 +288,9 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
 
     A class holds texts linked, directly or through others, by a similarity of
     at least ``threshold``; ``class_id`` is the least id of its documents and
-    ``class_text`` the digest of that document's text.  Equal texts, empty and
-    null ones included, are always of one class.
+    ``class_text`` the digest of that document's text.  The id is null only if
+    no document of the class has one.  Equal texts, empty and null ones
+    included, are always of one class.
 
     Equal texts are merged first.  Each bucket has a hub: the text that meets
     most others in all its buckets, so the one nearest to the middle of a
@@ -313,8 +314,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
     hubs = shared.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
     groups = stored(shared.join(hubs, "bucket").select("hub", "node").distinct(), "near-groups")
     wanted = groups.select("node").distinct().join(nodes.select("node", "text_key", "least_id"), "node")
-    texts = stored(documents.select("doc_id", "text").withColumn("text_key", text_digest(F.col("text")))
-                   .join(wanted.withColumnRenamed("least_id", "doc_id"), ["doc_id", "text_key"])
+    rows = documents.select("doc_id", "text", text_digest(F.col("text")).alias("key"))
+    texts = stored(rows.join(wanted, (rows["key"] == wanted["text_key"]) & rows["doc_id"].eqNullSafe(wanted["least_id"]))
                    .select("node", "text").dropDuplicates(["node"]), "near-candidates")
 
     tried = (groups.where("node <> hub")
@@ -337,7 +338,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
 
     member = (nodes.select("node", "text_key", "least_id").join(label, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    head = member.groupBy("component").agg(F.min(F.struct("least_id", "text_key")).alias("head"))
+    first = F.min(F.struct(F.col("least_id").isNull(), "least_id", "text_key"))
+    head = member.groupBy("component").agg(first.alias("head"))
     return member.join(head, "component").select("text_key", F.col("head.text_key").alias("class_text"),
                                                  F.col("head.least_id").alias("class_id"))
 
@@ -352,7 +354,8 @@ def classify_documents(spark: SparkSession, root: str) -> DataFrame:
     classes = stored(near_duplicate_classes(documents), "near-classes")
     # Only classes of several texts need a lookup by text; copies of one text are spread by their ids.
     return (documents.select("doc_id", text_digest(F.col("text")).alias("text_key")).join(classes, "text_key")
-            .select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")))
+            .select("doc_id", "class_id", (F.col("doc_id").eqNullSafe(F.col("class_id"))
+                                           & (F.col("text_key") == F.col("class_text"))).alias("kept")))
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = LEAST_SIMILARITY) -> DataFrame:
