@@ -3,8 +3,9 @@
 Each shingle of a text arrives as a Poisson process whose rate is the number
 of its occurrences; every arrival falls on one place of the signature, and the
 earliest one there names the place.  Two texts agree at a place with a chance
-equal to their probability Jaccard similarity.  Texts that agree on a whole
-band of places are compared exactly.
+equal to their probability Jaccard similarity.  A second signature counts every
+shingle once, so there the chance is the plain Jaccard similarity.  Texts that
+agree on a whole band of places are compared exactly.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _PART, _ROWS = 5_000, 200
 #: Texts, and their characters, in one block of the full comparison.
 _BLOCK, _BLOCK_CHARS = 500, 8_000_000
 _BATCH_WORDS = 100_000
+#: Numbers that hold the marks of one signature.
+_MARKS = BANDS * BAND_PLACES // 16
 
 
 def weighted_shingles(text: str | None, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -97,23 +100,32 @@ def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], th
 def sketch_keys(text: Column) -> Column:
     """One key per band, equal for texts whose signatures agree on the band, then the marks of all places.
 
-    The marks hold four bits a place, sixteen places a number.  Texts without words have an empty array.
+    Both hold the signature by occurrence first, then the one that counts each shingle once; the two are equal where
+    all shingles are equally frequent.  The marks hold four bits a place, sixteen places a number.  Texts without
+    words have an empty array.
     """
 
+    def signatures(sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        owner = np.repeat(np.arange(len(sets)), [len(h[0]) for h in sets])
+        return prob_min_hash(np.concatenate([h[0] for h in sets]), np.concatenate([h[1] for h in sets]), owner,
+                             len(sets), BANDS * BAND_PLACES)
+
     def sketch(texts: pd.Series) -> pd.Series:
         out: list[np.ndarray] = []
         held: list[tuple[np.ndarray, np.ndarray]] = []
         size = 0
 
         def flush() -> None:
-            owner = np.repeat(np.arange(len(held)), [len(h[0]) for h in held])
-            found = prob_min_hash(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]), owner,
-                                  len(held), BANDS * BAND_PLACES).reshape(len(held), BANDS, BAND_PLACES)
-            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(held), 1))
+            found = np.repeat(signatures(held)[:, None], 2, axis=1)
+            uneven = [k for k, h in enumerate(held) if len(h[1]) and h[1].min() < h[1].max()]
+            if uneven:
+                found[uneven, 1] = signatures([(held[k][0], np.ones_like(held[k][1])) for k in uneven])
+            bands = found.reshape(len(held), 2, BANDS, BAND_PLACES)
+            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(held), 2, 1))
             for k in range(BAND_PLACES):
-                keys = mix(keys + found[:, :, k])
-            marks = (found.reshape(len(held), -1, 16) & np.uint64(15)) << np.arange(0, 64, 4, dtype=np.uint64)
-            keys = np.hstack([keys, np.bitwise_or.reduce(marks, axis=2)])
+                keys = mix(keys + bands[..., k])
+            marks = (found.reshape(len(held), 2 * _MARKS, 16) & np.uint64(15)) << np.arange(0, 64, 4, dtype=np.uint64)
+            keys = np.hstack([keys.reshape(len(held), -1), np.bitwise_or.reduce(marks, axis=2)])
             out.extend(row.astype(np.int64) if len(h[0]) else row[:0].astype(np.int64) for row, h in zip(keys, held))
             held.clear()
 
@@ -165,6 +177,12 @@ def differing_places(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return total
 
 
+def least_differing(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """``differing_places`` of whichever of the texts' signatures, by occurrence or once each, are closer."""
+    return np.minimum.reduce([differing_places(one[..., k:k + _MARKS], two[..., k:k + _MARKS])
+                              for k in range(0, one.shape[-1], _MARKS)])
+
+
 def closest_strangers(node: np.ndarray, component: np.ndarray, marks: np.ndarray, most: int) -> np.ndarray:
     """Rows ``(a, b)``: texts with the ``most`` closest of other components, by their signatures.
 
@@ -176,7 +194,7 @@ def closest_strangers(node: np.ndarray, component: np.ndarray, marks: np.ndarray
     outside = np.flatnonzero(component != known[size.argmax()])
     pairs = [np.empty((0, 2), dtype=node.dtype)]
     for rows in np.split(outside, range(_ROWS, len(outside), _ROWS)):
-        apart = differing_places(marks[rows, None], marks[None])
+        apart = least_differing(marks[rows, None], marks[None])
         apart[component[rows, None] == component[None]] = 255
         near = np.argsort(apart, axis=1, kind="stable")[:, :most]
         row, place = np.nonzero(np.take_along_axis(apart, near, axis=1) <= MOST_DIFFERENT)
@@ -237,7 +255,7 @@ def links_between_classes(outside: pd.DataFrame, block: pd.DataFrame, threshold:
     component = block["component"].to_numpy()
     marks = np.stack(block["marks"].to_list()).astype(np.uint64)
     for row, (node, own, mark) in enumerate(zip(outside["node"], outside["component"], outside["marks"])):
-        apart = differing_places(np.asarray(mark).astype(np.uint64), marks)
+        apart = least_differing(np.asarray(mark).astype(np.uint64), marks)
         near = np.flatnonzero((apart <= MOST_DIFFERENT) & (component != own))
         for other in near[np.argsort(apart[near], kind="stable")]:
             one, two = class_of(own), class_of(component[other])
@@ -306,8 +324,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = LEAST_SIMILA
                                 sketch_keys(F.col("text")).alias("sketch"))
     nodes = stored(sketched.groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.first("sketch").alias("sketch"))
                    .withColumn("node", F.monotonically_increasing_id()), "near-texts")
-    placed = nodes.select("node", F.explode(F.slice("sketch", 1, BANDS)).alias("bucket"))
-    marks = nodes.select("node", F.slice("sketch", BANDS + 1, BANDS * BAND_PLACES // 16).alias("marks"))
+    placed = nodes.select("node", F.explode(F.array_distinct(F.slice("sketch", 1, 2 * BANDS))).alias("bucket"))
+    marks = nodes.select("node", F.slice("sketch", 2 * BANDS + 1, 2 * _MARKS).alias("marks"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(placed.join(sizes, "bucket"), "near-shared")
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
