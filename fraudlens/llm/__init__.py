@@ -13,6 +13,9 @@ applies it to the stored tables:
 - ``packing``            token sequences packed with little padding
 - ``url_filter``         allow and block rules for URLs
 - ``toxicity``           character n-gram classifier
+- ``spelling``           spelling variants of words, by pivotal bigrams
+- ``divergence``         how far the sources of a language differ in their words
+- ``warc``               web archives, written and read in parallel
 
 ``storage``, ``words``, ``linear``, ``samples`` and ``components`` hold what
 they share.
