@@ -68,23 +68,33 @@ def string_samples(documents: DataFrame, n_documents: int = SAMPLE_DOCUMENTS) ->
     """Labelled strings from the ``n_documents`` documents whose ids have the lowest hashes.
 
     Random: digests of their ids in the usual encodings, as keys are written.
-    Ordinary: their words, and identifiers joined from neighbouring words in
-    snake case and camel case.  Only the chosen ids are broadcast.
+    Ordinary: neighbouring words joined as in names, constants, paths and
+    slugs; dates, numbered identifiers, alphabets and ruled lines.  Only the
+    chosen ids are broadcast.
     """
     chosen = (documents.select("doc_id").where("doc_id is not null").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_documents))
     digest = F.sha2(F.col("doc_id").cast("string"), 512)
+    part = lambda start, length: F.substring(digest, start, length)
     random = chosen.select(F.explode(F.array(
-        F.base64(F.unhex(digest)), F.substring(digest, 1, 40), F.upper(F.conv(F.substring(digest, 1, 15), 16, 36)),
+        F.base64(F.unhex(digest)), F.upper(F.conv(part(1, 15), 16, 36)), F.base64(F.unhex(part(40, 60))),
     )).alias("value"), F.lit(True).alias("is_random"))
+    day = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.xxhash64("doc_id"), F.lit(12_000)).cast("int")),
+                        "yyyy-MM-dd-")
+    letters = ALPHABET[:26]
+    shapes = chosen.select(F.explode(F.array(
+        F.repeat(day, 4), F.concat_ws("-", part(1, 8), part(9, 4), part(13, 4), part(17, 4), part(21, 12)),
+        *[F.lit(run * 4) for run in (letters, letters.lower(), "0123456789")], *[F.lit(mark * 80) for mark in "_-/+"],
+    )).alias("value"), F.lit(False).alias("is_random"))
     words = F.filter(F.split("text", "[^A-Za-z]+"), lambda w: F.length(w) > 1)
+    joined = F.array(*[F.concat_ws(mark, "w.a", "w.b") for mark in "_-/"], F.concat("w.a", F.initcap("w.b")),
+                     F.upper(F.concat_ws("_", "w.a", "w.b")))
     ordinary = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                 .select(words.alias("words")).where(F.size("words") > 1)
                 .select(F.explode(F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.struct(
                     F.element_at("words", i).alias("a"), F.element_at("words", i + 1).alias("b")))).alias("w"))
-                .select(F.explode(F.array(F.concat_ws("_", "w.a", "w.b"), F.concat("w.a", F.initcap("w.b"))))
-                        .alias("value"), F.lit(False).alias("is_random")))
-    return random.unionAll(ordinary)
+                .select(F.explode(joined).alias("value"), F.lit(False).alias("is_random")))
+    return random.unionAll(shapes).unionAll(ordinary)
 
 
 def _let(value: Column, body) -> Column:
