@@ -12,8 +12,8 @@ defaults:
   when the probability is strictly above 0.5;
 - linear SVM: hinge loss plus 0.01 * |w|^2 / 2, no intercept, solved by
   ``fraudlens.operators.linear_svm`` and saved as a SQL scoring stage;
-- random forest: 3 Gini trees, depth 4, 32 bins, one random feature per
-  node, bootstrap samples, **majority vote** of the trees (Spark ML
+- random forest: 3 Gini trees, depth 4, 32 bins, all features tried at
+  every node, bootstrap samples, **majority vote** of the trees (Spark ML
   averages class probabilities instead);
 - boosted trees: 3 rounds of log-loss boosting, depth 3, rate 0.1;
 - k-means: random starting points, at most 10 iterations.
@@ -65,16 +65,16 @@ def scaling_stages(names: Sequence[str], divisors: Mapping[str, float]) -> list:
     return [sql, assembler]
 
 
-def make_estimator(kind: str, seed: int = 42, fit_intercept: bool = False, forest_features: str = "1"):
+def make_estimator(kind: str, seed: int = 42, fit_intercept: bool = False):
     if kind == "logistic":
         return LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, fitIntercept=fit_intercept,
                                   regParam=0.0, elasticNetParam=0.0, maxIter=500, tol=1e-10,
                                   threshold=0.5)
     if kind == "forest":
-        # By default one randomly chosen feature per node ("sqrt" would round
-        # sqrt(2) up to both features).
+        # The rule for large feature sets would hide one of two features from a
+        # node, and trees without a split are the result.
         return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=3, maxDepth=4,
-                                      maxBins=32, impurity="gini", featureSubsetStrategy=forest_features,
+                                      maxBins=32, impurity="gini", featureSubsetStrategy="all",
                                       bootstrap=True, seed=seed)
     if kind == "gbt":
         return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=3, maxDepth=3, stepSize=0.1,
@@ -155,8 +155,7 @@ def _majority_vote(forest: RandomForestClassificationModel, feats: DataFrame) ->
 
 def fit_classifier(train: DataFrame, kind: str, layout: str = "p3",
                    divisors: Mapping[str, float] | None = None, seed: int = 42,
-                   fit_intercept: bool = False, label: str = "Class",
-                   forest_features: str = "1") -> FraudClassifier:
+                   fit_intercept: bool = False, label: str = "Class") -> FraudClassifier:
     """Fit a scaling-plus-model pipeline on raw training rows."""
     names = layout_columns(layout)
     divs = divisors if divisors is not None else fixed_divisors(layout)
@@ -168,7 +167,7 @@ def fit_classifier(train: DataFrame, kind: str, layout: str = "p3",
         cols = [f"f{i}" for i in range(len(names))]
         w = fit_linear_svm(sql.transform(labelled), cols, LABEL, reg=SVM_REG)
         return FraudClassifier(PipelineModel(stages=[sql, svm_scoring_stage(w)]), "svm", list(map(float, w)))
-    stages = scaling_stages(names, divs) + [make_estimator(kind, seed, fit_intercept, forest_features)]
+    stages = scaling_stages(names, divs) + [make_estimator(kind, seed, fit_intercept)]
     model = Pipeline(stages=stages).fit(labelled)
     coefficients = None
     if kind == "logistic":

@@ -107,8 +107,7 @@ def test_exported_trees_score_like_the_fitted_model(spark, sf001, scratch, kind)
     """The node-table export compiled to expressions predicts what Spark ML predicts."""
     txns = spark.read.parquet(os.path.join(sf001, "card_txn.parquet"))
     split = MT.split_rows(txns, "p3")
-    # Both features per node, so the trees have real splits to export.
-    clf = fit_classifier(split.where(F.col("part") == "train"), kind, "p3", seed=3, forest_features="all")
+    clf = fit_classifier(split.where(F.col("part") == "train"), kind, "p3", seed=3)
     nodes = MT.tree_table(spark, clf, scratch).withColumn("model_id", F.lit(9).cast("bigint"))
     assert nodes.count() > 3
     test = split.where(F.col("part") == "test")
@@ -121,7 +120,7 @@ def test_exported_trees_score_like_the_fitted_model(spark, sf001, scratch, kind)
 def test_forest_majority_vote_differs_from_average_only_by_rule(spark, sf001):
     txns = spark.read.parquet(os.path.join(sf001, "card_txn.parquet"))
     split = MT.split_rows(txns, "p3")
-    clf = fit_classifier(split.where(F.col("part") == "train"), "forest", "p3", seed=5, forest_features="all")
+    clf = fit_classifier(split.where(F.col("part") == "train"), "forest", "p3", seed=5)
     scored = clf.predict(split).select("score", "prediction").collect()
     assert any(r["score"] > 0 for r in scored)
     for r in scored:
@@ -176,3 +175,10 @@ def test_fitted_scaling_holdout_counts(spark, sf001):
     assert (row["n_train"], row["n_test"]) == (parts["train"], parts["test"])
     assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["n_test"]
     assert row["test_error"] == pytest.approx((row["fp"] + row["fn"]) / row["n_test"])
+
+
+def test_forest_tries_both_features_at_every_node(spark, sf001):
+    split = MT.split_rows(spark.read.parquet(os.path.join(sf001, "card_txn.parquet")), "p3")
+    forest = fit_classifier(split.where(F.col("part") == "train"), "forest", "p3")
+    assert forest.final.getFeatureSubsetStrategy() == "all"
+    assert any(tree.numNodes > 1 for tree in forest.final.trees)
