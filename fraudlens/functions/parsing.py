@@ -37,8 +37,3 @@ def space_tokens(line: Column, strip: bool = False) -> Column:
     """
     text = F.regexp_replace(line, r"^\s+|\s+$", "") if strip else line
     return F.split(text, " ", -1)
-
-
-def token(tokens: Column, index: int) -> Column:
-    """The 0-based token, or null when the line is too short."""
-    return F.get(tokens, index)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.evaluation import latest_predictions
 from fraudlens.sources.csv_export import bad_lines, classify_lines, number_lines, typed_rows
-from fraudlens.streaming.source import MAX_FILE_AGE, read_batches, run_available_now, write_batch
+from fraudlens.streaming.source import MAX_FILE_AGE, read_batches, run_stream, write_batch
 
 TYPED_SCHEMA = ("file_name string, line_no int, " +
                 ", ".join(f"{c} double" for c in
@@ -54,7 +54,7 @@ def load_new_exports(spark: SparkSession, export_root: str, target_root: str, fi
         finally:
             classified.unpersist()
 
-    run_available_now(stream, handler, f"{target_root}/checkpoint")
+    run_stream(stream, handler, f"{target_root}/checkpoint")
     return read_batches(spark, f"{target_root}/rows", TYPED_SCHEMA)
 
 

@@ -40,9 +40,13 @@ N_FIELDS = len(TXN_COLUMNS)
 
 
 def _relative_name(path: Column, root: str) -> Column:
-    """The file path relative to the export root, whatever URI form it arrives in."""
+    """The file path relative to the export root, whatever URI form it arrives in.
+
+    Spark gives paths as encoded URIs, where a plus sign stands for itself.
+    """
     stem = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/"))
-    return F.regexp_replace(path, rf"^([A-Za-z][A-Za-z0-9+.-]*:)?/*((?<=//)[^/]*/)?{stem}/", "")
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, rf"^([A-Za-z][A-Za-z0-9+.-]*:)?/*((?<=//)[^/]*/)?{stem}/", "")
 
 
 def with_read_position(df: DataFrame) -> DataFrame:
@@ -54,8 +58,8 @@ def with_read_position(df: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("rid"))
 
 
-def number_lines(positioned: DataFrame, root: str) -> DataFrame:
-    """``file_name, line_no, line`` from a positioned text scan."""
+def number_lines(positioned: DataFrame, root: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``file_name, line_no, line`` and the columns to keep from a positioned text scan."""
     splits = (positioned.groupBy("path", "split_start")
               .agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n_lines")))
     earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(
@@ -70,7 +74,7 @@ def number_lines(positioned: DataFrame, root: str) -> DataFrame:
     return (positioned.join(offsets, ["path", "split_start"])
             .select(_relative_name(F.col("path"), root).alias("file_name"),
                     (F.col("offset") + (F.col("rid") - F.col("first_rid")) + 1).cast("int").alias("line_no"),
-                    "line"))
+                    "line", *keep))
 
 
 def read_export_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:

@@ -51,6 +51,16 @@ def parse_x0_label_x1(line: Column) -> tuple[Column, Column, Column]:
     return valid, label, features
 
 
+def line_example(feed: Column, line: Column) -> Column:
+    """``struct<label, features>`` of a line in its feed's layout; null for bad lines, and a null label for points."""
+    def example(valid: Column, label: Column, features: Column) -> Column:
+        return F.when(valid, F.struct(label.cast("double").alias("label"), features.alias("features")))
+    valid, features = parse_vec2(line)
+    return (F.when(feed == "vec2", example(valid, F.lit(None), features))
+            .when(feed == "x_label", example(*parse_x_label(line)))
+            .when(feed.isin("x0_label_x1", "vec2_keyed"), example(*parse_x0_label_x1(line))))
+
+
 def line_is_valid(feed: Column, line: Column) -> Column:
     """Validity of a line in its feed's layout; unknown feeds are invalid."""
     return (F.when(feed == "vec2", parse_vec2(line)[0])

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.vectors import nearest_centre, nearest_centre_columns
+from fraudlens.session import path_exists
 from fraudlens.streaming.layouts import parse_vec2, parse_x0_label_x1, parse_x_label, with_validity
-from fraudlens.streaming.source import delivery_stream, read_batches, run_available_now, write_batch
+from fraudlens.streaming.source import read_batches, watch_folders, write_batch
 
 # Starting centres of the two-cluster online model: the first draws of a
 # standard-normal generator seeded with 0, as the streaming k-means default
@@ -37,45 +38,48 @@ INITIAL_WEIGHT = 1.0
 
 
 class VersionedState:
-    """Small model state stored as one Parquet folder per batch id."""
+    """Small model state stored as one Parquet folder per batch id.
+
+    A batch reads the version of the batch before it, found by its name.
+    Versions that this object wrote are removed once two newer ones exist:
+    a retried batch never needs an older one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[int] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/version={version}"
+
     def versions(self) -> list[int]:
+        """All complete versions; lists the folder."""
         path, fs = self._fs()
         if not fs.exists(path):
             return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("version="):
-                done = st.getPath().suffix("/_SUCCESS")
-                if fs.exists(done):
-                    out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        names = (status.getPath().getName() for status in fs.listStatus(path))
+        found = [int(name.split("=", 1)[1]) for name in names if name.startswith("version=")]
+        return sorted(v for v in found if path_exists(self.spark, f"{self._folder(v)}/_SUCCESS"))
 
     def latest_before(self, batch_id: int) -> list[Row] | None:
-        earlier = [v for v in self.versions() if v < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.parquet(f"{self.root}/version={earlier[-1]}").collect()
+        """The rows of the newest version below ``batch_id``; usually that of the batch before."""
+        newest = batch_id - 1
+        if not path_exists(self.spark, f"{self._folder(newest)}/_SUCCESS"):
+            newest = max((v for v in self.versions() if v < batch_id), default=None)
+        return None if newest is None else self.spark.read.parquet(self._folder(newest)).collect()
 
     def write(self, batch_id: int, rows: list[tuple], schema: str) -> None:
-        (self.spark.createDataFrame(rows, schema).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.root}/version={int(batch_id)}"))
-
-    def all_versions(self, schema: str) -> DataFrame:
-        cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-        if not self.versions():
-            return self.spark.createDataFrame([], schema + ", version int")
-        return self.spark.read.parquet(self.root).select(*cols, F.col("version").cast("int"))
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(self._folder(int(batch_id)))
+        self._written = [v for v in self._written if v != batch_id] + [int(batch_id)]
+        if len(self._written) > 2:
+            path, fs = self._fs()
+            fs.delete(path.suffix(f"/version={self._written.pop(0)}"), True)
 
 
 # ---------------------------------------------------------------- k-means
@@ -133,7 +137,7 @@ def _kmeans_state(state: VersionedState, batch_id: int):
     return [list(r["centre"]) for r in rows], [r["weight"] for r in rows], rows[0]["trained_batches"]
 
 
-PREDICT_SCHEMA = "line_id bigint, label double, cluster int, trained_batches int"
+PREDICT_SCHEMA = "file_name string, line_no int, label double, cluster int, trained_batches int"
 TRAIN_SCHEMA = "batch_no int, cluster_id int, file_name string, centre array<double>, weight double"
 FILES_PER_BATCH = 64
 
@@ -153,7 +157,7 @@ def ordered_files(batch: DataFrame, train_folder: str) -> list[tuple[str, bool]]
 def quarantine_lines(batch: DataFrame) -> DataFrame:
     """Lines of a micro-batch that fail their feed's layout, kept with file and line number."""
     return (with_validity(batch).where(~F.col("valid"))
-            .select("line_id", "feed", "dir", "file_name", "line_no", "line"))
+            .select("feed", "dir", "file_name", "line_no", "line"))
 
 
 def _centre_table(spark: SparkSession, snapshots: dict[str, tuple[list[list[float]], int]]) -> DataFrame:
@@ -216,17 +220,16 @@ def streaming_kmeans(spark: SparkSession, landing_root: str, out_root: str,
             cluster = nearest_centre_columns(point, centre_cols)
             # One row per test file of this micro-batch: bounded by the files per batch.
             table = F.broadcast(_centre_table(spark, snapshots))
-            scored = (batch.where(t_valid).select("line_id", "file_name", label.alias("label"),
+            scored = (batch.where(t_valid).select("file_name", "line_no", label.alias("label"),
                                                   t_features.alias("features"))
                       .join(table, "file_name")
-                      .select("line_id", "label", cluster.alias("cluster"), "trained_batches"))
+                      .select("file_name", "line_no", "label", cluster.alias("cluster"), "trained_batches"))
             write_batch(scored, preds_dir, batch_id)
         state.write(batch_id, [(i, centres[i], weights[i], trained, files[-1][0]) for i in range(len(centres))],
                     KMEANS_STATE_SCHEMA)
 
     folders = [train_folder] + ([test_folder] if test_folder else [])
-    run_available_now(delivery_stream(spark, landing_root, folders, files_per_batch), handler,
-                      f"{out_root}/checkpoint")
+    watch_folders(spark, landing_root, folders, handler, f"{out_root}/checkpoint", files_per_batch)
     return read_batches(spark, train_dir, TRAIN_SCHEMA), read_batches(spark, preds_dir, PREDICT_SCHEMA)
 
 
@@ -234,7 +237,7 @@ def streaming_kmeans(spark: SparkSession, landing_root: str, out_root: str,
 
 LINREG_STATE_SCHEMA = "weight double, trained_batches int, file_name string"
 LINREG_TRAIN_SCHEMA = "batch_no int, file_name string, n bigint, steps int, weight double, rejected boolean"
-LINREG_PREDICT_SCHEMA = "line_id bigint, label double, prediction double"
+LINREG_PREDICT_SCHEMA = "file_name string, line_no int, label double, prediction double"
 
 
 def least_squares_update(w: float, n: int, sxx: float, sxy: float, syy: float, step: float = 0.1,
@@ -304,7 +307,7 @@ def streaming_least_squares(spark: SparkSession, landing_root: str, out_root: st
             return
         write_batch(quarantine_lines(batch), f"{out_root}/quarantine", batch_id)
         valid, label, features = parse_x_label(F.col("line"))
-        pts = batch.where(valid).select("line_id", "file_name", F.get(features, 0).alias("x"), label.alias("y"))
+        pts = batch.where(valid).select("file_name", "line_no", F.get(features, 0).alias("x"), label.alias("y"))
         sums = {}
         if any(is_train for _, is_train in files):
             x, y = F.col("x"), F.col("y")
@@ -331,13 +334,12 @@ def streaming_least_squares(spark: SparkSession, landing_root: str, out_root: st
             # One row per test file of this micro-batch: bounded by the files per batch.
             table = F.broadcast(spark.createDataFrame(list(test_weights.items()), "file_name string, w double"))
             scored = (pts.join(table, "file_name")
-                      .select("line_id", F.col("y").alias("label"), (F.col("w") * F.col("x")).alias("prediction")))
+                      .select("file_name", "line_no", F.col("y").alias("label"), (F.col("w") * F.col("x")).alias("prediction")))
             write_batch(scored, preds_dir, batch_id)
         state.write(batch_id, [(float(w), trained, files[-1][0])], LINREG_STATE_SCHEMA)
 
     folders = [train_folder] + ([test_folder] if test_folder else [])
-    run_available_now(delivery_stream(spark, landing_root, folders, files_per_batch), handler,
-                      f"{out_root}/checkpoint")
+    watch_folders(spark, landing_root, folders, handler, f"{out_root}/checkpoint", files_per_batch)
     return (read_batches(spark, train_dir, LINREG_TRAIN_SCHEMA),
             read_batches(spark, preds_dir, LINREG_PREDICT_SCHEMA))
 

@@ -2,9 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 
 import pandas as pd
 
+from fraudlens.session import local_path
+
+
+def deliver(landing: str, file_name: str, lines: list[str], minute: int = 0) -> None:
+    """Land one made-up text file, whole at once and stamped with its arrival time."""
+    path = os.path.join(local_path(landing), file_name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    hidden = os.path.join(os.path.dirname(path), "." + os.path.basename(path))
+    with open(hidden, "w", encoding="utf-8", newline="") as file:
+        file.write("".join(line + "\n" for line in lines))
+    stamp = (dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)).timestamp()
+    os.utime(hidden, (stamp, stamp))
+    os.rename(hidden, path)
+
 
 def _norm(v):
     if isinstance(v, (str, bytes)):

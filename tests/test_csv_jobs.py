@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudlens.plans import clustering, holdout, incremental
 from fraudlens.session import local_path
 from fraudlens.sources import csv_export as C
+from tests.helpers import deliver
 
 HEADER = ",".join(f'"{c}"' for c in ["Time", *[f"V{i}" for i in range(1, 29)], "Amount", "Class"])
 
@@ -112,31 +113,22 @@ def test_incremental_load_takes_each_file_once(spark, exports, scratch):
 
 
 def test_stream_scoring_job_counts_valid_lines_per_file(spark, exports, scratch):
-    import datetime as dt
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
     from fraudlens.streaming import scoring_job
-    from fraudlens.streaming.source import delivery_file_path
 
     landing = f"{scratch}/landing"
-    schema = pa.schema([("line_id", pa.int64()), ("feed", pa.string()), ("dir", pa.string()),
-                        ("file_name", pa.string()), ("arrived_at", pa.timestamp("us", tz="UTC")),
-                        ("line_no", pa.int32()), ("line", pa.string())])
     # Made-up test deliveries of 'time label amount' lines, one bad line each.
-    files = {"a.txt": ["406 0 12.5", "90000 1 2500", "oops"], "b.txt": ["7 0 1.0", "x 1 2"]}
-    for k, (name, lines) in enumerate(files.items()):
-        file_name = f"x0_label_x1/test/{name}"
-        path = os.path.join(local_path(landing), delivery_file_path(file_name))
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        when = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=k)
-        pq.write_table(pa.table({"line_id": [10 * k + i for i in range(len(lines))],
-                                 "feed": ["x0_label_x1"] * len(lines), "dir": ["test"] * len(lines),
-                                 "file_name": [file_name] * len(lines), "arrived_at": [when] * len(lines),
-                                 "line_no": list(range(1, len(lines) + 1)), "line": lines}, schema=schema), path)
-        os.utime(path, (when.timestamp(), when.timestamp()))
+    deliver(landing, "x0_label_x1/test/a.txt", ["406 0 12.5", "90000 1 2500", "oops"])
+    deliver(landing, "x0_label_x1/test/b.txt", ["7 0 1.0", "x 1 2"], 60)
     rows = {r["file_name"]: r for r in scoring_job.train_then_score_stream(
         spark, exports, landing, f"{scratch}/out").collect()}
     assert (rows["x0_label_x1/test/a.txt"]["n"], rows["x0_label_x1/test/b.txt"]["n"]) == (2, 1)
     assert rows["x0_label_x1/test/a.txt"]["batch_no"] == 1 and rows["x0_label_x1/test/b.txt"]["batch_no"] == 2
+
+
+def test_file_names_come_back_unchanged(spark, scratch):
+    for name in ("my exports/a b.csv", "50%/c+d%20.csv"):
+        deliver(scratch, name, _export_lines(1, 3))
+    lines = C.read_export_lines(spark, scratch)
+    assert {r["file_name"] for r in lines.collect()} == {"my exports/a b.csv", "50%/c+d%20.csv"}
+    table = incremental.load_new_exports(spark, scratch, f"{scratch}-table")
+    assert {r["file_name"] for r in table.collect()} == {"my exports/a b.csv", "50%/c+d%20.csv"}

@@ -2,38 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import os
+import math
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.functions.layouts import AMOUNT_DIVISOR
-from fraudlens.session import local_path
-from fraudlens.streaming import jobs, online
-from fraudlens.streaming.source import delivery_file_path
-
-SCHEMA = pa.schema([("line_id", pa.int64()), ("feed", pa.string()), ("dir", pa.string()),
-                    ("file_name", pa.string()), ("arrived_at", pa.timestamp("us", tz="UTC")),
-                    ("line_no", pa.int32()), ("line", pa.string())])
-
-_ids = iter(range(1, 10_000_000))
-
-
-def deliver(landing: str, feed: str, dir_: str, name: str, lines: list[str], minute: int) -> None:
-    """Land one made-up delivery file, stamped with its arrival time."""
-    file_name = f"{feed}/{dir_}/{name}"
-    path = os.path.join(local_path(landing), delivery_file_path(file_name))
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    arrived = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
-    table = pa.table({"line_id": [next(_ids) for _ in lines], "feed": [feed] * len(lines),
-                      "dir": [dir_] * len(lines), "file_name": [file_name] * len(lines),
-                      "arrived_at": [arrived] * len(lines), "line_no": list(range(1, len(lines) + 1)),
-                      "line": lines}, schema=SCHEMA)
-    pq.write_table(table, path)
-    os.utime(path, (arrived.timestamp(), arrived.timestamp()))
+from fraudlens.streaming import drift, jobs, online, online_logistic, source
+from tests.helpers import deliver
 
 
 @pytest.mark.parametrize("decay,batches,centres,weights", [
@@ -90,16 +66,16 @@ def test_empty_batch_keeps_weight():
 
 def test_file_source_reads_each_file_once_across_restarts(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
-    deliver(landing, "vec2", "train", "b-1.txt", ["1 2", "", "3  4"], 1)
-    deliver(landing, "vec2", "train", "b-2.txt", ["5 6"], 2)
+    deliver(landing, "vec2/train/b-1.txt", ["1 2", "", "3  4"], 1)
+    deliver(landing, "vec2/train/b-2.txt", ["5 6"], 2)
     first = jobs.stream_file_source(spark, landing, out, "vec2", "train")
     assert first.count() == 4
-    deliver(landing, "vec2", "train", "b-0-late.txt", ["7 8", "9 x"], 3)
+    deliver(landing, "vec2/train/b-0-late.txt", ["7 8", "9 x"], 3)
     again = jobs.stream_file_source(spark, landing, out, "vec2", "train").collect()
-    assert len(again) == 6 and len({r["line_id"] for r in again}) == 6
+    assert len(again) == 6 and len({(r["file_name"], r["line_no"]) for r in again}) == 6
     batches = {r["file_name"].split("/")[-1]: r["batch_no"] for r in again}
     assert batches == {"b-1.txt": 1, "b-2.txt": 2, "b-0-late.txt": 3}
-    deliver(landing, "x_label", "test", "c-1.txt", ["1 2"], 4)
+    deliver(landing, "x_label/test/c-1.txt", ["1 2"], 4)
     every = jobs.stream_file_source(spark, landing, f"{scratch}/all").collect()
     numbers = {r["file_name"]: r["batch_no"] for r in every}
     assert len(every) == 7 and numbers["x_label/test/c-1.txt"] == 1
@@ -107,9 +83,9 @@ def test_file_source_reads_each_file_once_across_restarts(spark, scratch):
 
 def test_stream_layouts_and_quarantine(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
-    deliver(landing, "vec2", "test", "a.txt", [" 1.5 2.0 ", "1.5  2.0", "1 2 3", "NaN 1", ""], 1)
-    deliver(landing, "x_label", "train", "a.txt", ["1 2", "1 2 extra", "1", "x 2", " 1 2"], 2)
-    deliver(landing, "x0_label_x1", "test", "a.txt", ["406 1 0.25", "406 1", "4e2 0 +.5"], 3)
+    deliver(landing, "vec2/test/a.txt", [" 1.5 2.0 ", "1.5  2.0", "1 2 3", "NaN 1", ""], 1)
+    deliver(landing, "x_label/train/a.txt", ["1 2", "1 2 extra", "1", "x 2", " 1 2"], 2)
+    deliver(landing, "x0_label_x1/test/a.txt", ["406 1 0.25", "406 1", "4e2 0 +.5"], 3)
     vec = jobs.stream_vectors(spark, landing, f"{out}/v").collect()
     assert [r["features"] for r in vec] == [[1.5, 2.0]]
     lab1 = sorted(r["features"][0] for r in jobs.stream_labeled_1(spark, landing, f"{out}/l1").collect())
@@ -127,7 +103,7 @@ def test_stream_layouts_and_quarantine(spark, scratch):
 def test_frozen_stream_scores_equal_batch_scores(spark, scratch):
     landing = f"{scratch}/landing"
     lines = ["406 1 0.25", "1000 0 25691.16", "86400 0 12.5", "bad line"]
-    deliver(landing, "x0_label_x1", "test", "a.txt", lines, 1)
+    deliver(landing, "x0_label_x1/test/a.txt", lines, 1)
     models = spark.createDataFrame(
         [(103, "m", "logistic", "p3", 0.1, [-1e-5, 250.0], 0.5)],
         "model_id bigint, model_name string, kind string, layout string, intercept double, "
@@ -147,11 +123,11 @@ def test_online_jobs_resume_with_identical_state(spark, scratch):
     """Stopping after the first wave and restarting gives the same result as one clean run."""
     def land(root, wave):
         if wave in (0, 2):
-            deliver(root, "x_label", "train", "t1.txt", ["1 2", "2 4", "3 6"], 1)
-            deliver(root, "x_label", "test", "s1.txt", ["1 0", "2 0"], 2)
+            deliver(root, "x_label/train/t1.txt", ["1 2", "2 4", "3 6"], 1)
+            deliver(root, "x_label/test/s1.txt", ["1 0", "2 0"], 2)
         if wave in (1, 2):
-            deliver(root, "x_label", "train", "t2.txt", ["1 3", "2 6"], 3)
-            deliver(root, "x_label", "test", "s2.txt", ["10 0"], 4)
+            deliver(root, "x_label/train/t2.txt", ["1 3", "2 6"], 3)
+            deliver(root, "x_label/test/s2.txt", ["10 0"], 4)
     clean = f"{scratch}/clean"
     land(clean, 2)
     tr_a, pr_a = online.streaming_least_squares(spark, clean, f"{scratch}/out-a")
@@ -184,13 +160,13 @@ def test_online_jobs_same_for_any_files_per_batch(spark, scratch, job):
     landing = f"{scratch}/landing"
     if job == "kmeans":
         for i in range(4):
-            deliver(landing, "vec2", "train", f"t{i}.txt", [f"{i} {i + 1}", f"{-i} 0.5", "bad", f"{i * 3} -1"], 2 * i)
-            deliver(landing, "vec2_keyed", "test", f"s{i}.txt", [f"{i} 1 {i}", f"{-i} 0 2", "x 1 2"], 2 * i + 1)
+            deliver(landing, f"vec2/train/t{i}.txt", [f"{i} {i + 1}", f"{-i} 0.5", "bad", f"{i * 3} -1"], 2 * i)
+            deliver(landing, f"vec2_keyed/test/s{i}.txt", [f"{i} 1 {i}", f"{-i} 0 2", "x 1 2"], 2 * i + 1)
         run = online.streaming_kmeans
     else:
         for i in range(4):
-            deliver(landing, "x_label", "train", f"t{i}.txt", [f"{i + 1} {2 * i + 2}", f"0.5 {i}", "1"], 2 * i)
-            deliver(landing, "x_label", "test", f"s{i}.txt", [f"{i} 0", "2 1"], 2 * i + 1)
+            deliver(landing, f"x_label/train/t{i}.txt", [f"{i + 1} {2 * i + 2}", f"0.5 {i}", "1"], 2 * i)
+            deliver(landing, f"x_label/test/s{i}.txt", [f"{i} 0", "2 1"], 2 * i + 1)
         run = online.streaming_least_squares
     one = run(spark, landing, f"{scratch}/one", files_per_batch=1)
     many = run(spark, landing, f"{scratch}/many", files_per_batch=5)
@@ -199,3 +175,83 @@ def test_online_jobs_same_for_any_files_per_batch(spark, scratch, job):
     assert len(bad) == (8 if job == "kmeans" else 4)
     for a, b in zip(one, many):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_live_run_takes_each_file_once_also_after_a_restart(spark, scratch):
+    landing, out = f"{scratch}/my landing%20", f"{scratch}/out"
+    waves = [[("vec2/train/b 1%.txt", ["1 2", "x"], 5), ("x_label/test/a.txt", ["3 4"], 6)],
+             [("vec2_keyed/test/late.txt", ["1 0 2", "1 2"], 1)], [("vec2/train/a+b.txt", ["5 6"], 9)]]
+    land = lambda wave: [deliver(landing, *f) for f in wave]
+    land(waves[0])
+    pending = iter(waves[1:])
+
+    def keep_running():
+        wave = next(pending, None)
+        return wave is not None and bool(land(wave))
+
+    rows = jobs.stream_examples(spark, landing, out, keep_running=keep_running).collect()
+    want = {("vec2", "train", "vec2/train/b 1%.txt", 1, None, (1.0, 2.0)), ("x_label", "test", "x_label/test/a.txt", 1, 4.0, (3.0,)),
+            ("vec2_keyed", "test", "vec2_keyed/test/late.txt", 1, 0.0, (1.0, 2.0)),
+            ("vec2", "train", "vec2/train/a+b.txt", 1, None, (5.0, 6.0))}
+    assert len(rows) == 4 and {(*r[:5], tuple(r["features"])) for r in rows} == want
+    bad = spark.read.parquet(f"{out}/quarantine").select("file_name", "line_no").collect()
+    assert sorted(map(tuple, bad)) == [("vec2/train/b 1%.txt", 2), ("vec2_keyed/test/late.txt", 2)]
+    # A file with an older date than all others, after a stop.
+    deliver(landing, "x_label/train/old.txt", ["7 8"], -10_000)
+    stop = f"{scratch}/stop"
+    spark.range(1).write.parquet(stop)
+    again = jobs.stream_examples(spark, landing, out, keep_running=source.until_marked(spark, stop)).collect()
+    assert len(again) == 5 and {tuple(r[:4]) for r in again} - {tuple(r[:4]) for r in rows} == {("x_label", "train", "x_label/train/old.txt", 1)}
+
+
+def plain_logistic(files):
+    """Weights after each training file, and the probabilities of test lines by file and line number."""
+    w, steps, scores = [0.0, 0.0, 0.0], 0, {}
+    p = lambda a, b: 1 / (1 + math.exp(-(w[0] + w[1] * a + w[2] * b)))
+    for name, lines, minute in sorted(files, key=lambda f: (f[2], "/train/" not in f[0], f[0])):
+        good = [(i, *map(float, line.split())) for i, line in enumerate(lines, 1) if line.split(" ")[1:2] in (["0"], ["1"])]
+        if "/train/" not in name:
+            scores |= {(name, i): p(a, b) for i, a, y, b in good}
+        elif good:
+            steps += 1
+            gaps = [(p(a, b) - y, a, b) for _, a, y, b in good]
+            w = [w[k] - sum(g * (1, a, b)[k] for g, a, b in gaps) / len(gaps) / math.sqrt(steps) for k in range(3)]
+    return w, steps, scores
+
+
+@pytest.mark.parametrize("per_batch", [1, 4])
+def test_online_logistic_equals_a_plain_loop(spark, scratch, per_batch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    files = [(f"vec2_keyed/{'test' if i % 3 == 1 else 'train'}/f{i % 4}{i}.txt",
+              [f"{j - i} {(i + j) % 2} {0.5 * j}" for j in range(i % 5)] + ["1 2 3"], i) for i in range(12)]
+    for f in files[:7]:
+        deliver(landing, *f)
+    online_logistic.streaming_logistic(spark, landing, out, files_per_batch=per_batch)
+    later = [(name, lines, minute + 100) for name, lines, minute in files[7:]]
+    for f in later:
+        deliver(landing, *f)
+    rows = online_logistic.streaming_logistic(spark, landing, out, files_per_batch=per_batch).collect()
+    w, steps, scores = plain_logistic(files[:7] + later)
+    assert {(r["file_name"], r["line_no"]): pytest.approx(r["probability"], rel=1e-9) for r in rows} == scores
+    state = online.VersionedState(spark, f"{out}/state")
+    last = state.latest_before(10**6)[0]
+    assert last["steps"] == steps and last["weights"] == pytest.approx(w, rel=1e-9)
+    # Every run keeps its two newest states at most.
+    assert len(state.versions()) <= 4
+    errors = {r["file_name"]: r["error_rate"] for r in spark.read.parquet(f"{out}/errors").collect()}
+    for name in errors:
+        own = [r for r in rows if r["file_name"] == name]
+        assert errors[name] == sum(r["prediction"] != r["label"] for r in own) / len(own)
+
+
+def test_input_drift_matches_hand_count(spark, scratch):
+    deliver(scratch, "x0_label_x1/test/a.txt", ["43200 0 1", "1 1 0.5", "200000 0 5000", "bad", "1 0 10"])
+    baseline = spark.createDataFrame([(5.0, 0.5), (50_000.0, 20.0), (None, float("nan"))], "Time double, Amount double")
+    got = {r["feature"]: r for r in drift.stream_input_drift(spark, scratch, f"{scratch}-out", baseline).collect()}
+
+    def index(file, stored):
+        share = lambda counts: [(n + 0.5) / (sum(counts) + 0.5 * len(counts)) for n in counts]
+        return sum((q - p) * math.log(q / p) for q, p in zip(share(file), share(stored)))
+    assert got["Time"]["n"] == got["Amount"]["n"] == 4
+    assert got["Time"]["drift"] == pytest.approx(index([2, 1, 0, 1], [1, 1, 0, 0]))
+    assert got["Amount"]["drift"] == pytest.approx(index([1, 1, 1, 0, 1], [1, 0, 1, 0, 0]))
