@@ -10,6 +10,7 @@ agree on a whole band of places are compared exactly.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from itertools import count
 
@@ -36,13 +37,21 @@ _PART, _ROWS = 5_000, 200
 #: Texts, and their characters, in one block of the full comparison.
 _BLOCK, _BLOCK_CHARS = 500, 8_000_000
 _BATCH_WORDS = 100_000
+#: Rows to drop that are sent to every task; more are found by a shuffle.
+_SENT_ROWS = 500_000
+#: Characters that the comparison leaves out.
+_MARKS_OUT = string.punctuation.encode()
 #: Numbers that hold the marks of one signature.
 _MARKS = BANDS * BAND_PLACES // 16
 
 
 def weighted_shingles(text: str | None, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingles of a whole text and how often each occurs."""
-    return np.unique(shingles(word_hashes(text), length), return_counts=True)
+    """Sorted distinct shingles of a whole text and how often each occurs.
+
+    Case and ASCII punctuation make no difference.
+    """
+    plain = (text or "").lower().encode("utf-8", "surrogatepass").translate(None, _MARKS_OUT)
+    return np.unique(shingles(word_hashes(plain), length), return_counts=True)
 
 
 def prob_min_hash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n_owners: int,
@@ -379,11 +388,26 @@ def classify_documents(spark: SparkSession, root: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, threshold: float = LEAST_SIMILARITY) -> DataFrame:
     """The documents with one of each class left: that with the least id.
 
-    All columns stay.  Rows alike in id and text count as one.
+    All columns stay.  Rows alike in id and text count as one.  Only ids and
+    digests are compared to find the rows to drop; texts are not shuffled for
+    it unless a row is repeated or very many rows go.
     """
-    heads = (near_duplicate_classes(documents, threshold).where("text_key = class_text")
-             .select(F.col("text_key").alias("key"), F.col("class_id").alias("head")))
-    row = documents.select(F.struct("*").alias("row"), text_digest(F.col("text")).alias("key"),
-                           F.col("doc_id").alias("head"))
-    same = row["key"].eqNullSafe(heads["key"]) & row["head"].eqNullSafe(heads["head"])
-    return (row.join(heads, same, "left_semi").dropDuplicates(["key", "head"]).select("row.*"))
+    key = text_digest(F.col("text"))
+    classes = stored(near_duplicate_classes(documents, threshold), "near-classes")
+    copies = documents.select(key.alias("text_key"), "doc_id").groupBy("text_key", "doc_id").agg(F.count("*").alias("rows"))
+    head = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_text"))
+    marked = copies.join(classes, "text_key").withColumn("head", head).where("not head or rows > 1")
+    marked = stored(marked.select("text_key", F.col("doc_id").alias("id"), "head"), "near-copies")
+
+    def matching(how: str, rows: DataFrame) -> DataFrame:
+        rows = F.broadcast(rows) if few else rows
+        return documents.join(rows, (key == rows["text_key"]) & documents["doc_id"].eqNullSafe(rows["id"]), how)
+
+    few = marked.count() <= _SENT_ROWS
+    repeated = marked.where("head")
+    single = matching("left_anti", marked)
+    if repeated.isEmpty():
+        return single
+    once = (matching("left_semi", repeated).select(F.struct("*").alias("row"), key.alias("key"), F.col("doc_id").alias("id"))
+            .dropDuplicates(["key", "id"]).select("row.*"))
+    return single.unionAll(once)
