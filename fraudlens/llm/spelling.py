@@ -29,7 +29,7 @@ LEAST_LENGTH, LEAST_COUNT = 5, 3
 #: A form occurs at least so many times as often as the word it stands for.
 FORM_RATIO = 2
 #: Distinct words that a task counts before it passes them on.
-_HELD_WORDS = 500_000
+_HELD_WORDS = 100_000
 #: Bigrams whose frequencies the order knows; all others come before them, by their characters.
 KNOWN_BIGRAMS = 10_000
 #: Put behind a word, so that even a single character has three bigrams.
