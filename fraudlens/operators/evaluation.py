@@ -90,7 +90,7 @@ def metrics_report(pairs: DataFrame) -> DataFrame:
     return wide.select("model_id", F.explode(metrics).alias("m")).select("model_id", "m.metric", "m.value")
 
 
-def _score_counts(pairs: DataFrame) -> DataFrame:
+def score_counts(pairs: DataFrame) -> DataFrame:
     """Distinct (model_id, score) with positive and negative counts."""
     scored = pairs.where(F.col("score").isNotNull() & F.col("label").isin(0.0, 1.0))
     return (scored.groupBy("model_id", "score")
@@ -98,7 +98,7 @@ def _score_counts(pairs: DataFrame) -> DataFrame:
                  F.count_if(F.col("label") == 0.0).alias("n_neg")))
 
 
-def _cumulative_before(counts: DataFrame, descending: bool, chunks: int | None) -> DataFrame:
+def cumulative_before(counts: DataFrame, descending: bool, chunks: int | None) -> DataFrame:
     """Add ``pos_before`` / ``neg_before``: counts at scores strictly before each score.
 
     "Before" means lower scores when ascending, higher when descending.  The
@@ -139,7 +139,7 @@ def _cumulative_before(counts: DataFrame, descending: bool, chunks: int | None)
 
 def area_under_roc_scores(pairs: DataFrame, chunks: int | None = None) -> DataFrame:
     """Exact ROC area from continuous scores (Mann-Whitney form, ties count one half)."""
-    cum = _cumulative_before(_score_counts(pairs), descending=False, chunks=chunks)
+    cum = cumulative_before(score_counts(pairs), descending=False, chunks=chunks)
     per_model = cum.groupBy("model_id").agg(
         F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"),
         F.sum(F.col("n_pos").cast("double")
@@ -156,7 +156,7 @@ def area_under_pr_scores(pairs: DataFrame, chunks: int | None = None) -> DataFra
     Thresholds are the distinct scores in descending order; the curve starts
     at recall 0 with the precision of the highest score.
     """
-    cum = _cumulative_before(_score_counts(pairs), descending=True, chunks=chunks)
+    cum = cumulative_before(score_counts(pairs), descending=True, chunks=chunks)
     tp = F.col("pos_before") + F.col("n_pos")
     flagged = tp + F.col("neg_before") + F.col("n_neg")
     prev_flagged = F.col("pos_before") + F.col("neg_before")

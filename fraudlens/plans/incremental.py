@@ -5,7 +5,8 @@ loads each newly landed CSV file exactly once.  The file source's
 checkpoint records consumed files, so a stopped or crashed run resumes
 where it left off; each micro-batch overwrites its own output folders,
 so a retried batch never duplicates rows.  Each batch writes typed rows,
-quarantined bad lines and the list of loaded files.
+quarantined bad lines and the list of loaded files.  ``score_new_exports``
+writes the scores of all saved classifiers instead of the rows.
 
 ``merge_latest_predictions``: an upsert of stored-prediction increments
 into a keyed table holding the latest row per (txn_id, model_id).  The
@@ -19,10 +20,13 @@ another order, leaves the same table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.evaluation import latest_predictions
+from fraudlens.operators.scoring import score_all_models
 from fraudlens.sources.csv_export import bad_lines, classify_lines, number_lines, typed_rows
 from fraudlens.streaming.source import MAX_FILE_AGE, read_batches, run_stream, write_batch
 
@@ -31,10 +35,9 @@ TYPED_SCHEMA = ("file_name string, line_no int, " +
                           ["Time", *[f"V{i}" for i in range(1, 29)], "Amount", "Class"]))
 
 
-def load_new_exports(spark: SparkSession, export_root: str, target_root: str, files_per_batch: int = 10,
-                     pattern: str = "*.csv") -> DataFrame:
-    """Load CSV export files not loaded before; returns the whole target table."""
-    target_root = target_root.rstrip("/")
+def _run_new_exports(spark: SparkSession, export_root: str, target_root: str, write_rows: Callable[[DataFrame, int], None],
+                     files_per_batch: int, pattern: str) -> None:
+    """Hand the typed rows of export files not seen before to ``write_rows``; quarantine bad lines and list the files."""
     stream = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", int(files_per_batch))
               .option("maxFileAge", MAX_FILE_AGE)
               .option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
@@ -47,7 +50,7 @@ def load_new_exports(spark: SparkSession, export_root: str, target_root: str, fi
                                   F.monotonically_increasing_id().alias("rid"))
         classified = classify_lines(number_lines(positioned, export_root)).persist()
         try:
-            write_batch(typed_rows(classified), f"{target_root}/rows", batch_id)
+            write_rows(typed_rows(classified), batch_id)
             write_batch(bad_lines(classified), f"{target_root}/quarantine", batch_id)
             write_batch(classified.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
                         .withColumn("batch_id", F.lit(int(batch_id))), f"{target_root}/loaded_files", batch_id)
@@ -55,9 +58,38 @@ def load_new_exports(spark: SparkSession, export_root: str, target_root: str, fi
             classified.unpersist()
 
     run_stream(stream, handler, f"{target_root}/checkpoint")
+
+
+def load_new_exports(spark: SparkSession, export_root: str, target_root: str, files_per_batch: int = 10,
+                     pattern: str = "*.csv") -> DataFrame:
+    """Load CSV export files not loaded before; returns the whole target table."""
+    target_root = target_root.rstrip("/")
+    _run_new_exports(spark, export_root, target_root,
+                     lambda rows, batch_id: write_batch(rows, f"{target_root}/rows", batch_id), files_per_batch, pattern)
     return read_batches(spark, f"{target_root}/rows", TYPED_SCHEMA)
 
 
+SCORES_SCHEMA = "file_name string, line_no int, model_id bigint, score double, prediction double"
+
+
+def score_new_exports(spark: SparkSession, export_root: str, target_root: str, linear: DataFrame, nodes: DataFrame,
+                      files_per_batch: int = 10, pattern: str = "*.csv") -> DataFrame:
+    """Score CSV export files not scored before with every saved classifier; returns the whole predictions table.
+
+    All models score a line in one pass.  The models are read once a run.
+    """
+    target_root = target_root.rstrip("/")
+
+    def write_scores(rows: DataFrame, batch_id: int) -> None:
+        keyed = rows.withColumn("line", F.struct("file_name", "line_no"))
+        scores = score_all_models(keyed, linear, nodes, key="line")
+        write_batch(scores.select("line.file_name", "line.line_no", "model_id", "score", "prediction"),
+                    f"{target_root}/predictions", batch_id)
+
+    _run_new_exports(spark, export_root, target_root, write_scores, files_per_batch, pattern)
+    return read_batches(spark, f"{target_root}/predictions", SCORES_SCHEMA)
+
+
 # ---------------------------------------------------------------- keyed upsert
 
 LATEST_SCHEMA = ("txn_id bigint, model_id bigint, pred_id bigint, scored_at timestamp, score double, "
