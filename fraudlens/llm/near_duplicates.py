@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ MOST_DIFFERENT = 32
 #: Texts in one part of a group, and how many of them are held against the part at once.
 _PART, _ROWS = 5_000, 200
 #: Texts, and their characters, in one block of the full comparison.
-_BLOCK, _BLOCK_CHARS = 500, 8_000_000
+_BLOCK, _BLOCK_CHARS = 500, 4_000_000
 _BATCH_WORDS = 100_000
 #: Rows to drop that are sent to every task; more are found by a shuffle.
 _SENT_ROWS = 500_000
@@ -154,25 +155,25 @@ def sketch_keys(text: Column) -> Column:
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are at least as similar as the threshold."""
 
-    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             keep, held = [], 0
-            for a, b, one, two in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"]):
+            # Texts are taken from the batch one by one, so no second copy of them all is made.
+            for a, b, one, two in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["text_a"], batch["text_b"]):
+                if held > _BATCH_WORDS:
+                    known.clear()
+                    held = 0
                 for node, text in ((a, one), (b, two)):
                     if node not in known:
-                        if held > _BATCH_WORDS:
-                            known.clear()
-                            held = 0
-                        known[node] = weighted_shingles(text)
+                        known[node] = weighted_shingles(text.as_py())
                         held += len(known[node][0])
-                first = known.get(a) or weighted_shingles(one)
-                keep.append(alike(first, known[b], threshold))
-            yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
+                keep.append(alike(known[a], known[b], threshold))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     one = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     two = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(one, "a").join(two, "b").mapInPandas(similar, "a long, b long"), "near-links")
+    return stored(pairs.join(one, "a").join(two, "b").mapInArrow(similar, "a long, b long"), "near-links")
 
 
 def differing_places(one: np.ndarray, two: np.ndarray) -> np.ndarray:

@@ -25,6 +25,7 @@ FOURIER_FEATURES = 384
 KERNEL_WIDTH = 3.0
 PENALTY = 1e-3
 _SUM_PARTITIONS = 16
+_ROWS = 500
 
 _LOWER = np.zeros(256, dtype=bool)
 _LOWER[97:123] = True
@@ -87,7 +88,9 @@ class QualityModel:
 
     def raw_score(self, texts: pd.Series) -> np.ndarray:
         rows = np.array([document_statistics(t) for t in texts], dtype=float).reshape(len(texts), -1)
-        return self.fourier(rows) @ self.weights if len(rows) else np.empty(0)
+        # A few rows at a time, as their Fourier features take far more room than their statistics.
+        parts = [self.fourier(rows[at:at + _ROWS]) @ self.weights for at in range(0, len(rows), _ROWS)]
+        return np.concatenate([np.empty(0), *parts])
 
     def probability(self, texts: pd.Series) -> np.ndarray:
         return np.interp(self.raw_score(texts), self.bounds, self.values)
