@@ -8,12 +8,15 @@ the rest closest to capacity (minimum bin slack).
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,43 +29,110 @@ END_ID = 2
 #: Pieces packed together; the last sequences of a group are the only ones with noticeable padding.
 GROUP_PIECES = 10_000
 _KNOWN_WORDS = 400_000
+#: Characters of the texts whose new words are learnt together.
+_GROUP_CHARS = 200_000
 #: Separators that Python counts as white space and tokenizers do not.
 _CONTROLS = "\x1c\x1d\x1e\x1f"
 
 
+def _part_encoder(definition: str) -> tuple[Tokenizer, regex.Pattern, np.ndarray] | None:
+    """For a tokenizer that lower-cases, cuts by a pattern and marks the last token of each part: the tokenizer for
+    ready parts, the pattern, and which ids end a part.  None for other kinds."""
+    described = json.loads(definition)
+    normalizer, cutter, model = described["normalizer"] or {}, described["pre_tokenizer"] or {}, described["model"]
+    kinds = {step["type"] for step in normalizer.get("normalizers", [normalizer]) if step}
+    steps = cutter.get("pretokenizers", [])
+    suffix = model.get("end_of_word_suffix")
+    if not (suffix and "Lowercase" in kinds <= {"NFC", "Replace", "Lowercase"}
+            and [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["invert"]
+            and steps[0]["behavior"] == "Removed" and not steps[1]["use_regex"] and not steps[1]["add_prefix_space"]):
+        return None
+    ends = np.zeros(max(model["vocab"].values()) + 1, dtype=bool)
+    ends[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
+    bare = json.dumps(described | {"normalizer": None, "pre_tokenizer": steps[1], "added_tokens": []})
+    return Tokenizer.from_str(bare), regex.compile(steps[0]["pattern"]["Regex"]), ends
+
+
+def _latin(text: str) -> bool:
+    """Whether all characters are below U+0100, where lower case goes by single characters and NFC changes nothing."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class WordEncoder:
     """Token ids of texts, with the ids of recent words kept.
 
     For a tokenizer that drops white space, the ids of a text are those of its
-    words in order, so each word is tokenised once and then looked up.
+    words in order, so each word is tokenised once and then looked up.  Where
+    the tokenizer allows, new words are first cut into their runs of letters,
+    digits and marks: far fewer of these are new.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
+        self.parts = _part_encoder(definition)
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, dtype="<u4").tobytes()
         cuts = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(words) + 1)) * 4
         for word, a, b in zip(words, cuts[:-1].tolist(), cuts[1:].tolist()):
             self.known[word] = ids[a:b]
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        if any(c in text for c in _CONTROLS):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            distinct = set(words)
-            if len(self.known) + len(distinct) > _KNOWN_WORDS:
-                self.known.clear()
-            self._learn([w for w in distinct if w not in self.known])
-            return b"".join(map(self.known.__getitem__, words))
+    def _learn_by_parts(self, words: list[str]) -> None:
+        """Learn words of Latin-1 characters in lower case."""
+        tokenizer, pattern, ends = self.parts
+        cut = list(map(pattern.findall, words))
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        if new:
+            ids = np.array(tokenizer.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)[0].ids,
+                           dtype="<u4")
+            stops = ((np.flatnonzero(ends[ids]) + 1) * 4).tolist()
+            held, start = ids.tobytes(), 0
+            for part, stop in zip(new, stops, strict=True):
+                self.known[part] = held[start:stop]
+                start = stop
+        for word, own in zip(words, cut):
+            if len(own) != 1 or own[0] != word:
+                self.known[word] = b"".join(map(self.known.__getitem__, own))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size > _GROUP_CHARS:
+                yield from self._encode_group(held)
+                held, size = [], 0
+        yield from self._encode_group(held)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        words: list[list[str] | None] = []
+        distinct: dict[bool, set[str]] = {True: set(), False: set()}
+        for text in texts:
+            if any(c in text for c in _CONTROLS):
+                words.append(None)
+                continue
+            lower = text.lower()
+            simple = self.parts is not None and _latin(text) and not any(s in lower for s in self.special)
+            words.append((lower if simple else text).split())
+            distinct[simple].update(words[-1])
+        if len(self.known) + len(distinct[True]) + len(distinct[False]) > _KNOWN_WORDS:
+            self.known.clear()
+        for simple, learn in ((True, self._learn_by_parts), (False, self._learn)):
+            if new := list(distinct[simple].difference(self.known)):
+                learn(new)
+        for text, own in zip(texts, words):
+            if own is None:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            else:
+                yield b"".join(map(self.known.__getitem__, own))
 
 
 def token_pieces(text: Column, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
@@ -79,8 +149,8 @@ def token_pieces(text: Column, tokenizer_json: str, capacity: int = CAPACITY, en
         encoder = WordEncoder(tokenizer_json)
         for texts in batches:
             out = []
-            for text in texts:
-                ids = encoder.encode(text or "") + end
+            for ids in encoder.encode_all(text or "" for text in texts):
+                ids += end
                 out.append([{"start": a // 4, "length": len(ids[a:a + step]) // 4,
                              "ids_crc32": zlib.crc32(ids[a:a + step])} for a in range(0, len(ids), step)])
             yield pd.Series(out, dtype=object)
