@@ -88,13 +88,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow",
         seen = {r["word"]: r["count"] for r in
                 split.select(F.explode(_words(F.concat("host", F.lit("/"), "path"))).alias("word"))
                 .where(F.col("word").isin(wanted)).groupBy("word").count().collect()}
-    index = spark.createDataFrame(
-        [(min(r.words, key=lambda w: (seen.get(w, 0), w)), r.name, r.pattern, r.verdict, r.rank) for r in rules],
-        "word string, name string, pattern string, verdict string, rank int")
+    by_word = [(min(r.words, key=lambda w: (seen.get(w, 0), w)), r.name, r.pattern, r.verdict, r.rank) for r in rules]
+    index = spark.createDataFrame(by_word, "word string, name string, pattern string, verdict string, rank int")
     page = F.struct(F.monotonically_increasing_id().alias("place"), F.col(key).alias("key"), "host", "path")
-    fetched = (split.select(page.alias("page"))
-               .select("page", F.explode_outer(_words(F.concat("page.host", F.lit("/"), "page.path"))).alias("word"))
-               .join(index, "word", "left"))
+    # Only words that index a rule leave their row; a page without any keeps one row.
+    indexed = sorted({word for word, *_ in by_word})
+    known = F.filter(_words(F.concat("page.host", F.lit("/"), "page.path")), lambda w: w.isin(indexed))
+    fetched = split.select(page.alias("page")).select("page", F.explode_outer(known).alias("word")).join(index, "word", "left")
     fits = F.expr("concat(page.host, page.path) rlike pattern")
     best = F.max(F.when(fits, F.struct("rank", "name", "verdict")))
     return (fetched.groupBy("page").agg(best.alias("best"))
