@@ -12,13 +12,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from fraudlens.llm.components import components
 from fraudlens.llm.storage import stored
 from fraudlens.sources.tables import read_table
 
 LEAST_COSINE = 0.95
-TILE = 4_096
+#: Vectors in a block, and numbers in one whose vectors are long; every block is sent once per block that it meets.
+TILE, _TILE_NUMBERS = 8_192, 1 << 23
 _STRIP = 512
 _PAIRS = 200_000
 
@@ -76,17 +78,29 @@ def _vector_key(vector: Column) -> Column:
     return F.md5(F.array_join(vector.cast("array<string>"), ","))
 
 
+def _number_type(nodes: DataFrame) -> type:
+    """Vectors stored in single precision are sent so, which loses nothing and takes half the room."""
+    return np.float32 if isinstance(nodes.schema["vector"].dataType.elementType, FloatType) else np.float64
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, in double precision."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _blocks(nodes: DataFrame) -> DataFrame:
-    """Vectors as unit doubles in blocks of about ``TILE`` vectors of one dimension, one row each."""
+    """Vectors as stored, in blocks of about ``TILE`` vectors of one dimension, one row each."""
+    kind = _number_type(nodes)
 
     def gather(part: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack(part["vector"]).astype(np.float64)
-        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        vectors = np.stack(part["vector"]).astype(kind)
         return pd.DataFrame({"size": [vectors.shape[1]], "nodes": [part["node"].to_numpy(np.int64).tobytes()],
                              "copies": [part["copies"].to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()]})
 
-    sizes = nodes.groupBy(F.size("vector").alias("size")).agg((F.ceil(F.count("*") / TILE)).alias("blocks"))
+    sizes = nodes.groupBy(F.size("vector").alias("size")).agg(
+        F.ceil(F.count("*") / F.least(F.lit(TILE), _TILE_NUMBERS / F.col("size"))).alias("blocks"))
     return (nodes.withColumn("size", F.size("vector")).join(F.broadcast(sizes), "size")
             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")))
             .groupBy("size", "part").applyInPandas(gather, "size int, nodes binary, copies binary, vectors binary"))
@@ -99,6 +113,7 @@ def tile_links(nodes: DataFrame, threshold: float) -> DataFrame:
     Each pair of blocks meets once.  A tile returns at most one row per
     vector, however many links it holds.
     """
+    kind = _number_type(nodes)
     blocks = stored(_blocks(nodes).withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
     names = blocks.select("size", "block")
     meetings = names.withColumnRenamed("block", "left").join(names.withColumnRenamed("block", "right"), "size").where(
@@ -112,7 +127,7 @@ def tile_links(nodes: DataFrame, threshold: float) -> DataFrame:
             for left, right, one, two in batch[["left", "right", "left_block", "right_block"]].itertuples(index=False):
                 (ids_a, copies_a, a), (ids_b, copies_b, b) = [
                     (np.frombuffer(x["nodes"], np.int64), np.frombuffer(x["copies"], np.int64),
-                     np.frombuffer(x["vectors"]).reshape(-1, x["size"])) for x in (one, two)]
+                     unit_vectors(np.frombuffer(x["vectors"], kind).reshape(-1, x["size"]))) for x in (one, two)]
                 i, j = linked_pairs(a, b, threshold)
                 if left == right:
                     i, j = i[i != j], j[i != j]

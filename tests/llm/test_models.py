@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -59,6 +60,8 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     vectors = [v.tolist() for v in x] + odd
     table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
     got = {r["vec_id"]: r for r in embedding_links.link_embeddings(table).collect()}
+    doubles = table.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    assert {r["vec_id"]: r for r in embedding_links.link_embeddings(doubles).collect()} == got
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
     label = np.arange(len(x))
@@ -92,3 +95,18 @@ def test_url_rules(spark):
     assert len(got) == len(want) + 1
     by = {r["page_id"]: tuple(r)[1:] for r in got}
     assert [by[i] for i in range(len(want))] == list(want.values())
+
+
+def test_thousands_of_url_rules_equal_trying_each(spark, words):
+    rng = random.Random(4)
+    names = sorted({f"{rng.choice(words)}.{rng.choice(('net', 'org'))}/{rng.choice(words)}/" for _ in range(3_000)})
+    rules = [url_filter.host_rule("block" if k % 2 else "allow", n) for k, n in enumerate(names)]
+    urls = [f"http://{rng.choice(('', 'www.'))}{rng.choice(names)}{rng.choice(words)}" for _ in range(150)]
+    urls += [f"http://{rng.choice(words)}.net/{rng.choice(words)}/" for _ in range(150)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r["rule"] for r in url_filter.judge_urls(pages, rules).collect()}
+    for i, url in enumerate(urls):
+        fits = [r for r in rules if re.search(r.pattern, url.removeprefix("http://"))]
+        assert got[i] == max(fits, key=lambda r: (r.rank, r.name), default=url_filter.Rule(None, "", (), "", 0)).name
+    assert url_filter.judge_urls(pages.limit(0), rules).isEmpty()
+    assert {r["verdict"] for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
