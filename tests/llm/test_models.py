@@ -105,8 +105,9 @@ def test_thousands_of_url_rules_equal_trying_each(spark, words):
     urls += [f"http://{rng.choice(words)}.net/{rng.choice(words)}/" for _ in range(150)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r["page_id"]: r["rule"] for r in url_filter.judge_urls(pages, rules).collect()}
+    patterns = [(r, re.compile(r.pattern)) for r in rules]
     for i, url in enumerate(urls):
-        fits = [r for r in rules if re.search(r.pattern, url.removeprefix("http://"))]
+        fits = [r for r, pattern in patterns if pattern.search(url.removeprefix("http://"))]
         assert got[i] == max(fits, key=lambda r: (r.rank, r.name), default=url_filter.Rule(None, "", (), "", 0)).name
     assert url_filter.judge_urls(pages.limit(0), rules).isEmpty()
     assert {r["verdict"] for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
