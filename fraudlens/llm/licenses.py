@@ -62,7 +62,8 @@ NOTICES: dict[str, tuple[str, ...]] = {
                      "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "CC-BY-4.0",
                   "Licensed under a Creative Commons Attribution 4.0 International License"),
-    "all-rights-reserved": ("Copyright. All rights reserved. No part may be reproduced without permission",),
+    "all-rights-reserved": ("All rights reserved",
+                            "Copyright. All rights reserved. No part may be reproduced without permission"),
 }
 FAMILIES = tuple(NOTICES)
 SAMPLE_DOCUMENTS = 400
