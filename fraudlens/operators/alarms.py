@@ -1,4 +1,4 @@
-"""Alarm thresholds and review lists from the margins of saved linear classifiers."""
+"""Alarm thresholds, review lists and reasons from the margins of saved linear classifiers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.layouts import layout_columns, layout_features
-from fraudlens.functions.vectors import dot
+from fraudlens.functions.vectors import dot, sigmoid
 from fraudlens.operators.evaluation import cumulative_before, score_counts
 from fraudlens.operators.scoring import linear_model_specs
 
@@ -73,3 +73,38 @@ def daily_review_queue(txns: DataFrame, models: DataFrame, k: int = 100) -> Data
     order = Window.partitionBy("day", "model_id").orderBy(F.desc("margin"), "txn_id")
     return (margins.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("day", "model_id", "rank", "txn_id", "margin", "label"))
+
+
+def alert_reasons(txns: DataFrame, models: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` features that push each flagged transaction most towards fraud, for every saved linear classifier.
+
+    A feature counts by its weight times its scaled value's distance from the
+    mean over all transactions that the model can score.  Only features that
+    push towards fraud are named; ties go to the earlier one.  One pass finds
+    the means, and a second one without a shuffle gives the reasons.
+    """
+    specs = linear_model_specs(models)
+    layouts = sorted({spec["layout"] for spec in specs})
+    if not layouts:
+        return txns.sparkSession.createDataFrame([], "txn_id long, model_id long, rank int, feature string, value double, "
+                                                     "contribution double")
+    usable = {layout: all_finite(layout_columns(layout)) for layout in layouts}
+    means = txns.agg(*[F.avg(F.when(usable[layout], x)).alias(f"{layout}_{i}")
+                       for layout in layouts for i, x in enumerate(layout_features(layout))]).first()
+
+    def reasons(spec: dict) -> Column:
+        names, features = layout_columns(spec["layout"]), layout_features(spec["layout"])
+        margin = dot(spec["weights"], features, spec["intercept"])
+        score = sigmoid(margin) if spec["kind"] == "logistic" else margin
+        pushes = F.array(*[F.struct((F.lit(-float(weight)) * (x - F.lit(means[f"{spec['layout']}_{i}"]).cast("double"))).alias("against"),
+                                    F.lit(i).alias("place"), F.lit(name).alias("feature"), F.col(name).alias("value"))
+                           for i, (name, x, weight) in enumerate(zip(names, features, spec["weights"]))])
+        most = F.slice(F.sort_array(F.filter(pushes, lambda push: push["against"] < 0)), 1, k)
+        named = F.transform(most, lambda push, at: F.struct(
+            F.lit(int(spec["model_id"])).cast("long").alias("model_id"), (at + 1).cast("int").alias("rank"),
+            push["feature"].alias("feature"), push["value"].alias("value"), (-push["against"]).alias("contribution")))
+        return F.when(usable[spec["layout"]] & (score > float(spec["threshold"])), named)
+
+    # Models that do not flag a row give null here.
+    every = F.flatten(F.filter(F.array(*map(reasons, specs)), lambda named: named.isNotNull()))
+    return txns.select("txn_id", F.inline(every))

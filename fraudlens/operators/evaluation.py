@@ -75,6 +75,30 @@ def area_under_pr(pairs: DataFrame) -> DataFrame:
     return _with_areas(confusion_counts(pairs)).select("model_id", "pr_area")
 
 
+#: Chi-square with one degree of freedom exceeds this in 5% of cases by chance.
+CHI2_LIMIT = 3.841
+
+
+def compare_model_pairs(pairs: DataFrame) -> DataFrame:
+    """Whether one of every two models really predicts better on the transactions that both have scored.
+
+    McNemar's test: only transactions that just one of the two gets right
+    count.  A transaction's verdicts, one a model, meet in one row.
+    """
+    known = _labelled(pairs).where(F.col("label").isin(0.0, 1.0))
+    verdict = F.struct("model_id", (F.col("label") == F.col("prediction")).alias("right"))
+    both = (known.groupBy("txn_id").agg(F.collect_list(verdict).alias("verdicts")).where(F.size("verdicts") > 1)
+            .select(F.explode("verdicts").alias("a"), "verdicts").select("a", F.explode("verdicts").alias("b"))
+            .where("a.model_id < b.model_id"))
+    counts = (both.groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b"))
+              .agg(F.count("*").alias("n"), F.count_if(F.expr("a.right and not b.right")).alias("only_a_right"),
+                   F.count_if(F.expr("b.right and not a.right")).alias("only_b_right")))
+    a, b = F.col("only_a_right"), F.col("only_b_right")
+    better = F.when(F.col("chi2") > CHI2_LIMIT, F.when(a > b, F.col("model_a")).otherwise(F.col("model_b")))
+    return (counts.withColumn("chi2", F.when(a + b > 0, (a - b) * (a - b) / (a + b)))
+            .withColumn("better", better))
+
+
 METRIC_NAMES = ["n", "error_rate", "tp", "fp", "fn", "tn", "roc_area", "pr_area"]
 
 

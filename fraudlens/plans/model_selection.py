@@ -39,6 +39,10 @@ def review_queue(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return alarms.daily_review_queue(transactions(spark, root), linear_models(spark, root), k)
 
 
+def alert_reasons(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return alarms.alert_reasons(transactions(spark, root), linear_models(spark, root), k)
+
+
 def _fit(rows: DataFrame, penalty: float, fraud_weight: float):
     """Weighted mean log loss plus ``penalty / 2 * |w|^2`` on the scaled features as they are."""
     weighted = rows.withColumn("weight", F.when(F.col(LABEL) == 1, fraud_weight).otherwise(1.0))

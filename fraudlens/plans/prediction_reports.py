@@ -8,8 +8,10 @@ same results for DuckDB over the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.operators import evaluation as EV
+from fraudlens.operators.ranking import review_capacity
 from fraudlens.sources.tables import stored_predictions, transactions
 
 
@@ -147,3 +149,40 @@ FROM p GROUP BY model_id"""
 
 def roc_area_binned(spark: SparkSession, root: str, max_thresholds: int = 1000) -> DataFrame:
     return EV.roc_area_binned(pairs(spark, root), max_thresholds)
+
+
+def model_pair_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """For every two stored models: does one predict better on the transactions both have scored?"""
+    return EV.compare_model_pairs(pairs(spark, root))
+
+
+MODEL_PAIR_COMPARISON_SQL = f"""WITH {LATEST_PAIRS_CTE},
+verdicts AS (SELECT txn_id, model_id, label = prediction AS good FROM labelled WHERE label IN (0, 1)),
+counts AS (
+  SELECT a.model_id AS model_a, b.model_id AS model_b, count(*) AS n,
+         count(*) FILTER (WHERE a.good AND NOT b.good) AS only_a_right,
+         count(*) FILTER (WHERE b.good AND NOT a.good) AS only_b_right
+  FROM verdicts a JOIN verdicts b ON a.txn_id = b.txn_id AND a.model_id < b.model_id GROUP BY ALL),
+tested AS (
+  SELECT *, CASE WHEN only_a_right + only_b_right > 0
+                 THEN (only_a_right - only_b_right) ** 2 / (only_a_right + only_b_right) END AS chi2 FROM counts)
+SELECT *, CASE WHEN chi2 > 3.841 THEN if(only_a_right > only_b_right, model_a, model_b) END AS better FROM tested"""
+
+
+def review_capacity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud cases and money that each stored model finds if only its most suspicious transactions are reviewed."""
+    labels = transactions(spark, root).select("txn_id", F.col("Class").alias("label"), F.col("Amount").alias("amount"))
+    latest = EV.latest_predictions(stored_predictions(spark, root))
+    return review_capacity(latest.join(labels, "txn_id").select("model_id", "txn_id", "score", "label", "amount"))
+
+
+REVIEW_CAPACITY_SQL = f"""WITH {LATEST_PAIRS_CTE},
+placed AS (
+  SELECT l.model_id, t.Class AS label, coalesce(t.Amount, 0) AS amount,
+         row_number() OVER (PARTITION BY l.model_id ORDER BY l.score DESC, l.txn_id) AS place,
+         count(*) OVER (PARTITION BY l.model_id) AS size
+  FROM latest l JOIN card_txn t ON t.txn_id = l.txn_id WHERE l.score IS NOT NULL AND t.Class IN (0, 1)),
+steps AS (SELECT unnest([1, 2, 5, 10, 20, 50, 100]) AS percent)
+SELECT model_id, percent, count(*) AS n_reviewed, count(*) FILTER (WHERE label = 1) AS n_fraud,
+       coalesce(sum(amount) FILTER (WHERE label = 1), 0) AS fraud_amount
+FROM placed, steps WHERE place <= (percent * size + 99) // 100 GROUP BY model_id, percent"""

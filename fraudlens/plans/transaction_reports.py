@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.functions.layouts import AMOUNT_DIVISOR, TXN_COLUMNS, V_COLUMNS, V_DIVISORS
+from fraudlens.functions.layouts import AMOUNT_DIVISOR, P4_NAMES, TXN_COLUMNS, V_COLUMNS, V_DIVISORS
 from fraudlens.operators import features as FE
 from fraudlens.operators import profiling as PR
 from fraudlens.operators import sampling as SA
+from fraudlens.operators.ranking import rank_features
 from fraudlens.sources.tables import transactions
 
 SPLIT_U_SQL = ("CAST(CAST(concat('0x', substr(md5(concat(CAST(txn_id AS VARCHAR), ':split')), 1, 8)) "
@@ -165,3 +166,28 @@ SELECT_COMPONENTS_SQL = f"""
 SELECT txn_id, Class AS label, Time AS time, Amount / {AMOUNT_DIVISOR} AS scaled_amount FROM card_txn
 WHERE Time IS NOT NULL AND Amount IS NOT NULL AND Class IS NOT NULL
 """
+
+
+def feature_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """All 30 features ranked by how well each alone separates fraud, to choose inputs of small models."""
+    return rank_features(transactions(spark, root), P4_NAMES)
+
+
+FEATURE_RANKING_SQL = f"""
+WITH names AS (SELECT unnest({P4_NAMES}) AS feature),
+vals AS (SELECT feature, x, Class AS label FROM (UNPIVOT card_txn ON {", ".join(P4_NAMES)} INTO NAME feature VALUE x)
+         WHERE isfinite(x) AND Class IN (0, 1)),
+counts AS (SELECT feature, x, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n
+           FROM vals GROUP BY feature, x),
+running AS (SELECT *, sum(p) OVER upto AS p_upto, sum(n) OVER upto AS n_upto, sum(p) OVER every AS p_all, sum(n) OVER every AS n_all
+            FROM counts WINDOW upto AS (PARTITION BY feature ORDER BY x), every AS (PARTITION BY feature)),
+measured AS (
+  SELECT feature, CAST(max(p_all) AS BIGINT) AS n_fraud, CAST(max(n_all) AS BIGINT) AS n_genuine,
+         CASE WHEN max(p_all) > 0 AND max(n_all) > 0
+              THEN sum(p * (n_upto - n / 2)) / max(CAST(p_all AS DOUBLE) * n_all) END AS roc_area,
+         CASE WHEN max(p_all) > 0 AND max(n_all) > 0 THEN max(abs(p_upto / p_all - n_upto / n_all)) END AS ks
+  FROM running GROUP BY feature)
+SELECT feature, coalesce(n_fraud, 0) AS n_fraud, coalesce(n_genuine, 0) AS n_genuine, roc_area, ks,
+       CASE WHEN ks IS NOT NULL THEN 1 + (SELECT count(*) FROM measured o WHERE o.ks > m.ks + 1e-9) END AS rank
+FROM names LEFT JOIN measured m USING (feature)
+"""

@@ -82,6 +82,29 @@ def test_review_queue_equals_full_ranking(spark, sf001, tables):
     assert "Partial" in physical and "Final" in physical
 
 
+def test_alert_reasons_equal_a_plain_ranking(spark, tables):
+    txns, models, plain, plain_models = tables
+    got = {(r["txn_id"], r["model_id"], r["rank"]): r for r in alarms.alert_reasons(txns, models).collect()}
+    want = 0
+    for _, model in plain_models.iterrows():
+        rows = plain_margins(plain, model)
+        names = P4_NAMES if model["layout"] == "p4" else ["Time", "Amount"]
+        scaled = rows[names].to_numpy() / [fixed_divisors(model["layout"])[n] for n in names]
+        pushes = (scaled - scaled.mean(axis=0)) * model["weights"]
+        with np.errstate(over="ignore"):
+            score = 1 / (1 + np.exp(-rows["margin"])) if model["kind"] == "logistic" else rows["margin"]
+        for at in np.flatnonzero(score > model["threshold"]):
+            best = sorted(pushes[at][pushes[at] > 0], reverse=True)[:3]
+            want += len(best)
+            for rank, push in enumerate(best, 1):
+                row = got[rows["txn_id"].iat[at], model["model_id"], rank]
+                assert row["contribution"] == pytest.approx(push, rel=1e-6)
+                assert row["value"] == rows[row["feature"]].iat[at]
+    assert len(got) == want > 0
+    assert alarms.alert_reasons(txns.where("txn_id < 0"), models).count() == 0
+    assert alarms.alert_reasons(txns, models.where("model_id < 0")).count() == 0
+
+
 def test_cross_validation_saves_the_best_setting(spark, tables, scratch):
     txns = tables[0]
     rows = model_selection.select_logistic(txns, scratch, penalties=[0.01], fraud_weights=[1.0, 20.0]).collect()
