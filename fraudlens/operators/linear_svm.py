@@ -13,20 +13,34 @@ stage is within ``5e-5`` of the exact objective.
 
 Every function, gradient and Hessian evaluation is one Spark aggregation
 over the rows (``1 + d + d(d+1)/2`` sums); only those sums reach the
-driver, which solves a ``d x d`` system.  Features are rescaled by their
+driver, which solves a ``d x d`` system.  With many features, an expression
+per sum would be too much generated code, so each partition multiplies its
+rows as one matrix and the partitions' sums are added by place.  Features are rescaled by their
 root mean square for conditioning, with the penalty rescaled to match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SMOOTHING_STAGES = (0.1, 1e-3, 1e-4)
+#: With more features than this, sums are formed by matrix products.
+EXPRESSION_FEATURES = 8
+
+
+def smoothed_sums(x: np.ndarray, s: np.ndarray, w: np.ndarray, delta: float) -> np.ndarray:
+    """Sums over rows ``x`` with signs ``s``: the smoothed hinge, its gradient, then its curvature by rows."""
+    short = 1.0 - s * (x @ w)
+    curved = (short > 0) & (short < delta)
+    loss = np.where(curved, short * short / (2 * delta), np.maximum(short - delta / 2, 0.0))
+    slope = -np.clip(short / delta, 0.0, 1.0)
+    return np.concatenate([[loss.sum()], (slope * s) @ x, (x[curved].T @ x[curved]).ravel() / delta])
 
 
 def _dot(w: np.ndarray, xs: Sequence[Column]) -> Column:
@@ -53,6 +67,8 @@ class _Problem:
 
     def evaluate(self, w: np.ndarray, delta: float) -> tuple[float, np.ndarray, np.ndarray]:
         """Smoothed objective, gradient and Hessian at ``w`` (scaled space), in one pass."""
+        if self.d > EXPRESSION_FEATURES:
+            return self._evaluate_by_matrix(w, delta)
         z = self.s * _dot(w, self.xs)
         lo = 1.0 - delta
         h = (F.when(z >= 1.0, F.lit(0.0))
@@ -77,6 +93,22 @@ class _Problem:
                 hess[k, j] += v
         return obj, grad, hess
 
+    def _evaluate_by_matrix(self, w: np.ndarray, delta: float) -> tuple[float, np.ndarray, np.ndarray]:
+        def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 + len(w) + len(w) ** 2)
+            for batch in batches:
+                *x, s = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+                total += smoothed_sums(np.column_stack(x), s, w, delta)
+            yield pa.record_batch({"place": pa.array(np.arange(len(total))), "total": pa.array(total)})
+
+        scaled = self.df.select(*[x.alias(f"x{j}") for j, x in enumerate(self.xs)], self.s.alias("s"))
+        sums = scaled.mapInArrow(partition_sums, "place long, total double").groupBy("place").agg(F.sum("total").alias("total"))
+        mean = np.zeros(1 + self.d + self.d ** 2)
+        for row in sums.collect():
+            mean[row["place"]] = row["total"] / self.n
+        loss, grad, hess = mean[0], mean[1:1 + self.d], mean[1 + self.d:].reshape(self.d, self.d)
+        return (float(loss + 0.5 * np.sum(self.penalty * w * w)), grad + self.penalty * w, hess + np.diag(self.penalty))
+
 
 def fit_linear_svm(df: DataFrame, feature_cols: Sequence[str], label_col: str = "label",
                    reg: float = 0.01, max_steps: int = 100, tol: float = 1e-10) -> np.ndarray:

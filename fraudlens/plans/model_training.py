@@ -63,6 +63,12 @@ def svm_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(coefficient_rows(clf, P3_NAMES), COEFFICIENT_SCHEMA)
 
 
+def wide_svm_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """The same SVM over all 30 features."""
+    clf = fit_classifier(_train_part(spark, root, "p4"), "svm", "p4")
+    return spark.createDataFrame(coefficient_rows(clf, P4_NAMES), COEFFICIENT_SCHEMA)
+
+
 def tree_table(spark: SparkSession, clf: FraudClassifier, work_dir: str) -> DataFrame:
     """The fitted ensemble as a node table: heap node ids (root 1, children 2n, 2n+1).
 

@@ -39,7 +39,7 @@ from fraudlens.session import new_work_dir
 N_FIELDS = len(TXN_COLUMNS)
 
 
-def _relative_name(path: Column, root: str) -> Column:
+def relative_name(path: Column, root: str) -> Column:
     """The file path relative to the export root, whatever URI form it arrives in.
 
     Spark gives paths as encoded URIs, where a plus sign stands for itself.
@@ -72,7 +72,7 @@ def number_lines(positioned: DataFrame, root: str, keep: Sequence[str] = ()) ->
     offsets.write.parquet(stored)
     offsets = spark.read.schema(offsets.schema).parquet(stored)
     return (positioned.join(offsets, ["path", "split_start"])
-            .select(_relative_name(F.col("path"), root).alias("file_name"),
+            .select(relative_name(F.col("path"), root).alias("file_name"),
                     (F.col("offset") + (F.col("rid") - F.col("first_rid")) + 1).cast("int").alias("line_no"),
                     "line", *keep))
 

@@ -13,7 +13,7 @@ from fraudlens.functions.parsing import csv_fields
 from fraudlens.functions.vectors import nearest_centre
 from fraudlens.operators import evaluation
 from fraudlens.plans import incremental, model_training
-from fraudlens.sources.csv_export import _relative_name
+from fraudlens.sources.csv_export import relative_name
 
 
 def test_score_areas_are_exact_and_repeatable(spark):
@@ -64,7 +64,7 @@ def test_hundred_centres_plan_quickly_and_ties_go_to_the_first(spark):
     ("hdfs://name:8020/data/in", "hdfs://name:8020/data/in/x/a.csv"), ("/data/in", "hdfs://name:8020/data/in/x/a.csv"),
     ("s3a://bucket/in/", "s3a://bucket/in/x/a.csv"), ("/data/in", "file:///data/in/x/a.csv")])
 def test_file_names_are_relative_in_any_store(spark, root, path):
-    assert spark.range(1).select(_relative_name(F.lit(path), root)).first()[0] == "x/a.csv"
+    assert spark.range(1).select(relative_name(F.lit(path), root)).first()[0] == "x/a.csv"
 
 
 def test_commas_inside_quotes_stay_in_their_field(spark):

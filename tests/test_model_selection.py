@@ -33,6 +33,17 @@ def plain_margins(txns, model):
     return rows.assign(margin=rows[names].to_numpy() / [divisors[n] for n in names] @ model["weights"] + model["intercept"])
 
 
+def plain_logistic(x, y, weight, penalty):
+    """Intercept and weights with the least weighted mean log loss plus ``penalty / 2 * |w|^2``."""
+    x, beta = np.hstack([np.ones((len(x), 1)), x]), np.zeros(x.shape[1] + 1)
+    ridge = np.diag([0.0] + [penalty] * (x.shape[1] - 1))
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ beta))
+        curvature = (x * (weight * p * (1 - p))[:, None]).T @ x / weight.sum() + ridge
+        beta = beta - np.linalg.solve(curvature, x.T @ (weight * (p - y)) / weight.sum() + ridge @ beta)
+    return beta
+
+
 def test_thresholds_equal_brute_force(spark, sf001, tables):
     _, _, txns, models = tables
     got = {r["model_id"]: r for r in model_selection.choose_alarm_thresholds(spark, sf001).collect()}
@@ -113,19 +124,109 @@ def test_cross_validation_saves_the_best_setting(spark, tables, scratch):
     assert {r["n"] for r in rows} == {len(plain)} and [r["best"] for r in rows].count(True) == 1
     assert max(rows, key=lambda r: r["f1"])["best"]
     x = plain[P4_NAMES].to_numpy() / [fixed_divisors("p4")[n] for n in P4_NAMES]
-    x, y = np.hstack([np.ones((len(x), 1)), x]), plain["Class"].to_numpy()
+    y = plain["Class"].to_numpy()
     fold = np.array([int(3 * unit(i, "fold")) for i in plain["txn_id"]])
     for r in rows:
-        weight, ridge, tp, fp = np.where(y == 1, r["fraud_weight"], 1.0), np.diag([0.0] + [r["penalty"]] * 30), 0, 0
+        weight, tp, fp = np.where(y == 1, r["fraud_weight"], 1.0), 0, 0
         for k in range(3):
-            a, b, w, beta = x[fold != k], y[fold != k], weight[fold != k], np.zeros(31)
-            for _ in range(60):
-                p = 1 / (1 + np.exp(-a @ beta))
-                curvature = (a * (w * p * (1 - p))[:, None]).T @ a / w.sum() + ridge
-                beta = beta - np.linalg.solve(curvature, a.T @ (w * (p - b)) / w.sum() + ridge @ beta)
-            flagged = x[fold == k] @ beta > 0
+            beta = plain_logistic(x[fold != k], y[fold != k], weight[fold != k], r["penalty"])
+            flagged = beta[0] + x[fold == k] @ beta[1:] > 0
             tp, fp = tp + (flagged & (y[fold == k] == 1)).sum(), fp + (flagged & (y[fold == k] == 0)).sum()
         assert abs(r["tp"] - tp) <= 2 and abs(r["fp"] - fp) <= 2
     saved = FraudClassifier.load(scratch)
     assert saved.predict(txns.where("V1 is not null").limit(5)).columns[-2:] == ["score", "prediction"]
     assert model_selection.select_logistic(txns.where("txn_id < 0"), f"{scratch}-none").where("n > 0").count() == 0
+
+
+def plain_isotonic(margin, label):
+    """Distinct margins with the values of the closest non-decreasing function."""
+    x, at = np.unique(margin, return_inverse=True)
+    blocks = []
+    for n, total in zip(np.bincount(at), np.bincount(at, label)):
+        blocks.append([total, n, 1])
+        while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
+            last = blocks.pop()
+            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
+    return x, np.concatenate([[total / n] * width for total, n, width in blocks])
+
+
+def test_calibration_equals_plain_pooling(spark, sf001, tables, scratch):
+    _, _, txns, models = tables
+    got = {r["model_id"]: r for r in model_selection.calibrate_probabilities(spark, sf001, scratch).collect()}
+    logistic = models[models["kind"] == "logistic"]
+    assert set(got) == set(logistic["model_id"])
+    for _, model in logistic.iterrows():
+        rows = plain_margins(txns[txns["Class"].isin([0, 1])], model)
+        training = np.array([unit(i, "split") < 0.7 for i in rows["txn_id"]])
+        m, y = rows["margin"].to_numpy(), rows["Class"].to_numpy()
+        x, g = plain_isotonic(m[training], y[training])
+        row = got[model["model_id"]]
+        assert (row["n_train"], row["n_test"]) == (training.sum(), (~training).sum())
+        assert row["brier_after"] == pytest.approx(np.mean((np.interp(m[~training], x, g) - y[~training]) ** 2), rel=1e-6)
+        with np.errstate(over="ignore"):
+            assert row["brier_before"] == pytest.approx(np.mean((1 / (1 + np.exp(-m[~training])) - y[~training]) ** 2), rel=1e-6)
+    curve = spark.read.parquet(scratch).where(F.col("model_id") == int(logistic["model_id"].iat[0])).orderBy("margin").toPandas()
+    assert curve["probability"].is_monotonic_increasing and curve["probability"].between(0, 1).all()
+
+
+def test_calibration_pools_equal_margins(spark, scratch):
+    rows = [(1, 0.0, 1.0, True), (1, 0.0, 0.0, True), (1, 2.0, 1.0, True), (1, 1.0, 1.0, False), (1, -5.0, 0.0, False),
+            (2, 1.0, 1.0, True), (3, 1.0, 1.0, False)]
+    from fraudlens.operators.calibration import calibrate
+    scored = spark.createDataFrame(rows, "model_id long, margin double, label double, training boolean")
+    row, = calibrate(scored, scratch).collect()
+    assert (row["model_id"], row["n_train"], row["n_test"]) == (1, 3, 2)
+    assert row["brier_after"] == pytest.approx((0.25**2 + 0.5**2) / 2)
+    assert calibrate(scored.where("model_id > 3"), f"{scratch}-none").count() == 0
+
+
+def test_replay_trains_on_earlier_periods_only(spark, tables):
+    txns, _, plain, _ = tables
+    half_days = model_selection.replay_logistic(txns, seconds=43_200).orderBy("period").collect()
+    plain = plain[np.isfinite(plain[P4_NAMES]).all(axis=1) & plain["Class"].isin([0, 1])]
+    period = plain["Time"] // 43_200
+    assert [(r["period"], r["n_train"], r["n_test"]) for r in half_days] == [
+        (k, (period < k).sum(), (period == k).sum()) for k in (1, 2, 3)]
+    x, y = plain[P4_NAMES].to_numpy() / [fixed_divisors("p4")[n] for n in P4_NAMES], plain["Class"].to_numpy()
+    for r in half_days:
+        assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_test"]
+        before, now = period < r["period"], period == r["period"]
+        beta = plain_logistic(x[before], y[before], np.ones(before.sum()), 0.0001)
+        flagged = beta[0] + x[now] @ beta[1:] > 0
+        assert abs(r["tp"] - (flagged & (y[now] == 1)).sum()) <= 1 and abs(r["fp"] - (flagged & (y[now] == 0)).sum()) <= 1
+        assert r["tp"] + r["fn"] == plain.loc[period == r["period"], "Class"].sum()
+    # Later labels change nothing; training rows of one label predict that label.
+    turned = txns.withColumn("Class", F.when(F.col("Time") < 43_200, 0.0).when(F.col("Time") < 86_400, F.col("Class"))
+                             .otherwise(1 - F.col("Class")))
+    one = model_selection.replay_logistic(turned, seconds=43_200).where("period = 1").first()
+    assert (one["tp"], one["fp"]) == (0, 0)
+    again = txns.withColumn("Class", F.when(F.col("Time") < 86_400, F.col("Class")).otherwise(1 - F.col("Class")))
+    assert model_selection.replay_logistic(again, seconds=43_200).where("period = 1").first() == half_days[0]
+    assert model_selection.replay_logistic(txns.where("txn_id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("share", [100, 10**9], ids=["bounded", "no first look"])
+def test_similar_cases_equal_all_distances(spark, tables, monkeypatch, share):
+    from fraudlens.operators import similar_cases
+    monkeypatch.setattr(similar_cases, "FIRST_LOOK", share)
+    txns, _, plain, _ = tables
+    # Some labels are taken away, so that copies and ties meet.
+    hidden = txns.withColumn("Class", F.when(F.col("txn_id") % 50 != 7, F.col("Class")))
+    names = [n for n in P4_NAMES if n.startswith("V")]
+    plain = plain[np.isfinite(plain[names]).all(axis=1)]
+    x = plain[names].to_numpy() / [fixed_divisors("p4")[n] for n in names]
+    open_case = (plain["txn_id"] % 50 == 7).to_numpy() | plain["Class"].isna().to_numpy()
+    ids, label = plain["txn_id"].to_numpy(), plain["Class"].to_numpy()
+    got = {(r["txn_id"], r["rank"]): r for r in similar_cases.similar_cases(hidden, 4).collect()}
+    assert len(got) == 4 * open_case.sum() > 0
+    labels = dict(zip(ids, label))
+    for case, place in zip(ids[open_case], x[open_case]):
+        apart = np.sqrt(((x[~open_case] - place) ** 2).sum(axis=1))
+        for rank, at in enumerate(np.lexsort([ids[~open_case], apart])[:4], 1):
+            row = got[case, rank]
+            assert row["distance"] == pytest.approx(apart[at], rel=1e-9, abs=1e-12) and row["label"] == labels[row["similar_txn_id"]]
+            if apart[at] == 0:
+                assert row["similar_txn_id"] == ids[~open_case][at]
+    assert similar_cases.similar_cases(hidden.where("txn_id < 0")).count() == 0
+    few = similar_cases.similar_cases(hidden.where(F.col("txn_id").isin(ids[open_case][:1].tolist() + ids[~open_case][:2].tolist())))
+    assert few.count() == 2

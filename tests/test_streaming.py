@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.functions.layouts import AMOUNT_DIVISOR
-from fraudlens.streaming import drift, jobs, online, online_logistic, source
+from fraudlens.streaming import drift, jobs, online, online_logistic, resends, source
 from tests.helpers import deliver
 
 
@@ -255,3 +255,25 @@ def test_input_drift_matches_hand_count(spark, scratch):
     assert got["Time"]["n"] == got["Amount"]["n"] == 4
     assert got["Time"]["drift"] == pytest.approx(index([2, 1, 0, 1], [1, 1, 0, 0]))
     assert got["Amount"]["drift"] == pytest.approx(index([1, 1, 1, 0, 1], [1, 0, 1, 0, 0]))
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4, 5, 6, 7), (7, 5, 6, 3, 4, 1, 2, 0)], ids=["as sent", "turned"])
+def test_resent_files_are_found_in_any_landing_order(spark, scratch, order):
+    files = [("vec2/train/a.txt", ["1 2", "", "3 4"], 5), ("vec2/train/a-again.txt", ["1 2", "", "3 4"], 9),
+             ("vec2/train/z late.txt", ["1 2", "", "3 4"], 9), ("vec2/test/a.txt", ["1 2", "", "3 4"], 1),
+             ("vec2/train/b.txt", ["1 2", "3 4", ""], 2), ("vec2/train/c.txt", ["1 2", "3 4"], 3),
+             ("vec2/train/d.txt", ["1 2 ", "3 4"], 4), ("vec2/train/blank.txt", [""], 4)]
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for wave in (order[:5], order[5:]):
+        for i in wave:
+            deliver(landing, *files[i])
+        rows = resends.filter_resends(spark, landing, out, files_per_batch=2).collect()
+    copies = {"vec2/train/a-again.txt": "vec2/train/a.txt", "vec2/train/z late.txt": "vec2/train/a.txt"}
+    assert {(r["feed"], r["dir"], r["file_name"], r["n_lines"], r["copy_of"]) for r in rows} == {
+        (*name.split("/")[:2], name, len(lines), copies.get(name)) for name, lines, _ in files}
+    assert len(rows) == len(files)
+    clean = {}
+    for r in spark.read.parquet(f"{out}/lines").orderBy("file_name", "line_no").collect():
+        clean.setdefault((r["dir"], r["file_name"]), []).append(r["line"])
+    assert sorted((d, lines) for (d, _), lines in clean.items()) == sorted(
+        (name.split("/")[1], lines) for name, lines, _ in files if name not in copies)

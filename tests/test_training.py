@@ -91,6 +91,28 @@ def test_svm_objective_near_minimum(spark, data_root, folder):
     assert got <= best * 1.01 + 1e-12
 
 
+def test_wide_svm_objective_near_minimum(spark, sf001):
+    rows = MT.wide_svm_coefficients(spark, sf001).collect()
+    assert [r["feature"] for r in rows] == layout_columns("p4")
+    x, y = _matrix(MT._train_part(spark, sf001, "p4"), "p4")
+    w, signed = np.array([r["coefficient"] for r in rows]), (2 * y - 1)[:, None] * x
+    # Any row weights from 0 to 1 give a lower bound of the objective (its dual).
+    alpha = np.clip((1 - signed @ w) / 1e-4, 0, 1)
+    bound = alpha.mean() - 0.005 * np.sum((alpha @ signed / (0.01 * len(y))) ** 2)
+    assert bound <= _hinge_objective(w, x, y) <= bound * 1.01
+
+
+def test_wide_sums_equal_the_expressions(spark):
+    from fraudlens.operators import linear_svm
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(300, 3)), rng.integers(0, 2, 300).astype(float)
+    df = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], "a double, b double, c double, label double")
+    problem = linear_svm._Problem(df, ["a", "b", "c"], "label", 0.01)
+    for w, delta in [(np.zeros(3), 0.1), (np.array([0.5, -0.2, 1.0]), 0.1), (np.array([2.0, 1.0, -1.0]), 1.5)]:
+        for one, two in zip(problem.evaluate(w, delta), problem._evaluate_by_matrix(w, delta)):
+            assert np.asarray(one) == pytest.approx(np.asarray(two), rel=1e-9, abs=1e-12)
+
+
 def test_kmeans_golden_case(spark):
     df = spark.createDataFrame([(0.0, 0.0), (2.0, 2.0), (10.0, 10.0), (12.0, 12.0)], "Amount double, Time double")
     cols = ["Amount", "Time", "Time"]
