@@ -7,12 +7,12 @@ scores the held-out lines, saves the model with its feature scaling,
 reloads it and checks that the reloaded model predicts exactly the same,
 and writes a one-row metrics table.  The capped variants keep only the
 first lines in file order (of the exports, of the data lines, or of each
-split part) through distributed cuts.
+split part) through distributed cuts, and parse no more files than they need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from fraudlens.functions.curves import pr_area_from_counts, roc_area_from_counts
 from fraudlens.functions.hashing import split_part, unit_hash
 from fraudlens.functions.layouts import TXN_COLUMNS
 from fraudlens.operators.training import FraudClassifier, fit_classifier
-from fraudlens.sources.csv_export import classify_lines, first_lines, read_export_lines
+from fraudlens.sources.csv_export import classify_lines, export_files, first_lines, read_export_lines
 
 METRICS_SCHEMA = ("n_train bigint, n_test bigint, test_error double, "
                   "tp bigint, fp bigint, fn bigint, tn bigint")
@@ -29,8 +29,18 @@ METRICS_SCHEMA = ("n_train bigint, n_test bigint, test_error double, "
 ROW_KEY = ["file_name", "line_no"]
 
 
-def parse_exports(spark: SparkSession, export_root: str, out_root: str,
-                  weights: Sequence[float] = (0.7, 0.3)) -> DataFrame:
+def _write_parsed(lines: DataFrame, path: str, weights: Sequence[float], mode: str) -> None:
+    is_data = F.col("kind") == "data"
+    values = [F.when(is_data, F.get(F.col("fields"), i).cast("double")).alias(c)
+              for i, c in enumerate(TXN_COLUMNS)]
+    part = F.when(is_data, split_part(unit_hash(F.col("line"), "split"), weights)).alias("part")
+    (classify_lines(lines).select(*ROW_KEY, "kind", "reason", F.col("field").cast("int").alias("field"),
+                                  F.when(F.col("kind") == "bad", F.col("line")).alias("line"), *values, part)
+     .write.mode(mode).partitionBy("kind").parquet(path))
+
+
+def parse_exports(spark: SparkSession, export_root: str, out_root: str, weights: Sequence[float] = (0.7, 0.3),
+                  enough: Callable[[DataFrame], bool] | None = None) -> DataFrame:
     """Parse the exports once and write every classified line to ``<out>/lines``.
 
     The table is partitioned by kind: ``kind=bad`` is the quarantine (file,
@@ -38,19 +48,28 @@ def parse_exports(spark: SparkSession, export_root: str, out_root: str,
     holds the typed fields and the line's split part (a hash of its text).
     Later steps read this table, never the exports, so the regular-expression
     parse runs once, and a lost executor costs a re-read, not a re-parse.
+
+    With ``enough``, files are parsed in file order, each time four times as
+    many as before, until it accepts the table so far; later files are never
+    opened.
     """
     path = f"{out_root}/lines"
-    classified = classify_lines(read_export_lines(spark, export_root))
-    is_data = F.col("kind") == "data"
-    values = [F.when(is_data, F.get(F.col("fields"), i).cast("double")).alias(c)
-              for i, c in enumerate(TXN_COLUMNS)]
-    part = F.when(is_data, split_part(unit_hash(F.col("line"), "split"), weights)).alias("part")
-    (classified.select(*ROW_KEY, "kind", "reason", F.col("field").cast("int").alias("field"),
-                       F.when(F.col("kind") == "bad", F.col("line")).alias("line"), *values, part)
-     .write.mode("overwrite").partitionBy("kind").parquet(path))
+    files = export_files(spark, export_root) if enough else []
+    if not files:
+        _write_parsed(read_export_lines(spark, export_root), path, weights, "overwrite")
+        return spark.read.parquet(path)
+    taken, step = 0, 1
+    while taken == 0 or (taken < len(files) and not enough(spark.read.parquet(path))):
+        lines = read_export_lines(spark, export_root, files=files[taken:taken + step])
+        _write_parsed(lines, path, weights, "append" if taken else "overwrite")
+        taken, step = taken + step, 4 * step
     return spark.read.parquet(path)
 
 
+def _holds(n: int, condition: str = "true") -> Callable[[DataFrame], bool]:
+    return lambda parsed: parsed.where(condition).count() >= n
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """The bad lines of a parsed export table."""
     return parsed.where(F.col("kind") == "bad").select(*ROW_KEY, "reason", "field", "line")
@@ -131,7 +150,8 @@ def logreg_holdout(spark: SparkSession, export_root: str, out_root: str) -> Data
 def logreg_holdout_capped(spark: SparkSession, export_root: str, out_root: str,
                           caps: Sequence[int] = (180_000, 78_000)) -> DataFrame:
     """As ``logreg_holdout``, keeping the first training and test lines in file order."""
-    data = data_rows(parse_exports(spark, export_root, out_root))
+    full = [_holds(n, f"part = '{part}'") for n, part in zip(caps, ("train", "test"))]
+    data = data_rows(parse_exports(spark, export_root, out_root, enough=lambda parsed: all(has(parsed) for has in full)))
     return run_holdout(spark, data, "logistic", "p4", out_root, caps=caps)
 
 
@@ -144,7 +164,7 @@ def svm_holdout(spark: SparkSession, export_root: str, out_root: str) -> DataFra
 def svm_holdout_first_data_lines(spark: SparkSession, export_root: str, out_root: str,
                                  n: int = 1000) -> DataFrame:
     """The SVM experiment on the first ``n`` data lines in file order."""
-    parsed = parse_exports(spark, export_root, out_root)
+    parsed = parse_exports(spark, export_root, out_root, enough=_holds(n, "kind = 'data'"))
     head = first_lines(parsed, n, only_kind="data")
     return run_holdout(spark, data_rows(head), "svm", "p3", out_root)
 
@@ -158,7 +178,7 @@ def forest_holdout(spark: SparkSession, export_root: str, out_root: str, seed: i
 def forest_holdout_first_lines(spark: SparkSession, export_root: str, out_root: str,
                                n: int = 100_000, seed: int = 42) -> DataFrame:
     """The forest experiment on the first ``n`` lines (headers included) in file order."""
-    parsed = parse_exports(spark, export_root, out_root)
+    parsed = parse_exports(spark, export_root, out_root, enough=_holds(n))
     return run_holdout(spark, data_rows(first_lines(parsed, n)), "forest", "p3", out_root, seed=seed)
 
 
@@ -171,7 +191,7 @@ def gbt_holdout(spark: SparkSession, export_root: str, out_root: str, seed: int
 def gbt_holdout_first_lines(spark: SparkSession, export_root: str, out_root: str,
                             n: int = 1000, seed: int = 42) -> DataFrame:
     """The boosted-tree experiment on the first ``n`` lines (headers included)."""
-    parsed = parse_exports(spark, export_root, out_root)
+    parsed = parse_exports(spark, export_root, out_root, enough=_holds(n))
     return run_holdout(spark, data_rows(first_lines(parsed, n)), "gbt", "p3", out_root, seed=seed)
 
 

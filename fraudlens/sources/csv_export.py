@@ -28,7 +28,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.hashing import split_part, unit_hash
@@ -77,10 +77,22 @@ def number_lines(positioned: DataFrame, root: str, keep: Sequence[str] = ()) ->
                     "line", *keep))
 
 
-def read_export_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
-    """Every line of every export file under ``root`` (recursively), numbered."""
-    scan = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", pattern).text(root))
+def _export_scan(reader: DataFrameReader, pattern: str) -> DataFrameReader:
+    return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+
+
+def export_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> list[str]:
+    """The paths of all export files under ``root`` in file order; no file is opened."""
+    listed = _export_scan(spark.read.format("binaryFile"), pattern).load(root)
+    names = listed.select("path", relative_name(F.col("_metadata.file_path"), root).alias("name")).collect()
+    return [row["path"] for row in sorted(names, key=lambda row: row["name"])]
+
+
+def read_export_lines(spark: SparkSession, root: str, pattern: str = "*.csv", files: Sequence[str] | None = None) -> DataFrame:
+    """Every line of every export file under ``root`` (recursively), numbered; with ``files``, only of those paths."""
+    # Spark takes a path for a pattern, so marks that mean something there are escaped.
+    places = root if files is None else [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in files]
+    scan = _export_scan(spark.read.option("lineSep", "\n"), pattern).text(places)
     return number_lines(with_read_position(scan), root)
 
 

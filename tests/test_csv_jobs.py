@@ -78,6 +78,27 @@ def test_capped_holdout_keeps_first_lines_per_part(spark, exports, scratch):
     assert (row["n_train"], row["n_test"]) == (200, 50)
 
 
+def test_cuts_open_no_more_files_than_they_need(spark, scratch):
+    names = [f"e/{name}.csv" for name in ("a", "b {1,2}*", "c[x]? 5%", "d", "e", "f", "g")]
+    for k, name in enumerate(names):
+        deliver(scratch, name, _export_lines(k, 60))
+    assert [path.rsplit("/e/", 1)[1] for path in C.export_files(spark, scratch)] == [name[2:] for name in names]
+    whole = holdout.parse_exports(spark, scratch, f"{scratch}-all")
+
+    def opened(enough):
+        parsed = holdout.parse_exports(spark, scratch, f"{scratch}-some", enough=enough)
+        files = {r["file_name"] for r in parsed.select("file_name").distinct().collect()}
+        assert parsed.exceptAll(whole.where(F.col("file_name").isin(*files))).isEmpty()
+        return files
+
+    assert opened(holdout._holds(50)) == set(names[:1])
+    assert opened(holdout._holds(65, "kind = 'data'")) == set(names[:5])
+    assert opened(holdout._holds(10_000)) == set(names)
+    row = holdout.svm_holdout_first_data_lines(spark, scratch, f"{scratch}-svm", n=70).first()
+    want = C.first_lines(whole, 70, only_kind="data").groupBy("part").count().collect()
+    assert {"train": row["n_train"], "test": row["n_test"]} == {r["part"]: r["count"] for r in want}
+
+
 def test_comparison_reports_every_model_and_metric(spark, exports, scratch):
     rows = holdout.classifier_comparison(spark, exports, f"{scratch}/cmp").collect()
     assert {(r["model"], r["metric"]) for r in rows} == {
