@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from fraudlens.plans import model_selection as MS
 from fraudlens.plans import prediction_reports as PRR
 from fraudlens.plans import saved_model_scoring as SMS
 from fraudlens.plans import stream_tables as ST
@@ -16,6 +17,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 QUERIES = [TR.txn_validation, TR.class_balance, TR.content_duplicate_groups, TR.head_rows, TR.capped_split,
            TR.labeled_features_30, TR.fit_scale_divisors, TR.scale_columns, ST.split_tokens,
            PRR.metrics_report, PRR.area_under_roc_scores, PRR.area_under_pr_scores, PRR.roc_area_binned,
+           PRR.model_pair_comparison, PRR.review_capacity_report, TR.feature_ranking, MS.alert_reasons, MS.similar_labelled_cases,
            SMS.logreg_predict, SMS.forest_predict, SMS.gbt_predict, SMS.kmeans_assign, SMS.cluster_cost,
            SMS.cluster_profile, SMS.cluster_scatter_sample]
 
@@ -40,3 +42,8 @@ def test_saved_model_scoring_reads_only_used_columns(spark, sf001):
 def test_cluster_cost_pushes_null_filters_to_scan(spark, sf001):
     plan = _plan(SMS.cluster_cost(spark, sf001))
     assert "IsNotNull(Amount)" in plan and "IsNotNull(Time)" in plan
+
+
+def test_alarm_reasons_need_no_shuffle(spark, sf001):
+    plan = _plan(MS.alert_reasons(spark, sf001))
+    assert "Exchange" not in plan and "Join" not in plan
