@@ -230,3 +230,15 @@ def test_similar_cases_equal_all_distances(spark, tables, monkeypatch, share):
     assert similar_cases.similar_cases(hidden.where("txn_id < 0")).count() == 0
     few = similar_cases.similar_cases(hidden.where(F.col("txn_id").isin(ids[open_case][:1].tolist() + ids[~open_case][:2].tolist())))
     assert few.count() == 2
+
+
+def test_similar_cases_are_compared_in_tiles(spark, tables, monkeypatch):
+    from fraudlens.operators import similar_cases
+    hidden = tables[0].withColumn("Class", F.when(F.col("txn_id") % 5 != 2, F.col("Class")))
+    whole = similar_cases.similar_cases(hidden).orderBy("txn_id", "rank").collect()
+    monkeypatch.setattr(similar_cases, "TILE_ROWS", 300)
+    tiled = similar_cases.similar_cases(hidden)
+    assert tiled.orderBy("txn_id", "rank").collect() == whole and len(whole) > 1_000
+    # A join of single rows would compute each distance on its own.
+    plan = tiled._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
