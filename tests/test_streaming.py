@@ -277,3 +277,22 @@ def test_resent_files_are_found_in_any_landing_order(spark, scratch, order):
         clean.setdefault((r["dir"], r["file_name"]), []).append(r["line"])
     assert sorted((d, lines) for (d, _), lines in clean.items()) == sorted(
         (name.split("/")[1], lines) for name, lines, _ in files if name not in copies)
+
+
+def test_backfill_takes_one_file_per_batch_and_goes_on_live(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    deliver(landing, "vec2/train/b.txt", ["1 2", "", "3 4"], 1)
+    deliver(landing, "vec2/train/a+.txt", ["1 2"], 2)
+    deliver(landing, "vec2/test/c.txt", ["1 2"], 1)
+    read = lambda rows: [(r["batch_no"], r["file_name"], r["n_lines"]) for r in rows.orderBy("batch_no").collect()]
+    first = [(1, "vec2/train/b.txt", 3), (2, "vec2/train/a+.txt", 1)]
+    assert read(jobs.stream_backfill(spark, landing, out, "vec2", "train")) == first
+    waiting = iter([("vec2/train/late.txt", ["", ""], 0), None])
+
+    def land_more():
+        if file := next(waiting, None):
+            deliver(landing, *file)
+        return file is not None
+    rows = jobs.stream_backfill(spark, landing, out, "vec2", "train", keep_running=land_more)
+    assert read(rows) == [*first, (3, "vec2/train/late.txt", 2)]
+    assert spark.read.parquet(f"{out}/rows").groupBy("batch_id").count().where("count != 1").isEmpty()
