@@ -1,6 +1,7 @@
 """Token sequences of bounded length, packed with little padding.
 
-Documents are tokenised and cut into pieces no longer than a sequence.  Each
+Documents are tokenised and cut into pieces no longer than a sequence; the
+result holds the token ids of every piece with its place in a sequence.  Each
 sequence starts from the longest piece left; a subset-sum search over the
 remaining lengths, held as the bits of one integer, finds the pieces that fill
 the rest closest to capacity (minimum bin slack).
@@ -10,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -28,7 +28,9 @@ CAPACITY = 4_096
 END_ID = 2
 #: Pieces packed together; the last sequences of a group are the only ones with noticeable padding.
 GROUP_PIECES = 10_000
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 120_000
+#: Texts whose pieces are handed on together.
+_TEXTS_AT_ONCE = 500
 #: Characters of the texts whose new words are learnt together.
 _GROUP_CHARS = 200_000
 #: Separators that Python counts as white space and tokenizers do not.
@@ -124,7 +126,8 @@ class WordEncoder:
             words.append((lower if simple else text).split())
             distinct[simple].update(words[-1])
         if len(self.known) + len(distinct[True]) + len(distinct[False]) > _KNOWN_WORDS:
-            self.known.clear()
+            # Words that this group uses again are likely to come back; most others occur once.
+            self.known = {w: self.known[w] for w in (distinct[True] | distinct[False]) & self.known.keys()}
         for simple, learn in ((True, self._learn_by_parts), (False, self._learn)):
             if new := list(distinct[simple].difference(self.known)):
                 learn(new)
@@ -138,8 +141,8 @@ class WordEncoder:
 def token_pieces(text: Column, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
     """A text's token ids and ``end_id``, cut into pieces of at most ``capacity``.
 
-    ``array<struct<start, length, ids_crc32>>``; a null text counts as empty
-    and gives the end id alone.  The definition travels with the task, so
+    ``array<struct<start, length, ids>>``, the ids as little-endian 32-bit
+    integers; a null text counts as empty and gives the end id alone.  The definition travels with the task, so
     executors need no tokenizer file.
     """
     step, end = 4 * capacity, np.array([end_id], dtype="<u4").tobytes()
@@ -148,14 +151,15 @@ def token_pieces(text: Column, tokenizer_json: str, capacity: int = CAPACITY, en
         # The known words are let go with the task, so idle workers hold no memory.
         encoder = WordEncoder(tokenizer_json)
         for texts in batches:
-            out = []
-            for ids in encoder.encode_all(text or "" for text in texts):
-                ids += end
-                out.append([{"start": a // 4, "length": len(ids[a:a + step]) // 4,
-                             "ids_crc32": zlib.crc32(ids[a:a + step])} for a in range(0, len(ids), step)])
-            yield pd.Series(out, dtype=object)
+            for at in range(0, len(texts), _TEXTS_AT_ONCE):
+                out = []
+                for ids in encoder.encode_all(text or "" for text in texts.iloc[at:at + _TEXTS_AT_ONCE]):
+                    ids += end
+                    out.append([{"start": a // 4, "length": len(ids[a:a + step]) // 4, "ids": ids[a:a + step]}
+                                for a in range(0, len(ids), step)])
+                yield pd.Series(out, dtype=object)
 
-    return F.pandas_udf(cut, "array<struct<start:bigint,length:bigint,ids_crc32:bigint>>")(text)
+    return F.pandas_udf(cut, "array<struct<start:bigint,length:bigint,ids:binary>>")(text)
 
 
 def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -210,11 +214,12 @@ def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndar
 
 
 def pack(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """One row per piece: its document, place there, checksum, and its sequence and offset.
+    """One row per piece: its document, place there, token ids with checksum, and its sequence and offset.
 
+    The ids of a sequence are the ``ids`` of its pieces in order of ``offset``.
     Every row of ``documents`` is packed, repeated and null ids included.  A
     piece's group comes from its number in the stored table, so no key can
-    fill a group.
+    fill a group.  Only lengths are grouped; the ids join their places later.
     """
     pieces = stored(
         documents.select("doc_id", token_pieces(F.col("text"), tokenizer_json, capacity, end_id).alias("pieces"))
@@ -226,12 +231,12 @@ def pack(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, en
     def arrange(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("piece", ignore_index=True)
         sequence, offset = pack_lengths(group["length"].to_numpy(), capacity)
-        return group.assign(sequence_id=group["group"] * 2**32 + sequence, offset=offset)[columns]
+        return pd.DataFrame({"piece": group["piece"], "sequence_id": group["group"] * 2**32 + sequence, "offset": offset})
 
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    doc_type = pieces.schema["doc_id"].dataType.simpleString()
-    return (pieces.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(groups)))
-            .groupBy("group").applyInPandas(arrange, f"doc_id {doc_type}, " + ", ".join(f"`{c}` long" for c in columns[1:])))
+    places = stored(pieces.select("piece", "length", F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("group"))
+                    .groupBy("group").applyInPandas(arrange, "piece long, sequence_id long, offset long"), "pack-places")
+    return pieces.join(places, "piece").select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                                               "sequence_id", "offset", "ids")
 
 
 def default_tokenizer() -> str:

@@ -55,6 +55,9 @@ def test_whole_pipeline_packs_what_is_kept(spark, folder):
     ids = {r["doc_id"] for r in packed.select("doc_id").distinct().collect()}
     assert len(ids) > 200 and not ids & set(range(0, 300, 5))
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where(F.col("n") > packing.CAPACITY).isEmpty()
+    # The sequences themselves are there: each piece holds the ids of its tokens, the last one of a document its end.
+    assert packed.where("ids is null or octet_length(ids) != 4 * length").isEmpty()
+    assert packed.where("start + length = doc_tokens and hex(substring(ids, -4, 4)) != '02000000'").isEmpty()
 
 
 @pytest.mark.parametrize("job, level", [(quality.score_documents, 0.5), (toxicity.score_documents, 0.7)])
