@@ -296,3 +296,12 @@ def test_backfill_takes_one_file_per_batch_and_goes_on_live(spark, scratch):
     rows = jobs.stream_backfill(spark, landing, out, "vec2", "train", keep_running=land_more)
     assert read(rows) == [*first, (3, "vec2/train/late.txt", 2)]
     assert spark.read.parquet(f"{out}/rows").groupBy("batch_id").count().where("count != 1").isEmpty()
+
+
+@pytest.mark.parametrize("job, table", [(jobs.stream_examples, "rows")], ids=["examples"])
+def test_many_small_files_share_a_micro_batch(spark, scratch, job, table):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for i in range(150):
+        deliver(landing, f"vec2/train/{i}.txt", [f"{i} 2"], i)
+    assert job(spark, landing, out).count() == 150
+    assert [r["batch_id"] for r in spark.read.parquet(f"{out}/{table}").select("batch_id").distinct().collect()] == [0]
