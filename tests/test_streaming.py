@@ -298,7 +298,7 @@ def test_backfill_takes_one_file_per_batch_and_goes_on_live(spark, scratch):
     assert spark.read.parquet(f"{out}/rows").groupBy("batch_id").count().where("count != 1").isEmpty()
 
 
-@pytest.mark.parametrize("job, table", [(jobs.stream_examples, "rows")], ids=["examples"])
+@pytest.mark.parametrize("job, table", [(jobs.stream_examples, "rows"), (resends.filter_resends, "files")], ids=["examples", "resends"])
 def test_many_small_files_share_a_micro_batch(spark, scratch, job, table):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     for i in range(150):
