@@ -284,8 +284,11 @@ def test_backfill_takes_one_file_per_batch_and_goes_on_live(spark, scratch):
     deliver(landing, "vec2/train/b.txt", ["1 2", "", "3 4"], 1)
     deliver(landing, "vec2/train/a+.txt", ["1 2"], 2)
     deliver(landing, "vec2/test/c.txt", ["1 2"], 1)
+    for name in "sqtpr":
+        deliver(landing, f"vec2/train/{name}.txt", ["1 2"], 3)
     read = lambda rows: [(r["batch_no"], r["file_name"], r["n_lines"]) for r in rows.orderBy("batch_no").collect()]
-    first = [(1, "vec2/train/b.txt", 3), (2, "vec2/train/a+.txt", 1)]
+    first = [(1, "vec2/train/b.txt", 3), (2, "vec2/train/a+.txt", 1),
+             *((i, f"vec2/train/{name}.txt", 1) for i, name in enumerate("pqrst", 3))]
     assert read(jobs.stream_backfill(spark, landing, out, "vec2", "train")) == first
     waiting = iter([("vec2/train/late.txt", ["", ""], 0), None])
 
@@ -294,7 +297,7 @@ def test_backfill_takes_one_file_per_batch_and_goes_on_live(spark, scratch):
             deliver(landing, *file)
         return file is not None
     rows = jobs.stream_backfill(spark, landing, out, "vec2", "train", keep_running=land_more)
-    assert read(rows) == [*first, (3, "vec2/train/late.txt", 2)]
+    assert read(rows) == [*first, (8, "vec2/train/late.txt", 2)]
     assert spark.read.parquet(f"{out}/rows").groupBy("batch_id").count().where("count != 1").isEmpty()
 
 
