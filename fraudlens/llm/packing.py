@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +31,18 @@ CAPACITY = 4_096
 END_ID = 2
 #: Pieces packed together; the last sequences of a group are the only ones with noticeable padding.
 GROUP_PIECES = 10_000
-_KNOWN_WORDS = 120_000
-#: Texts whose pieces are handed on together.
-_TEXTS_AT_ONCE = 500
-#: Characters of the texts whose new words are learnt together.
-_GROUP_CHARS = 200_000
-#: Separators that Python counts as white space and tokenizers do not.
-_CONTROLS = "\x1c\x1d\x1e\x1f"
+_KNOWN_WORDS = 400_000
+#: Bytes of the texts that are tokenised, and whose pieces are handed on, together.
+_GROUP_BYTES = 2_000_000
+_PARTS_AT_ONCE = 10_000
+#: Finds characters from U+0100 on and white space beside the ASCII kind.  All others change case one by one, and NFC
+#: leaves them as they are.
+_UNUSUAL = r"[^\x{00}-\x{1b}\x{20}-\x{84}\x{86}-\x{9f}\x{a1}-\x{ff}]"
 
 
 def _part_encoder(definition: str) -> tuple[Tokenizer, regex.Pattern, np.ndarray] | None:
     """For a tokenizer that lower-cases, cuts by a pattern and marks the last token of each part: the tokenizer for
-    ready parts, the pattern, and which ids end a part.  None for other kinds."""
+    ready parts, the pattern (it also finds line ends), and which ids end a part.  None for other kinds."""
     described = json.loads(definition)
     normalizer, cutter, model = described["normalizer"] or {}, described["pre_tokenizer"] or {}, described["model"]
     kinds = {step["type"] for step in normalizer.get("normalizers", [normalizer]) if step}
@@ -47,21 +50,49 @@ def _part_encoder(definition: str) -> tuple[Tokenizer, regex.Pattern, np.ndarray
     suffix = model.get("end_of_word_suffix")
     if not (suffix and "Lowercase" in kinds <= {"NFC", "Replace", "Lowercase"}
             and [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["invert"]
-            and steps[0]["behavior"] == "Removed" and not steps[1]["use_regex"] and not steps[1]["add_prefix_space"]):
+            and steps[0]["behavior"] == "Removed" and not steps[1]["use_regex"] and not steps[1]["add_prefix_space"]
+            and not regex.search(steps[0]["pattern"]["Regex"], "\n")):
         return None
     ends = np.zeros(max(model["vocab"].values()) + 1, dtype=bool)
     ends[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
     bare = json.dumps(described | {"normalizer": None, "pre_tokenizer": steps[1], "added_tokens": []})
-    return Tokenizer.from_str(bare), regex.compile(steps[0]["pattern"]["Regex"]), ends
-
-
-def _latin(text: str) -> bool:
-    """Whether all characters are below U+0100, where lower case goes by single characters and NFC changes nothing."""
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return False
-    return True
+    return Tokenizer.from_str(bare), regex.compile(steps[0]["pattern"]["Regex"] + "|\n"), ends
+
+
+def _taken(ids: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the wanted ``rows``, one after the other, and where each ends; ``ends`` says the same of all rows."""
+    lengths = np.diff(ends, prepend=0)[rows]
+    stops = np.cumsum(lengths)
+    return ids[np.arange(lengths.sum()) + np.repeat(ends[rows] - stops, lengths)], stops
+
+
+class KnownIds:
+    """Token ids of strings; ``learn`` is asked once for those that are new."""
+
+    def __init__(self, learn: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self.learn = learn
+        self.strings, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, dtype="<u4"), np.empty(0, dtype=np.int64)
+
+    def find(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings, one after the other, and where each string ends."""
+        coded = strings.dictionary_encode()
+        wanted = pc.index_in(self.strings, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        held, known = np.flatnonzero(wanted >= 0), len(self.strings)
+        place = np.full(len(coded.dictionary), -1)
+        place[wanted[held]] = held
+        new = coded.dictionary.filter(pa.array(place < 0))
+        if len(new):
+            ids, ends = self.learn(new)
+            self.ends = np.concatenate([self.ends, ends + len(self.ids)])
+            self.ids = np.concatenate([self.ids, ids])
+            self.strings = pa.concat_arrays([self.strings, new])
+            place[place < 0] = np.arange(known, known + len(ends))
+        found = _taken(self.ids, self.ends, place[coded.indices.to_numpy()])
+        if len(self.strings) > _KNOWN_WORDS:
+            # Strings that were known before and came again are likely to come back; most others occur once.
+            self.strings = self.strings.take(pa.array(held))
+            self.ids, self.ends = _taken(self.ids, self.ends, held)
+        return found
 
 
 class WordEncoder:
@@ -75,67 +106,48 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
-        self.parts = _part_encoder(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, dtype="<u4").tobytes()
-        cuts = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(words) + 1)) * 4
-        for word, a, b in zip(words, cuts[:-1].tolist(), cuts[1:].tolist()):
-            self.known[word] = ids[a:b]
-
-    def _learn_by_parts(self, words: list[str]) -> None:
-        """Learn words of Latin-1 characters in lower case."""
-        tokenizer, pattern, ends = self.parts
-        cut = list(map(pattern.findall, words))
-        new = list(set(chain.from_iterable(cut)).difference(self.known))
-        if new:
-            ids = np.array(tokenizer.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)[0].ids,
-                           dtype="<u4")
-            stops = ((np.flatnonzero(ends[ids]) + 1) * 4).tolist()
-            held, start = ids.tobytes(), 0
-            for part, stop in zip(new, stops, strict=True):
-                self.known[part] = held[start:stop]
-                start = stop
-        for word, own in zip(words, cut):
-            if len(own) != 1 or own[0] != word:
-                self.known[word] = b"".join(map(self.known.__getitem__, own))
+        special = [f"(?i:{re.escape(t['content'])})" for t in json.loads(definition)["added_tokens"]]
+        self.unusual = "|".join([_UNUSUAL, *special])
+        self.part_encoder = _part_encoder(definition)
+        self.words, self.parts = KnownIds(self._learn_words), KnownIds(self._learn_parts)
+
+    def _learn_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.part_encoder is None:
+            return self._tokenise(words)
+        whole = pc.match_substring_regex(words, self.unusual)
+        # A line holds one word, and no part goes beyond it.
+        lines = "\n".join(pc.utf8_lower(words.filter(pc.invert(whole))).to_pylist() + [""])
+        cut = pa.array(self.part_encoder[1].findall(lines), pa.string())
+        line = np.flatnonzero(pc.equal(cut, "\n").to_numpy(zero_copy_only=False))
+        ids, ends = self.parts.find(cut.filter(pc.not_equal(cut, "\n")))
+        ends = np.append(0, ends)[line - np.arange(len(line))]
+        whole_ids, whole_ends = self._tokenise(words.filter(whole))
+        order = np.argsort(np.argsort(whole.to_numpy(zero_copy_only=False), kind="stable"))
+        return _taken(np.concatenate([ids, whole_ids]), np.concatenate([ends, whole_ends + len(ids)]), order)
+
+    def _tokenise(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(words)), side="right")
+        return np.array(encoded.ids, dtype="<u4"), ends
+
+    def _learn_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokenizer, _, last = self.part_encoder
+        ids = np.concatenate([np.array(tokenizer.encode_batch_fast([parts[at:at + _PARTS_AT_ONCE].to_pylist()],
+                                                                   is_pretokenized=True, add_special_tokens=False)[0].ids,
+                                       dtype="<u4") for at in range(0, len(parts), _PARTS_AT_ONCE)])
+        return ids, np.flatnonzero(last[ids]) + 1
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text ends; a null text has none."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        ids, ends = self.words.find(words.flatten())
+        return ids, np.append(0, ends)[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        held, size = [], 0
-        for text in texts:
-            held.append(text)
-            size += len(text)
-            if size > _GROUP_CHARS:
-                yield from self._encode_group(held)
-                held, size = [], 0
-        yield from self._encode_group(held)
-
-    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        words: list[list[str] | None] = []
-        distinct: dict[bool, set[str]] = {True: set(), False: set()}
-        for text in texts:
-            if any(c in text for c in _CONTROLS):
-                words.append(None)
-                continue
-            lower = text.lower()
-            simple = self.parts is not None and _latin(text) and not any(s in lower for s in self.special)
-            words.append((lower if simple else text).split())
-            distinct[simple].update(words[-1])
-        if len(self.known) + len(distinct[True]) + len(distinct[False]) > _KNOWN_WORDS:
-            # Words that this group uses again are likely to come back; most others occur once.
-            self.known = {w: self.known[w] for w in (distinct[True] | distinct[False]) & self.known.keys()}
-        for simple, learn in ((True, self._learn_by_parts), (False, self._learn)):
-            if new := list(distinct[simple].difference(self.known)):
-                learn(new)
-        for text, own in zip(texts, words):
-            if own is None:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-            else:
-                yield b"".join(map(self.known.__getitem__, own))
+        ids, ends = self.encode(pa.array(texts, pa.string()))
+        for start, end in zip([0, *ends.tolist()], ends.tolist()):
+            yield ids[start:end].tobytes()
 
 
 def token_pieces(text: Column, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
@@ -145,21 +157,29 @@ def token_pieces(text: Column, tokenizer_json: str, capacity: int = CAPACITY, en
     integers; a null text counts as empty and gives the end id alone.  The definition travels with the task, so
     executors need no tokenizer file.
     """
-    step, end = 4 * capacity, np.array([end_id], dtype="<u4").tobytes()
 
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def pieces(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+        lengths = np.diff(ends, prepend=0)
+        last = np.cumsum(-(-lengths // capacity))
+        number = np.arange(last[-1]) - np.repeat(np.append(0, last[:-1]), np.diff(last, prepend=0))
+        starts = number * capacity
+        own = np.minimum(np.repeat(lengths, np.diff(last, prepend=0)) - starts, capacity)
+        bounds = np.append(0, np.cumsum(own) * 4).astype(np.int32)
+        held = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
+        every = pa.StructArray.from_arrays([pa.array(starts), pa.array(own), held], ["start", "length", "ids"])
+        return pa.ListArray.from_arrays(pa.array(np.append(0, last), pa.int32()), every)
+
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # The known words are let go with the task, so idle workers hold no memory.
         encoder = WordEncoder(tokenizer_json)
         for texts in batches:
-            for at in range(0, len(texts), _TEXTS_AT_ONCE):
-                out = []
-                for ids in encoder.encode_all(text or "" for text in texts.iloc[at:at + _TEXTS_AT_ONCE]):
-                    ids += end
-                    out.append([{"start": a // 4, "length": len(ids[a:a + step]) // 4, "ids": ids[a:a + step]}
-                                for a in range(0, len(ids), step)])
-                yield pd.Series(out, dtype=object)
+            group = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // _GROUP_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+            for start, end in zip(cuts, cuts[1:]):
+                yield pieces(*encoder.encode(texts[start:end]))
 
-    return F.pandas_udf(cut, "array<struct<start:bigint,length:bigint,ids:binary>>")(text)
+    return F.arrow_udf(cut, "array<struct<start:bigint,length:bigint,ids:binary>>")(text)
 
 
 def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -192,13 +212,14 @@ def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndar
     order = np.argsort(lengths, kind="stable")
     values, firsts, numbers = np.unique(lengths[order], return_index=True, return_counts=True)
     waiting = {int(v): order[f:f + n].tolist()[::-1] for v, f, n in zip(values, firsts, numbers)}
-    counts = {v: len(rows) for v, rows in waiting.items()}
+    counts = {v: len(waiting[v]) for v in reversed(waiting)}  # longest first
     sequence, offset = np.empty(len(lengths), dtype=np.int64), np.empty(len(lengths), dtype=np.int64)
     number = 0
     while counts:
-        longest = max(counts)
-        rest = {v: n - (v == longest) for v, n in counts.items()}
-        chosen = closest_fill(rest, capacity - longest)
+        longest = next(iter(counts))
+        counts[longest] -= 1
+        chosen = closest_fill(counts, capacity - longest)
+        counts[longest] += 1
         chosen[longest] = chosen.get(longest, 0) + 1
         for _ in range(min(counts[v] // n for v, n in chosen.items())):
             at = 0
@@ -209,10 +230,20 @@ def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndar
                     at += v
                 counts[v] -= n
             number += 1
-        counts = {v: n for v, n in counts.items() if n}
+        for v in chosen:
+            if not counts[v]:
+                del counts[v]
     return sequence, offset
 
 
+def document_pieces(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+    """One row per piece: ``doc_id, doc_tokens, start, length, ids``."""
+    # Every document has a piece.  ``inline`` would first filter on that, and so tokenise all texts twice.
+    return (documents.select("doc_id", token_pieces(F.col("text"), tokenizer_json, capacity, end_id).alias("pieces"))
+            .withColumn("doc_tokens", F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["length"]))
+            .select("doc_id", "doc_tokens", F.inline_outer("pieces")))
+
+
 def pack(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """One row per piece: its document, place there, token ids with checksum, and its sequence and offset.
 
@@ -221,11 +252,8 @@ def pack(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, en
     piece's group comes from its number in the stored table, so no key can
     fill a group.  Only lengths are grouped; the ids join their places later.
     """
-    pieces = stored(
-        documents.select("doc_id", token_pieces(F.col("text"), tokenizer_json, capacity, end_id).alias("pieces"))
-        .withColumn("doc_tokens", F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["length"]))
-        .select("doc_id", "doc_tokens", F.inline("pieces"))
-        .withColumn("piece", F.monotonically_increasing_id()), "pack-pieces")
+    pieces = stored(document_pieces(documents, tokenizer_json, capacity, end_id)
+                    .withColumn("piece", F.monotonically_increasing_id()), "pack-pieces")
     groups = pieces.count() // GROUP_PIECES + 1
 
     def arrange(group: pd.DataFrame) -> pd.DataFrame:
