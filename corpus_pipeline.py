@@ -3,6 +3,9 @@
 ``run(spark, folder)`` applies the stages in order to ``documents.parquet``
 of a folder.  Each stage's result is written as Parquet and read back, so a
 lost executor never costs more than the stage in hand.
+
+Stages whose tasks call Python set the session to send them fewer rows at a
+time: whole texts are long, and each batch is held by Spark and by Python.
 """
 
 from __future__ import annotations
@@ -16,8 +19,16 @@ from fraudlens.llm.storage import stored
 from fraudlens.sources.tables import read_table
 
 
+BATCH_ROWS = 1_000
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled documents, rejects."""
+    send_small_batches(spark)
     sample = labelled_sample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), "quality",
                              quality.SAMPLE_PER_CLASS)
     model = quality.train_quality_model(sample)
@@ -26,6 +37,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    send_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -44,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the mixed documents into training sequences."""
+    send_small_batches(spark)
     return packing.pack(docs, packing.default_tokenizer())
 
 

@@ -60,6 +60,14 @@ def test_whole_pipeline_packs_what_is_kept(spark, folder):
     assert packed.where("start + length = doc_tokens and hex(substring(ids, -4, 4)) != '02000000'").isEmpty()
 
 
+def test_python_tasks_of_the_pipeline_get_few_texts_at_a_time(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_distinct, corpus_pipeline.pack_sequences):
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        stage(spark, docs, folder)
+        assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1_000
+
+
 @pytest.mark.parametrize("job, level", [(quality.score_documents, 0.5), (toxicity.score_documents, 0.7)])
 def test_scores_of_stored_documents(spark, folder, job, level):
     rows = job(spark, folder).collect()
