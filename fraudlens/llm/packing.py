@@ -13,13 +13,12 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,10 +39,22 @@ _PARTS_AT_ONCE = 10_000
 _UNUSUAL = r"[^\x{00}-\x{1b}\x{20}-\x{84}\x{86}-\x{9f}\x{a1}-\x{ff}]"
 
 
-def _part_encoder(definition: str) -> tuple[Tokenizer, regex.Pattern, np.ndarray] | None:
+def _strings(array: pa.Array) -> list[str]:
+    """As ``to_pylist``, which is many times slower, for strings without nulls."""
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
+def _cuts_words(pattern: str) -> bool:
+    """Whether Arrow can search for the pattern and the pattern leaves line ends alone."""
+    try:
+        return not pc.match_substring_regex(pa.scalar("\n"), pattern).as_py()
+    except pa.ArrowInvalid:
+        return False
+
+
+def _part_encoder(described: dict) -> tuple[Tokenizer, str, np.ndarray] | None:
     """For a tokenizer that lower-cases, cuts by a pattern and marks the last token of each part: the tokenizer for
-    ready parts, the pattern (it also finds line ends), and which ids end a part.  None for other kinds."""
-    described = json.loads(definition)
+    ready parts, one a line, the pattern, and which ids end a part.  None for other kinds."""
     normalizer, cutter, model = described["normalizer"] or {}, described["pre_tokenizer"] or {}, described["model"]
     kinds = {step["type"] for step in normalizer.get("normalizers", [normalizer]) if step}
     steps = cutter.get("pretokenizers", [])
@@ -51,12 +62,14 @@ def _part_encoder(definition: str) -> tuple[Tokenizer, regex.Pattern, np.ndarray
     if not (suffix and "Lowercase" in kinds <= {"NFC", "Replace", "Lowercase"}
             and [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["invert"]
             and steps[0]["behavior"] == "Removed" and not steps[1]["use_regex"] and not steps[1]["add_prefix_space"]
-            and not regex.search(steps[0]["pattern"]["Regex"], "\n")):
+            and _cuts_words(steps[0]["pattern"]["Regex"])):
         return None
     ends = np.zeros(max(model["vocab"].values()) + 1, dtype=bool)
     ends[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
-    bare = json.dumps(described | {"normalizer": None, "pre_tokenizer": steps[1], "added_tokens": []})
-    return Tokenizer.from_str(bare), regex.compile(steps[0]["pattern"]["Regex"] + "|\n"), ends
+    lines = {"type": "Split", "pattern": {"String": "\n"}, "behavior": "Removed", "invert": False}
+    bare = json.dumps(described | {"normalizer": None, "added_tokens": [],
+                                   "pre_tokenizer": cutter | {"pretokenizers": [lines, steps[1]]}})
+    return Tokenizer.from_str(bare), steps[0]["pattern"]["Regex"], ends
 
 
 def _taken(ids: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,36 +118,43 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        special = [f"(?i:{re.escape(t['content'])})" for t in json.loads(definition)["added_tokens"]]
+        self.definition, described = definition, json.loads(definition)
+        special = [f"(?i:{re.escape(t['content'])})" for t in described["added_tokens"]]
         self.unusual = "|".join([_UNUSUAL, *special])
-        self.part_encoder = _part_encoder(definition)
+        self.part_encoder = _part_encoder(described)
         self.words, self.parts = KnownIds(self._learn_words), KnownIds(self._learn_parts)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
+
     def _learn_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.part_encoder is None:
             return self._tokenise(words)
         whole = pc.match_substring_regex(words, self.unusual)
-        # A line holds one word, and no part goes beyond it.
-        lines = "\n".join(pc.utf8_lower(words.filter(pc.invert(whole))).to_pylist() + [""])
-        cut = pa.array(self.part_encoder[1].findall(lines), pa.string())
-        line = np.flatnonzero(pc.equal(cut, "\n").to_numpy(zero_copy_only=False))
-        ids, ends = self.parts.find(cut.filter(pc.not_equal(cut, "\n")))
-        ends = np.append(0, ends)[line - np.arange(len(line))]
+        # Every second line of a word is a part; the others hold what the tokenizer drops.
+        lines = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(words.filter(pc.invert(whole))),
+                                                            self.part_encoder[1], "\n\\0\n"), "\n")
+        starts, counts = lines.offsets.to_numpy()[:-1], pc.list_value_length(lines).to_numpy()
+        is_part = (np.arange(counts.sum()) - np.repeat(starts, counts)) % 2 == 1
+        ids, ends = self.parts.find(lines.flatten().filter(pa.array(is_part)))
+        ends = np.append(0, ends)[np.cumsum(counts // 2)]
+        if len(ends) == len(words):
+            return ids, ends
         whole_ids, whole_ends = self._tokenise(words.filter(whole))
         order = np.argsort(np.argsort(whole.to_numpy(zero_copy_only=False), kind="stable"))
         return _taken(np.concatenate([ids, whole_ids]), np.concatenate([ends, whole_ends + len(ids)]), order)
 
     def _tokenise(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        encoded = self.tokenizer.encode(_strings(words), is_pretokenized=True, add_special_tokens=False)
         ends = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(words)), side="right")
         return np.array(encoded.ids, dtype="<u4"), ends
 
     def _learn_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tokenizer, _, last = self.part_encoder
-        ids = np.concatenate([np.array(tokenizer.encode_batch_fast([parts[at:at + _PARTS_AT_ONCE].to_pylist()],
-                                                                   is_pretokenized=True, add_special_tokens=False)[0].ids,
-                                       dtype="<u4") for at in range(0, len(parts), _PARTS_AT_ONCE)])
+        texts = ("\n".join(_strings(parts[at:at + _PARTS_AT_ONCE])) for at in range(0, len(parts), _PARTS_AT_ONCE))
+        ids = np.concatenate([np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+                              for text in texts])
         return ids, np.flatnonzero(last[ids]) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
