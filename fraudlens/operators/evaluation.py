feature_ranking: read the score counts less often and deal them out once

Symptom: Ranking 30 columns read 21.8 million rows for a table of 250,000, and finding a score's chunk took longer with every added partition.
Evidence: On 0.07 GB the stored counts were scanned three times and the transactions twice; the chunk was found by comparing each score with all boundaries, in two of those scans.
Fix: Chunk totals and running sums share one shuffle, the totals also give the class sizes, chunks are found by binary search, and columns go by number instead of name.
Effect: at 1 GB of input CPU 1265 -> 651 s, shuffle 2.25 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.86 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 7564 -> 3716 s, shuffle 9.70 -> 9.20 GB, spill 3.73 -> 3.97 GB, read 18.43 -> 10.88 GB, longest task 73 -> 53 s, peak JVM execution memory of a task 1174 -> 1107 MB; with hot keys, at 1 GB of input CPU 1353 -> 618 s, shuffle 2.25 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.86 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -15,6 +15,9 @@ ever holds all of a model's scores.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,7 +128,8 @@ def score_counts(pairs: DataFrame) -> DataFrame:
 def cumulative_before(counts: DataFrame, descending: bool, chunks: int | None) -> DataFrame:
     """Add ``pos_before`` / ``neg_before``: counts at scores strictly before each score.
 
-    "Before" means lower scores when ascending, higher when descending.  The
+    "Before" means lower scores when ascending, higher when descending.
+    ``pos_total`` / ``neg_total`` are the model's counts at all scores.  The
     counts are written out once, and a score's chunk depends only on the
     score and on boundaries computed once, so every use agrees on it.
     """
@@ -136,21 +140,26 @@ def cumulative_before(counts: DataFrame, descending: bool, chunks: int | None) -
     chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / chunks for i in range(1, chunks)] or [0.5]
     bounds = counts.agg(F.percentile_approx("score", shares)).first()[0] or []
-    limits = F.array(*[F.lit(float(b)) for b in sorted(set(bounds))]).cast("array<double>")
-    chunk = F.size(F.filter(limits, lambda b: b <= F.col("score")))
-    ranged = counts.withColumn("chunk", -chunk if descending else chunk)
-    order = F.col("score").desc() if descending else F.col("score").asc()
-    chunk_totals = (ranged.groupBy("model_id", "chunk")
-                    .agg(F.sum("n_pos").alias("c_pos"), F.sum("n_neg").alias("c_neg")))
-    by_chunk = Window.partitionBy("model_id").orderBy("chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
+    limits = sorted({float(b) for b in bounds if math.isfinite(b)}) or [0.0]
+    # Finds a chunk by binary search, so that more chunks hardly cost more.
+    chunk = Bucketizer(splits=[-math.inf, *limits, math.inf], inputCol="score", outputCol="chunk", handleInvalid="keep")
+    # Chunk totals and running sums both start from these rows and use all their columns, so Spark deals them out once.
+    # It would deal them twice if a chunk might be null, as the join below then filters one side only.
+    dealt = (chunk.transform(counts).withColumn("chunk", F.coalesce(F.col("chunk").cast("int"), F.lit(0)))
+             .repartition("model_id", "chunk"))
+    towards = F.desc if descending else F.asc
+    chunk_totals = (dealt.groupBy("model_id", "chunk")
+                    .agg(F.min("score").alias("least"), F.sum("n_pos").alias("c_pos"), F.sum("n_neg").alias("c_neg")))
+    whole = Window.partitionBy("model_id")
+    earlier = whole.orderBy(towards("least")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk_totals.select(
         "model_id", "chunk",
-        F.coalesce(F.sum("c_pos").over(by_chunk), F.lit(0)).alias("pos_offset"),
-        F.coalesce(F.sum("c_neg").over(by_chunk), F.lit(0)).alias("neg_offset"))
-    within = Window.partitionBy("model_id", "chunk").orderBy(order).rowsBetween(
+        F.coalesce(F.sum("c_pos").over(earlier), F.lit(0)).alias("pos_offset"),
+        F.coalesce(F.sum("c_neg").over(earlier), F.lit(0)).alias("neg_offset"),
+        F.sum("c_pos").over(whole).alias("pos_total"), F.sum("c_neg").over(whole).alias("neg_total"))
+    within = Window.partitionBy("model_id", "chunk").orderBy(towards("score")).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = ranged.select(
+    local = dealt.select(
         "model_id", "chunk", "score", "n_pos", "n_neg",
         F.coalesce(F.sum("n_pos").over(within), F.lit(0)).alias("pos_local"),
         F.coalesce(F.sum("n_neg").over(within), F.lit(0)).alias("neg_local"))
@@ -158,7 +167,7 @@ def cumulative_before(counts: DataFrame, descending: bool, chunks: int | None) -
     return (local.join(offsets, ["model_id", "chunk"])
             .select("model_id", "score", "n_pos", "n_neg",
                     (F.col("pos_offset") + F.col("pos_local")).alias("pos_before"),
-                    (F.col("neg_offset") + F.col("neg_local")).alias("neg_before")))
+                    (F.col("neg_offset") + F.col("neg_local")).alias("neg_before"), "pos_total", "neg_total"))
 
 
 def area_under_roc_scores(pairs: DataFrame, chunks: int | None = None) -> DataFrame:

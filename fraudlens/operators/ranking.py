@@ -66,24 +66,22 @@ def rank_features(txns: DataFrame, names: Sequence[str], label: str = "Class") -
     Null and non-finite values are left out for their own column only.  Every
     column has a row; without rows of both labels its measures are null.
     """
-    labelled = txns.where(F.col(label).isin(0.0, 1.0))
-    finite = {name: F.abs(F.col(name)) < float("inf") for name in names}
-    sizes = labelled.agg(*[F.count_if(finite[name] & (F.col(label) == y)).alias(f"{name}_{y}")
-                           for name in names for y in (1, 0)])
-    sizes = sizes.select(F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(f"{name}_1").alias("n_fraud"),
-                                                     F.col(f"{name}_0").alias("n_genuine")) for name in names])))
-    values = labelled.select(F.col(label).alias("label"), F.inline(F.array(*[
-        F.struct(F.lit(name).alias("model_id"), F.when(finite[name], F.col(name).cast("double")).alias("score"))
-        for name in names])))
-    counts = cumulative_before(score_counts(values), descending=False, chunks=None).withColumnRenamed("model_id", "feature")
-    frauds, genuine = F.col("n_fraud").cast("double"), F.col("n_genuine").cast("double")
+    # Columns go by number until the end, as numbers take less to shuffle and sort than names.
+    values = txns.where(F.col(label).isin(0.0, 1.0)).select(F.col(label).alias("label"), F.inline(F.array(*[
+        F.struct(F.lit(k).alias("model_id"),
+                 F.when(F.abs(F.col(name)) < float("inf"), F.col(name).cast("double")).alias("score"))
+        for k, name in enumerate(names)])))
+    counts = cumulative_before(score_counts(values), descending=False, chunks=None)
+    frauds, genuine = [F.nullif(F.col(c), F.lit(0)).cast("double") for c in ("pos_total", "neg_total")]
     apart = F.abs((F.col("pos_before") + F.col("n_pos")) / frauds - (F.col("neg_before") + F.col("n_neg")) / genuine)
     wins = F.col("n_pos").cast("double") * (F.col("neg_before") + 0.5 * F.col("n_neg"))
-    # One row per column.
-    measured = (counts.join(F.broadcast(sizes.where("n_fraud > 0 and n_genuine > 0")), "feature")
-                .groupBy("feature").agg(F.sum(wins / frauds / genuine).alias("roc_area"), F.max(apart).alias("ks")))
+    measured = counts.groupBy("model_id").agg(
+        F.max("pos_total").alias("n_fraud"), F.max("neg_total").alias("n_genuine"),
+        F.sum(wins / frauds / genuine).alias("roc_area"), F.max(apart).alias("ks"))
+    columns = txns.sparkSession.range(len(names)).select(
+        F.col("id").cast("int").alias("model_id"), F.get(F.array(*map(F.lit, names)), F.col("id")).alias("feature"))
     every = F.collect_list("ks").over(Window.partitionBy(F.lit(0)))
     better = F.size(F.filter(every, lambda other: other > F.col("ks") + KS_TOLERANCE))
-    return (sizes.join(measured, "feature", "left")
+    return (columns.join(measured, "model_id", "left").na.fill(0, ["n_fraud", "n_genuine"])
             .select("feature", "n_fraud", "n_genuine", "roc_area", "ks",
                     F.when(F.col("ks").isNotNull(), 1 + better).cast("int").alias("rank")))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators import evaluation as EV
+from fraudlens.operators.ranking import rank_features
 
 
 def _pairs(spark, rows):
@@ -110,3 +111,33 @@ def test_scatter_sample_is_repeatable_and_within_bound(spark, sf001):
     for key, n in sizes.items():
         expected = 0.1 * n
         assert abs(kept.get(key, 0) - expected) <= 4 * math.sqrt(expected) + 1
+
+
+def test_feature_ranking_with_missing_and_repeated_values(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [(1.0, 3.0, None, 5.0, 0.0), (1.0, 3.0, None, nan, -0.0), (1.0, nan, None, inf, 2.0), (0.0, 1.0, None, 4.0, 0.0),
+            (0.0, 3.0, None, None, 1.0), (0.0, -inf, None, nan, None), (0.0, 1.0, None, -inf, 1.0), (None, 9.0, 1.0, 1.0, 9.0),
+            (2.0, 9.0, 1.0, 1.0, 9.0)]
+    df = spark.createDataFrame(rows, "Class double, some double, none double, pair double, zeros double")
+    got = {r["feature"]: tuple(r)[1:] for r in rank_features(df, ["some", "none", "pair", "zeros"]).collect()}
+    assert got["none"] == (0, 0, None, None, None)
+    assert got["some"] == (2, 3, pytest.approx(5 / 6), pytest.approx(2 / 3), 2)
+    assert got["pair"] == (1, 1, 1.0, 1.0, 1)
+    assert got["zeros"] == (3, 3, pytest.approx(4 / 9), pytest.approx(1 / 3), 3)
+    alone = rank_features(df.where("Class = 1"), ["some", "none"]).collect()
+    assert {tuple(r) for r in alone} == {("some", 2, 0, None, None, None), ("none", 0, 0, None, None, None)}
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_counts_before_a_score_with_infinite_scores_and_several_models(spark, descending):
+    scores = [float("-inf"), -2.0, 0.0, 0.5, 7.0, float("inf"), float("nan")]
+    rows = [(m, s * m, k % 3, k % 2 + 1) for m in (1, 2) for k, s in enumerate(scores)]
+    df = spark.createDataFrame(rows, "model_id long, score double, n_pos long, n_neg long")
+    got = EV.cumulative_before(df, descending, chunks=4).collect()
+    for model in (1, 2):
+        own = [r for r in rows if r[0] == model][::-1 if descending else 1]
+        want = [(sum(r[2] for r in own[:k]), sum(r[3] for r in own[:k])) for k in range(len(own))]
+        found = sorted((r["neg_before"], r["pos_before"]) for r in got if r["model_id"] == model)
+        assert [(pos, neg) for neg, pos in found] == want
+        assert {(r["pos_total"], r["neg_total"]) for r in got if r["model_id"] == model} == {
+            (sum(r[2] for r in own), sum(r[3] for r in own))}

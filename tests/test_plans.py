@@ -47,3 +47,10 @@ def test_cluster_cost_pushes_null_filters_to_scan(spark, sf001):
 def test_alarm_reasons_need_no_shuffle(spark, sf001):
     plan = _plan(MS.alert_reasons(spark, sf001))
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_feature_ranking_scans_the_counts_once_and_no_transactions_after_them(spark, sf001):
+    ranking = TR.feature_ranking(spark, sf001)
+    ranking.collect()
+    final = _plan(ranking).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "card_txn" not in final, final
