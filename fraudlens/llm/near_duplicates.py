op3_minhash_near_dedup: compare no two texts again whose answer is known

Symptom: The last comparison of near-duplicate removal took about a third of all task time to find 37 links in 256,410 documents.
Evidence: Two thirds of its groups hold just a text and its hub, a pair compared before; most other pairs had their similarity worked out twice, though both ways of counting agree when shingles are equally frequent.
Fix: Groups of two and pairs with the hub are left out, and the second similarity is only computed where it can differ.
Effect: at 0.6 GB of input CPU 809 -> 565 s, shuffle 1.57 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11964 -> 5440 s, shuffle 29.78 -> 28.86 GB, spill 0.00 -> 0.00 GB, read 53.52 -> 53.52 GB, longest task 354 -> 124 s, peak JVM execution memory of a task 539 -> 539 MB; with hot keys, at 0.6 GB of input CPU 8656 -> 5404 s, shuffle 3.45 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 580 -> 322 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -104,7 +104,11 @@ def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], th
     """Whether two texts' shingles reach the threshold, counted by occurrence or once each."""
     common = len(np.intersect1d(a[0], b[0], assume_unique=True))
     together = len(a[0]) + len(b[0]) - common
-    return common >= threshold * together or probability_jaccard(a, b) >= threshold
+    if common >= threshold * together:
+        return True
+    # Where all shingles of either text are equally frequent, both ways of counting give the same similarity.
+    even = all((weights == weights[:1]).all() for _, weights in (a, b))
+    return not even and probability_jaccard(a, b) >= threshold
 
 
 def sketch_keys(text: Column) -> Column:
@@ -239,12 +243,14 @@ def _stranger_pairs(groups: DataFrame, marks: DataFrame, label: DataFrame, turn:
             .select(F.expr("pairs[at - 1]").alias("a"), F.expr("pairs[at]").alias("b")).distinct())
 
 
-def links_between_classes(outside: pd.DataFrame, block: pd.DataFrame, threshold: float) -> list[tuple[int, int]]:
+def links_between_classes(outside: pd.DataFrame, block: pd.DataFrame, threshold: float,
+                          hub: int | None = None) -> list[tuple[int, int]]:
     """Links ``(a, b)`` that join every two classes with a similar pair between the texts outside and the block.
 
     Both tables hold ``node, component, marks, text``.  All pairs of different
     classes whose signatures are close enough are compared, closest first;
     only classes that a link found here has joined are not compared again.
+    Pairs with the ``hub`` are left out, as it was compared with every text before.
     """
     joined: dict[int, int] = {}
 
@@ -255,23 +261,24 @@ def links_between_classes(outside: pd.DataFrame, block: pd.DataFrame, threshold:
 
     known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    def shingles_of(side: pd.DataFrame, row: int) -> tuple[np.ndarray, np.ndarray]:
-        node = side["node"].iat[row]
+    def shingles_of(node: int, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         if node not in known:
-            known[node] = weighted_shingles(side["text"].iat[row])
+            known[node] = weighted_shingles(text)
         return known[node]
 
     links = []
-    component = block["component"].to_numpy()
+    nodes, component, texts = block["node"].to_numpy(), block["component"].to_numpy(), block["text"].to_numpy()
     marks = np.stack(block["marks"].to_list()).astype(np.uint64)
-    for row, (node, own, mark) in enumerate(zip(outside["node"], outside["component"], outside["marks"])):
+    for node, own, mark, text in zip(outside["node"], outside["component"], outside["marks"], outside["text"]):
+        if node == hub:
+            continue
         apart = least_differing(np.asarray(mark).astype(np.uint64), marks)
-        near = np.flatnonzero((apart <= MOST_DIFFERENT) & (component != own))
+        near = np.flatnonzero((apart <= MOST_DIFFERENT) & (component != own) & (nodes != hub))
         for other in near[np.argsort(apart[near], kind="stable")]:
             one, two = class_of(own), class_of(component[other])
-            if one != two and alike(shingles_of(outside, row), shingles_of(block, other), threshold):
+            if one != two and alike(shingles_of(node, text), shingles_of(nodes[other], texts[other]), threshold):
                 joined[one] = two
-                links.append((node, block["node"].iat[other]))
+                links.append((node, nodes[other]))
     return links
 
 
@@ -280,8 +287,9 @@ def _remaining_links(groups: DataFrame, marks: DataFrame, texts: DataFrame, labe
     """Links ``(a, b)`` that join all classes still apart although a pair of their texts in one group is similar.
 
     Every text outside its group's largest class is held against the whole
-    group.  Both sides are dealt into blocks, and each two blocks meet in a
-    task of their own.
+    group, except for the hub, with which all were compared before; so groups
+    of two are done.  Both sides are dealt into blocks, and each two blocks
+    meet in a task of their own.
     """
     labelled = (groups.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
                 .join(texts.select("node", F.length("text").alias("chars")), "node"))
@@ -290,7 +298,7 @@ def _remaining_links(groups: DataFrame, marks: DataFrame, texts: DataFrame, labe
     largest = F.max(F.struct("size", "component", "chars"))
     mixed = (classes.groupBy("hub").agg(F.count("*").alias("classes"), F.sum("size").alias("size"),
                                         F.sum("chars").alias("chars"), largest.alias("largest"))
-             .where("classes > 1")
+             .where("classes > 1 and size > 2")
              .select("hub", F.col("largest.component").alias("main"), blocks(F.col("size"), F.col("chars")).alias("blocks"),
                      blocks(F.col("size") - F.col("largest.size"), F.col("chars") - F.col("largest.chars"))
                      .alias("outside_blocks")))
@@ -304,7 +312,8 @@ def _remaining_links(groups: DataFrame, marks: DataFrame, texts: DataFrame, labe
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         outside, block = cell[cell["outside"]], cell[~cell["outside"]]
-        links = links_between_classes(outside, block, threshold) if len(outside) and len(block) else []
+        links = (links_between_classes(outside, block, threshold, cell["hub"].iat[0])
+                 if len(outside) and len(block) else [])
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return stored(held.unionAll(against).join(marks, "node").join(texts.select("node", "text"), "node")
