op4_embedding_near_dedup: test a tile of products against one bound per row

Symptom: Comparing two tiles of vectors spent more time on tables of error bounds than on the products themselves.
Evidence: For each strip of products several double-precision tables of the same size were built just to find the few pairs near the threshold.
Fix: Scales go into the factors, products are held against one bound per row, and only pairs that pass get a bound of their own before the exact check.
Effect: at 0.6 GB of input CPU 276 -> 231 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6197 -> 1912 s, shuffle 9.67 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 173 -> 46 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 240 -> 247 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -37,15 +37,20 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.nda
     """Rows of ``a`` and ``b``, both of unit vectors, whose cosine reaches the threshold."""
     codes_a, scale_a, error_a = quantise(a)
     codes_b, scale_b, error_b = quantise(b)
-    # Sums of products of 8-bit integers stay exact in single precision up to 1040 dimensions.
     kind = np.float32 if a.shape[1] <= 1_040 else np.float64
-    turned, found = codes_b.T.astype(kind), []
+    scaled = lambda codes, scale: codes * scale[:, None].astype(kind)
+    turned, found = scaled(codes_b, scale_b).T, []
+    # |cosine - product| <= |a'| e_b + |b'| e_a + e_a e_b, where the quantised lengths are at most 1 + e; then rounding.
+    rounding = 1e-6 + 4 * (a.shape[1] + 4) * np.finfo(np.float32).eps
+    slack = lambda e_a, e_b: e_a * (1 + e_b) + e_b * (1 + e_a) + rounding
+    # One bound per row, by the greatest error of b, leaves few pairs that need a bound of their own.
+    least = (threshold - slack(error_a, error_b.max(initial=0))).astype(kind)[:, None]
     for at in range(0, len(a), _STRIP):
         rows = slice(at, at + _STRIP)
-        near = (codes_a[rows].astype(kind) @ turned) * (scale_a[rows, None] * scale_b)
-        # |cosine - near| <= |a'| e_b + |b'| e_a + e_a e_b, where the quantised lengths are at most 1 + e.
-        slack = error_a[rows, None] * (1 + error_b) + error_b * (1 + error_a[rows, None]) + 1e-6
-        i, j = np.nonzero(near + slack >= threshold)
+        near = scaled(codes_a[rows], scale_a[rows]) @ turned
+        i, j = np.nonzero(near >= least[rows])
+        close = near[i, j] + slack(error_a[rows][i], error_b[j]) >= threshold
+        i, j = i[close], j[close]
         for k in range(0, len(i), _PAIRS):
             x, y = i[k:k + _PAIRS] + at, j[k:k + _PAIRS]
             exact = np.einsum("ij,ij->i", a[x], b[y]) >= threshold
